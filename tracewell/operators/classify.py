@@ -111,7 +111,7 @@ def flag_overrides(df: DataFrame, phrases: DataFrame | None) -> DataFrame:
     column, so each is an equi-join."""
     if phrases is None:
         return df.withColumn("overridden", F.lit(False))
-    table = bounded_broadcast(phrase_table(phrases))
+    table = bounded_broadcast(phrase_table(phrases), bound=phrases)
     by_status = table.select(F.col("phrase").alias("status_clean"), F.lit(True).alias("_ph_s"))
     by_remark = table.select(F.col("phrase").alias("remark_clean"), F.lit(True).alias("_ph_r"))
     out = df.join(by_status, "status_clean", "left").join(by_remark, "remark_clean", "left")

@@ -145,6 +145,13 @@ def rejected(posts: DataFrame) -> DataFrame:
     )
 
 
+def collection_schema() -> T.StructType:
+    return T.StructType(
+        [T.StructField(c, T.StringType()) for c in FIELD_COLUMNS]
+        + [T.StructField("updated_at", T.TimestampType()), T.StructField("seq", T.LongType())]
+    )
+
+
 def latest_per_pen(rows: DataFrame) -> DataFrame:
     """One row per PEN: the whole row with the greatest (updated_at, seq)."""
     row = F.struct(*[F.col(c) for c in COLLECTION_COLUMNS])

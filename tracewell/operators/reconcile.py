@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tracewell.functions.rules import RulePack
 from tracewell.functions.text import nfc, strip_ws
 from tracewell.operators import labels as L
-from tracewell.sources.workbook import ANSWER_COLUMNS, PARTITION_ROLES, ROLE_ORDER
+from tracewell.sources.workbook import ANSWER_COLUMNS, PARTITION_ROLES
 
 CHUNK_ROWS = 100_000
 
@@ -77,39 +77,56 @@ def subset_counts(keyed: DataFrame) -> DataFrame:
     )
 
 
-def number_within_key(rows: DataFrame, order_col: str = "_role_order", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Add rn: position of each not-studying/unclear row within its key, by
-    (role order, row_no), without gathering a key into one task."""
-    rows = rows.withColumn("_chunk", F.floor(F.col("row_no") / F.lit(chunk_rows)).cast("long"))
-    group = ["workbook", *KEY_COLUMNS, order_col, "_chunk"]
-    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        *group,
-        F.coalesce(
-            F.sum("_size").over(
-                Window.partitionBy("workbook", *KEY_COLUMNS)
-                .orderBy(order_col, "_chunk")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+# Numbering order of the roles that take part in the overlay; other roles get
+# no number.
+_OVERLAY_ORDER = {"not_studying": 0, "unclear": 1}
+
+
+def overlay_marks(keyed: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Every partition-tab record with rn (not-studying and unclear records
+    only), D and U.
+
+    One grouped aggregation over all records gives, per (workbook, key, role,
+    chunk), the chunk size for numbered roles and the death/unwilling counts;
+    running offsets per key come from a window over that small table, and one
+    join plus a window per chunk brings them to the rows."""
+    order = F.when(F.col("role") == "not_studying", F.lit(0)).when(F.col("role") == "unclear", F.lit(1))
+    keyed = keyed.withColumns(
+        {
+            "_role_order": order,
+            "_chunk": F.when(order.isNotNull(), F.floor(F.col("row_no") / F.lit(chunk_rows))).cast("long"),
+        }
     )
-    j = rows.join(offsets, group)
+    key = ["workbook", *KEY_COLUMNS]
+    group = [*key, "_role_order", "_chunk"]
+    g = keyed.where(F.col("role").isin("not_studying", "unclear", "death", "unwilling")).groupBy(*group).agg(
+        F.count_if(F.col("role").isin("not_studying", "unclear")).alias("_size"),
+        F.count_if(F.col("role") == "death").alias("_d"),
+        F.count_if(F.col("role") == "unwilling").alias("_u"),
+    )
+    per_key = Window.partitionBy(*key)
+    before = per_key.orderBy("_role_order", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    marks = g.select(
+        *group,
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_d").over(per_key).cast("long").alias("D"),
+        F.sum("_u").over(per_key).cast("long").alias("U"),
+    ).where(F.col("_role_order").isNotNull())
+    rows = keyed.where(F.col("role").isin(*PARTITION_ROLES))
+    j = rows.join(marks, group, "left")
     local = F.row_number().over(Window.partitionBy(*group).orderBy("row_no"))
-    return j.withColumn("rn", (F.col("_offset") + local).cast("long")).drop("_chunk", "_offset")
+    return j.withColumns(
+        {
+            "rn": F.when(F.col("_role_order").isNotNull(), (F.col("_offset") + local).cast("long")),
+            "D": F.coalesce(F.col("D"), F.lit(0)).cast("long"),
+            "U": F.coalesce(F.col("U"), F.lit(0)).cast("long"),
+        }
+    ).drop("_role_order", "_chunk", "_offset")
 
 
 def overlay(keyed: DataFrame) -> DataFrame:
     """Not-studying and unclear records with rn, D and U attached."""
-    rows = keyed.where(F.col("role").isin("not_studying", "unclear")).withColumn(
-        "_role_order", F.when(F.col("role") == "not_studying", F.lit(0)).otherwise(F.lit(1))
-    )
-    numbered = number_within_key(rows)
-    counts = subset_counts(keyed)
-    out = numbered.join(counts, ["workbook", *KEY_COLUMNS], "left")
-    return out.withColumns(
-        {"D": F.coalesce(F.col("D"), F.lit(0)).cast("long"), "U": F.coalesce(F.col("U"), F.lit(0)).cast("long")}
-    ).drop("_role_order")
+    return overlay_marks(keyed).where(F.col("role").isin("not_studying", "unclear"))
 
 
 def unmatched_deaths(keyed: DataFrame) -> DataFrame:
@@ -128,44 +145,29 @@ def unmatched_deaths(keyed: DataFrame) -> DataFrame:
 def reconcile(records: DataFrame, rules: RulePack) -> DataFrame:
     """One row per partition-tab record with bucket, willingness, the audit and
     overlay marks, and all answer columns."""
-    keyed = audit_text(with_match_key(records))
-    studying = keyed.where(F.col("role") == "studying").withColumns(
-        {
-            "demoted": demoted_expr(rules),
-            "promoted": F.lit(False),
-            "deceased": F.lit(False),
-            "unwilling": F.lit(False),
-        }
-    )
-    studying = studying.withColumn(
-        "bucket", F.when(F.col("demoted"), F.lit(L.B_NOT_STUDYING)).otherwise(F.lit(L.B_STUDYING))
-    )
-    other = overlay(keyed)
-    other = other.withColumns(
+    rows = audit_text(overlay_marks(with_match_key(records)))
+    role, rn, d, u = F.col("role"), F.col("rn"), F.col("D"), F.col("U")
+    rows = rows.withColumns(
         {
-            "demoted": F.lit(False),
-            "deceased": F.col("rn") <= F.col("D"),
-            "unwilling": (F.col("role") == "not_studying")
-            & (F.col("rn") > F.col("D"))
-            & (F.col("rn") <= F.col("D") + F.col("U")),
+            "demoted": (role == "studying") & demoted_expr(rules),
+            "deceased": role.isin("not_studying", "unclear") & (rn <= d),
+            "unwilling": (role == "not_studying") & (rn > d) & (rn <= d + u),
         }
     )
-    other = other.withColumn(
-        "promoted", (F.col("role") == "unclear") & ~F.col("deceased") & promoted_expr()
-    )
-    other = other.withColumn(
-        "bucket",
-        F.when(F.col("deceased"), F.lit(L.B_DECEASED))
-        .when(F.col("role") == "not_studying", F.lit(L.B_NOT_STUDYING))
+    rows = rows.withColumn("promoted", (role == "unclear") & ~F.col("deceased") & promoted_expr())
+    bucket = (
+        F.when(role == "studying", F.when(F.col("demoted"), F.lit(L.B_NOT_STUDYING)).otherwise(F.lit(L.B_STUDYING)))
+        .when(F.col("deceased"), F.lit(L.B_DECEASED))
+        .when(role == "not_studying", F.lit(L.B_NOT_STUDYING))
         .when(F.col("promoted"), F.lit(L.B_STUDYING))
-        .otherwise(F.lit(L.B_UNCLEAR)),
+        .otherwise(F.lit(L.B_UNCLEAR))
     )
-    cols = ["workbook", "tab", "row_no", "role", *ANSWER_COLUMNS, "bucket", "demoted", "promoted", "deceased", "unwilling"]
-    out = studying.select(*cols).unionByName(other.select(*cols))
-    return out.withColumn(
-        "willingness",
-        F.when(
-            F.col("bucket") == L.B_NOT_STUDYING,
-            F.when(F.col("unwilling"), F.lit(L.UNWILLING)).otherwise(F.lit(L.WILLING_SHEET)),
-        ).otherwise(F.lit("")),
+    rows = rows.withColumn("bucket", bucket)
+    willingness = F.when(
+        F.col("bucket") == L.B_NOT_STUDYING,
+        F.when(F.col("unwilling"), F.lit(L.UNWILLING)).otherwise(F.lit(L.WILLING_SHEET)),
+    ).otherwise(F.lit(""))
+    return rows.select(
+        "workbook", "tab", "row_no", "role", *ANSWER_COLUMNS, "bucket", "demoted", "promoted", "deceased",
+        "unwilling", willingness.alias("willingness"),
     )

@@ -46,7 +46,7 @@ def canonical_districts(df: DataFrame, aliases: DataFrame, source: str = "distri
     """Trim and upper-case; a canonical alias maps to its master name; blank is
     'Unknown'; unlisted names pass through upper-cased."""
     s = F.upper(_trim_blank(source))
-    table = bounded_broadcast(alias_table(aliases, "canonical"))
+    table = bounded_broadcast(alias_table(aliases, "canonical"), bound=aliases)
     j = df.withColumn("_alias", s).join(table, "_alias", "left")
     return j.withColumn(
         out,
@@ -60,7 +60,7 @@ def display_districts(df: DataFrame, aliases: DataFrame, source: str = "district
                       out: str = "district") -> DataFrame:
     """A display alias on the upper-cased name, else the trimmed name in title case."""
     t = _trim_blank(source)
-    table = bounded_broadcast(alias_table(aliases, "display"))
+    table = bounded_broadcast(alias_table(aliases, "display"), bound=aliases)
     j = df.withColumn("_t", t).withColumn("_alias", F.upper(F.col("_t"))).join(table, "_alias", "left")
     return j.withColumn(out, F.coalesce(F.col("_alias_district"), title_case(F.col("_t")))).drop(
         "_t", "_alias", "_alias_district"

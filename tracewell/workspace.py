@@ -69,3 +69,38 @@ def write_replace(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under path ([] if path does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def single_file(spark: SparkSession, folder: str, target: str, suffix: str) -> str:
+    """Move the one part file a ``coalesce(1)`` write left in folder to target
+    (a file path), and remove the folder this run wrote. Returns target."""
+    fs, p = _fs(spark, folder)
+    parts = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().endswith(suffix)]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one {suffix} part file in {folder}, found {len(parts)}")
+    jvm = spark.sparkContext._jvm
+    dest = jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(dest):
+        fs.delete(dest, False)
+    fs.rename(parts[0], dest)
+    fs.delete(p, True)
+    return target
