@@ -26,7 +26,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("tracewell.output.dir", f"{scratch}/out")
+        .config("spark.tracewell.output.dir", f"{scratch}/out")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

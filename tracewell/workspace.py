@@ -1,7 +1,7 @@
 """Where jobs write their tables, checkpoints and stream state.
 
 Everything goes under one shared folder that every executor can reach: the
-session setting ``tracewell.output.dir`` if given, else a ``tracewell`` folder
+session setting ``spark.tracewell.output.dir`` if given, else a ``tracewell`` folder
 inside the cluster's ``spark.checkpoint.dir``. Nothing is written to a
 machine-local temporary folder.
 """
@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_KEY = "tracewell.output.dir"
+OUTPUT_DIR_KEY = "spark.tracewell.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
