@@ -10,10 +10,3 @@ Every job is a chain of ``DataFrame -> DataFrame`` functions over whole tables.
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
 
-import sys as _sys
-
-from pyspark import cloudpickle as _cloudpickle
-
-# Python functions that run inside tasks (the NFC step, Arrow batch functions)
-# are shipped with the task by value, so executors need no copy of this package.
-_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

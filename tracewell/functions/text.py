@@ -7,12 +7,8 @@ after the same cleaning is applied to text and rules alike.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Characters counted as outer white space: Java's \s, every Unicode separator
 # (\p{Z}, which includes the no-break space), NEL and the four ASCII separators.
@@ -36,24 +32,19 @@ def blank_if_null(c: str | Column) -> Column:
     return F.coalesce(col_of(c), F.lit(""))
 
 
-def _nfc_value(v):
-    if v is None or v.isascii():
-        return v
-    return unicodedata.normalize("NFC", v)
-
-
-@F.pandas_udf(StringType())
-def _nfc_udf(s: pd.Series) -> pd.Series:
-    return s.map(_nfc_value)
-
-
 def nfc(c: str | Column) -> Column:
-    """Unicode NFC composition.
-
-    Spark has no built-in for it, so this is the one Arrow-batched Python step of
-    the cleaning; ASCII values pass straight through.
+    """Unicode NFC composition, computed in the JVM.
+
+    Spark has no NFC function, but it ships ICU4J (used for collations), whose
+    static ``Normalizer.compose(text, false)`` is NFC; ``reflect`` calls it per
+    value inside the task. Pure-ASCII values are already NFC and short-circuit
+    before the call. ``reflect`` is marked non-deterministic, so Spark computes
+    the value once and never re-evaluates it; filters on other columns are best
+    applied before cleaning.
     """
-    return _nfc_udf(col_of(c))
+    c = col_of(c)
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(c.rlike(r"^[\x00-\x7F]*$"), c).otherwise(composed)
 
 
 def clean(c: str | Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracewell.operators import collection as CO
 from tracewell.operators import roster as RO
 from tracewell.sources import tables as T
-from tracewell.workspace import job_dir, write_replace
+from tracewell.workspace import cut_lineage, job_dir, write_replace
 
 
 def shape_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +33,11 @@ def submission_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Apply every form post; write the collection snapshot, the per-submission
     update report and the rejects table, and return the collection."""
     posts = T.form_posts(spark, root)
-    triaged = CO.triage(posts)
+    # Parsed once and checkpointed: the collection, the update report and the
+    # rejects table all read it.
+    triaged = cut_lineage(
+        CO.triage(posts).select("post_id", "received_at", "body", "reject_reason", *CO.COLLECTION_COLUMNS)
+    )
     acc = triaged.where(F.col("reject_reason").isNull()).select(*CO.COLLECTION_COLUMNS)
     out = job_dir(spark, "collection", root)
     write_replace(CO.upsert(None, acc), f"{out}/collection")

@@ -24,7 +24,7 @@ from tracewell.plans import answers as A
 from tracewell.plans import sheet as SH
 from tracewell.sources import tables as T
 from tracewell.sources.workbook import ANSWER_COLUMNS, ROLE_ORDER
-from tracewell.workspace import job_dir, path_exists, single_file, write_replace
+from tracewell.workspace import cut_lineage, job_dir, path_exists, single_file, write_replace
 
 
 def _rules(spark: SparkSession, root: str) -> RulePack:
@@ -275,10 +275,22 @@ def document_of(rec: DataFrame, rules: RulePack, aliases: DataFrame, generated_a
     )
 
 
+REPORT_COLUMNS = ["bucket", "willingness", "district_name", "gender", "category", "class_name", "current_status",
+                  "remark"]
+
+
+def reconciled_for_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The reconciled rows narrowed to what the reports read, checkpointed once
+    to the shared folder so the five report parts do not each re-run the
+    reconciliation."""
+    return cut_lineage(SH.reconciled(spark, root).select(*REPORT_COLUMNS))
+
+
 def dashboard_document(spark: SparkSession, root: str, generated_at: datetime | None = None) -> DataFrame:
     """Write the dashboard as one JSON object and return it. Row-level records
     are published separately by redact_records."""
-    doc = document_of(SH.reconciled(spark, root), _rules(spark, root), T.district_aliases(spark, root), generated_at)
+    rec = reconciled_for_reports(spark, root)
+    doc = document_of(rec, _rules(spark, root), T.district_aliases(spark, root), generated_at)
     out = job_dir(spark, "dashboard", root)
     write_replace(doc.coalesce(1), f"{out}/document", fmt="json")
     return spark.read.schema(doc.schema).json(f"{out}/document")
@@ -302,7 +314,7 @@ def leaderboard_export(spark: SparkSession, root: str, search: str = "", sort: s
     """Write the leaderboard as one CSV file, every field quoted, named with the
     date; return the written rows. One row per district, so one file is small."""
     as_of = as_of or date.today()
-    board = SH.district_leaderboard(spark, root, search, sort)
+    board = cut_lineage(SH.district_leaderboard(spark, root, search, sort))
     numeric = ["total", "studying", "not_studying", "unclear", "deceased", "verification_rate_pct"]
     board = board.fillna(0, subset=numeric).select(
         "rank", "district_name", *numeric
