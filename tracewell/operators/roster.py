@@ -50,7 +50,9 @@ def with_status(roster: DataFrame, collection: DataFrame) -> DataFrame:
 
 
 def filter_roster(roster: DataFrame, district: str, school: str = "") -> DataFrame:
-    r = trim_all(roster).where(F.col("district") == district)
+    # A raw value that trims to the district contains it: this pre-filter is
+    # pushed into the Parquet scan, the exact test runs on the trimmed value.
+    r = trim_all(roster.where(F.col("district").contains(district))).where(F.col("district") == district)
     if school:
         r = r.where((F.col("udise") == school) | (F.col("school") == school))
     return add_serial(r, [F.collate(F.col("student_name"), "UNICODE"), F.col("row_id")], out="position")

@@ -82,7 +82,10 @@ def reconcile_sheet(spark: SparkSession, root: str) -> DataFrame:
     return reconciled(spark, root).select("workbook", "tab", "row_no", "bucket", "willingness")
 
 
-def counts_of(rec: DataFrame, unmatched: DataFrame) -> DataFrame:
+def counts_of(recs: DataFrame, rec: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """Per workbook with at least one record (any tab): rows read, audits
+    applied, overlay marks and unmatched death entries."""
+    workbooks = recs.select("workbook").distinct()
     per_wb = rec.groupBy("workbook").agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(F.col("demoted")).alias("demoted"),
@@ -91,15 +94,15 @@ def counts_of(rec: DataFrame, unmatched: DataFrame) -> DataFrame:
         F.count_if(F.col("willingness") == L.UNWILLING).alias("unwilling"),
     )
     um = unmatched.groupBy("workbook").agg(F.sum("unmatched").cast("long").alias("unmatched_deaths"))
-    return per_wb.join(um, "workbook", "left").withColumn(
-        "unmatched_deaths", F.coalesce(F.col("unmatched_deaths"), F.lit(0)).cast("long")
-    )
+    out = workbooks.join(per_wb, "workbook", "left").join(um, "workbook", "left")
+    counts = ["input_rows", "demoted", "promoted", "deceased", "unwilling", "unmatched_deaths"]
+    return out.select("workbook", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
     recs = records(spark, root)
     rec = RC.reconcile(recs, _rules(spark, root))
-    return counts_of(rec, RC.unmatched_deaths(RC.with_match_key(recs)))
+    return counts_of(recs, rec, RC.unmatched_deaths(RC.with_match_key(recs)))
 
 
 # ---- reasons and row-level layouts ---------------------------------------------------------------
