@@ -101,7 +101,7 @@ def pct_exact_sql(n: str, d: str) -> str:
     return f"(CASE WHEN ({d}) = 0 THEN 0.0 ELSE {_round1_exact(x)} END)"
 
 
-def _canonical(col: str) -> str:
+def canonical_sql(col: str) -> str:
     t = f"upper(regexp_replace(coalesce({col}, ''), '^{WS}+|{WS}+$', '', 'g'))"
     return (
         f"CASE WHEN {t} = '' THEN 'Unknown' ELSE coalesce((SELECT max(a.district) FROM district_aliases a "
@@ -113,7 +113,7 @@ def _canonical(col: str) -> str:
 UNCLEAR_SHARE_BY_DISTRICT_SQL = f"""
 WITH c AS ({CLASSIFIED_ANSWERS_SQL}),
 b AS (
-  SELECT {_canonical('district_name')} AS district_name,
+  SELECT {canonical_sql('district_name')} AS district_name,
     CASE WHEN death_flag = 'Death Reported' THEN 'Deceased'
          WHEN status_category = 'Known - Studying' THEN 'Studying'
          WHEN status_category = 'Known - Not Studying / Dropout' THEN 'Not Studying'
@@ -135,5 +135,5 @@ FROM g
 
 # canonical_districts: canonical upper-case district per answer.
 CANONICAL_DISTRICTS_SQL = f"""
-SELECT row_id, {_canonical('district_name')} AS district FROM survey_responses
+SELECT row_id, {canonical_sql('district_name')} AS district FROM survey_responses
 """
