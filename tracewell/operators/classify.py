@@ -215,9 +215,10 @@ def reporting_status(df: DataFrame) -> DataFrame:
     return df.withColumns({"status_category_full": full, "current_status_simple": simple})
 
 
-def split_buckets(classified: DataFrame, key: str = "row_id") -> DataFrame:
+def split_buckets(classified: DataFrame, key: str = "row_id", keep_all: bool = False) -> DataFrame:
     """One row per (key, subset) membership: the three partitions studying,
-    not_studying, garbage_unclear, plus the unwilling and death subsets."""
+    not_studying, garbage_unclear, plus the unwilling and death subsets. With
+    keep_all every input column is kept beside the subset (one pass, no join)."""
     sc = F.col("status_category")
     part = (
         F.when(sc == L.STUDYING, F.lit("studying"))
@@ -231,7 +232,8 @@ def split_buckets(classified: DataFrame, key: str = "row_id") -> DataFrame:
             F.when(F.col("death_flag") == L.DEATH_REPORTED, F.lit("death")),
         )
     )
-    return classified.select(key, F.explode(subsets).alias("subset"))
+    kept = ["*"] if keep_all else [key]
+    return classified.select(*kept, F.explode(subsets).alias("subset"))
 
 
 def trimmed(c: str) -> Column:

@@ -111,7 +111,7 @@ def roster_load(spark: SparkSession, root: str) -> DataFrame:
     district reads alone), replacing any earlier copy; return what was stored."""
     r = RO.trim_keys(T.target_students(spark, root))
     out = f"{job_dir(spark, 'roster', root)}/roster"
-    write_replace(r.repartition("district"), out, partition_by=["district"])
+    write_replace(_by_district_ranges(r), out, partition_by=["district"])
     return _read_by_district(spark, out, "parquet")
 
 
@@ -119,10 +119,18 @@ def district_roster_shards(spark: SparkSession, root: str) -> DataFrame:
     """One JSON-lines folder per trimmed district; returns the rows written."""
     r = RO.trim_all(T.target_students(spark, root))
     out = f"{job_dir(spark, 'roster_shards', root)}/shards"
-    write_replace(r.repartition("district"), out, fmt="json", partition_by=["district"])
+    write_replace(_by_district_ranges(r), out, fmt="json", partition_by=["district"])
     return _read_by_district(spark, out, "json")
 
 
+def _by_district_ranges(roster: DataFrame) -> DataFrame:
+    """Lay rows out for a write partitioned by district: range partitions on
+    (district, row_id) keep most districts in one task (few files) while a
+    district holding a large share of rows is split over several tasks."""
+    n = int(roster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return roster.repartitionByRange(n, "district", "row_id")
+
+
 def _read_by_district(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     """Read a table stored by district. The explicit schema keeps the folder
     value as text (no type inference, so leading zeros stay), and the folder

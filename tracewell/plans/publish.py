@@ -43,7 +43,7 @@ def classify_exports(spark: SparkSession, root: str) -> DataFrame:
     labelled = C.classify(survey, _rules(spark, root), T.confirmed_phrases(spark, root))
     write_replace(labelled, f"{out}/classified")
     stored = spark.read.parquet(f"{out}/classified")
-    members = C.split_buckets(stored).join(stored, "row_id")
+    members = C.split_buckets(stored, keep_all=True)
     write_replace(members, f"{out}/subsets", partition_by=["subset"])
     write_replace(A.report_summary_from(stored), f"{out}/report_summary")
     write_replace(A.district_pivot_from(stored), f"{out}/district_pivot")

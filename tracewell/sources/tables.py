@@ -103,3 +103,23 @@ def district_aliases(spark: SparkSession, root: str) -> DataFrame:
 
 def district_master(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "district_master")
+
+
+# Marker for null on CSV read-back: an unquoted empty field is null, a quoted
+# empty field ("") is the empty string.
+_CSV_NULL_MARKER = "\u0000"
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV table written by the export jobs (header, UTF-8, quotes doubled),
+    keeping '' and null apart."""
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("nullValue", _CSV_NULL_MARKER)
+        .option("emptyValue", "")
+        .csv(path)
+    )
