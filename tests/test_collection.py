@@ -174,3 +174,14 @@ def test_roster_counts_levels(spark, sf001):
     assert sum(r.students for r in rows if r.level == "district") == roster.count()
     assert sum(r.students for r in rows if r.level == "school") == roster.count()
     assert set(ROSTER_COLUMNS) <= set(roster.columns)
+
+
+def test_daily_progress_and_reject_summary(spark, sf001):
+    posts = spark.read.parquet(os.path.join(sf001, "form_posts.parquet"))
+    acc = CO.accepted(posts)
+    days = CO.daily_progress(acc).orderBy("day").collect()
+    assert sum(d.submissions for d in days) == acc.count()
+    assert days[-1].students_collected == CO.upsert(None, acc).count()
+    assert all(a.students_collected <= b.students_collected for a, b in zip(days, days[1:]))
+    summary = CO.rejects_by_reason(CO.triage(posts))
+    assert summary.agg(F.sum("posts")).collect()[0][0] == CO.rejected(posts).count()

@@ -8,7 +8,7 @@ task, so a student corrected many times never gathers all posts in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,3 +177,32 @@ def update_flags(submissions: DataFrame) -> DataFrame:
     return submissions.join(first, "pen").select(
         "seq", "pen", (F.col("seq") > F.col("_first_seq")).alias("is_update")
     )
+
+
+def rejects_by_reason(triaged: DataFrame) -> DataFrame:
+    """Turned-away posts per reject reason and typed district ('' when the post
+    could not be read)."""
+    r = triaged.where(F.col("reject_reason").isNotNull()).select(
+        "reject_reason", strip_ws(F.coalesce(F.col("district"), F.lit(""))).alias("district")
+    )
+    return r.groupBy("reject_reason", "district").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def daily_progress(accepted_rows: DataFrame) -> DataFrame:
+    """Per UTC day of receipt: accepted submissions, students collected for the
+    first time that day, and the running number of students collected.
+
+    First collection per PEN is a per-PEN aggregate; the running total is a
+    window over the (small) table of days."""
+    day = F.to_date(F.col("updated_at"))
+    subs = accepted_rows.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("submissions"))
+    first = accepted_rows.groupBy("pen").agg(F.min("updated_at").alias("_first")).groupBy(
+        F.to_date("_first").alias("day")
+    ).agg(F.count(F.lit(1)).alias("new_students"))
+    days = subs.join(first, "day", "full").select(
+        "day",
+        F.coalesce(F.col("submissions"), F.lit(0)).cast("long").alias("submissions"),
+        F.coalesce(F.col("new_students"), F.lit(0)).cast("long").alias("new_students"),
+    )
+    running = F.sum("new_students").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return days.withColumn("students_collected", running.cast("long"))

@@ -53,6 +53,17 @@ def rejected_submissions(spark: SparkSession, root: str) -> DataFrame:
     return CO.rejected(T.form_posts(spark, root))
 
 
+def rejected_submissions_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Which form checks turn posts away most, and where."""
+    return CO.rejects_by_reason(CO.triage(T.form_posts(spark, root)))
+
+
+def collection_daily_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted submissions and newly collected students per day, with the
+    running total, for the progress trend line."""
+    return CO.daily_progress(CO.accepted(T.form_posts(spark, root)))
+
+
 def roster_with_status(spark: SparkSession, root: str) -> DataFrame:
     r = RO.with_status(T.target_students(spark, root), collection(spark, root))
     return r.select("row_id", "pen", *RO.STATUS_FIELDS, "badge")
