@@ -185,3 +185,29 @@ def test_daily_progress_and_reject_summary(spark, sf001):
     assert all(a.students_collected <= b.students_collected for a, b in zip(days, days[1:]))
     summary = CO.rejects_by_reason(CO.triage(posts))
     assert summary.agg(F.sum("posts")).collect()[0][0] == CO.rejected(posts).count()
+
+
+def test_progress_stream_equals_batch_figures(spark, sf001):
+    posts = spark.read.parquet(os.path.join(sf001, "form_posts.parquet"))
+    roster = spark.read.parquet(os.path.join(sf001, "target_students.parquet"))
+    batch = CO.upsert(None, CO.accepted(posts))
+    land = tempfile.mkdtemp(prefix="posts-landing-")
+    out = tempfile.mkdtemp(prefix="posts-progress-")
+    ids = sorted(r.post_id for r in posts.select("post_id").distinct().collect())
+    cuts = [ids[0], ids[len(ids) // 3], ids[2 * len(ids) // 3], ids[-1] + 1]
+    for i in range(3):
+        part = posts.where((F.col("post_id") >= cuts[i]) & (F.col("post_id") < cuts[i + 1]))
+        tmp = tempfile.mkdtemp(prefix="posts-slice-")
+        part.coalesce(1).write.mode("overwrite").parquet(f"{tmp}/x")
+        name = [f for f in os.listdir(f"{tmp}/x") if f.endswith(".parquet")][0]
+        os.rename(f"{tmp}/x/{name}", f"{land}/slice{i}.parquet")
+        intake.run_intake(spark, land, out, roster=roster, max_files_per_trigger=1)
+    got = intake.current_progress(spark, out, "summary").collect()[0].asDict()
+    want = RO.summary(batch, roster).collect()[0].asDict()
+    assert got == want
+    d_got = sorted(tuple(r) for r in intake.current_progress(spark, out, "districts").select(
+        "district", "collected", "studying", "not_studying", "deceased").collect())
+    d_want = sorted(tuple(r) for r in RO.by_district(batch).collect())
+    assert d_got == d_want
+    r_got = sorted(tuple(r) for r in intake.current_progress(spark, out, "reasons").select("reason", "students").collect())
+    assert r_got == sorted(tuple(r) for r in RO.reasons(batch).collect())

@@ -2,52 +2,90 @@
 of form posts.
 
 Posts land as Parquet files (post_id, received_at, body). Each micro-batch is
-parsed with a fixed schema and triaged; rejected posts go to a quarantine table;
-accepted ones are merged into the previous collection snapshot with the same
-latest-per-PEN rule as the batch job, and the result is written as a new
-snapshot folder for that batch id. A snapshot is never overwritten while it can
-be read: batch N reads snapshot N-1 and writes snapshot N.
-
-Why this survives stops, restarts and replays:
-- the stream checkpoint records which files each batch read, so a restart
-  neither loses nor repeats posts;
-- a batch that is re-run after a crash rewrites only its own snapshot and its
-  own quarantine partition (overwrite of folders keyed by batch id);
-- the merge is a max over (updated_at, seq), so duplicate deliveries, client
-  retries and late posts give the same rows whatever the batch boundaries.
-
-State is the snapshot itself: one row per PEN, never expired.
+parsed with a fixed schema and triaged; rejected posts go to a quarantine
+folder for that batch; accepted ones are merged into the collection with the
+same latest-per-PEN rule as the batch job.
+
+Storage. The collection is split into BUCKETS buckets by a hash of the PEN.
+Batch N rewrites only the buckets its posts touch, into ``collection/batch=N``,
+and writes a manifest ``manifest/batch=N`` naming, for every bucket, the batch
+folder holding its current version. A reader takes the newest complete
+manifest, so the collection as of batch N is a new snapshot that never
+overwrites one being read, and a batch costs in proportion to the buckets it
+touches, not to the whole table.
+
+Progress. The summary, district and reason figures are kept as counts. For the
+students a batch changes, their previous rows (read from the touched buckets)
+count -1 and their new rows +1, so a resubmission moves a student out of the
+old bucket; the new figures are the previous ones plus these deltas.
+
+Restarts and replays. The stream checkpoint records which files each batch
+read, so a restart neither loses nor repeats posts. A batch that runs again
+after a crash rewrites only its own folders (keyed by batch id) from the
+previous batch's manifest, and the merge is a max over (updated_at, seq), so
+duplicate deliveries, client retries and late posts give the same rows whatever
+the batch boundaries. State is kept for every PEN and never expires.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracewell.functions.rounding import pct_half_up
+from tracewell.functions.text import strip_ws
 from tracewell.operators import collection as CO
-from tracewell.operators import roster as RO
 from tracewell.sources.tables import FORM_POSTS_SCHEMA
 from tracewell.workspace import list_subdirs, path_exists, write_replace
 
-SNAPSHOT_PREFIX = "batch="
+BUCKETS = 64
+BATCH_PREFIX = "batch="
+
+SUMMARY_COUNTS = ["collected", "studying", "not_studying", "deceased", "willing", "unwilling", "mode_regular",
+                  "mode_nios"]
+
 
+def _name(batch_id: int) -> str:
+    return f"{BATCH_PREFIX}{batch_id:012d}"
 
-def _snapshot_name(batch_id: int) -> str:
-    return f"{SNAPSHOT_PREFIX}{batch_id:012d}"
 
+def bucket_of(pen_col: Column) -> Column:
+    return F.pmod(F.xxhash64(pen_col), F.lit(BUCKETS)).cast("int")
 
-def latest_snapshot(spark: SparkSession, out: str, before: int | None = None) -> str | None:
-    """Path of the newest complete snapshot (with a _SUCCESS marker), optionally
-    only among batch ids below ``before``."""
-    base = f"{out}/snapshots"
-    names = [n for n in list_subdirs(spark, base) if n.startswith(SNAPSHOT_PREFIX)]
-    for name in sorted(names, reverse=True):
-        bid = int(name[len(SNAPSHOT_PREFIX):])
+
+def _complete(spark: SparkSession, base: str, before: int | None = None) -> list[int]:
+    """Batch ids under base with a completed write, newest first."""
+    ids = []
+    for name in list_subdirs(spark, base):
+        if not name.startswith(BATCH_PREFIX):
+            continue
+        bid = int(name[len(BATCH_PREFIX):])
         if before is not None and bid >= before:
             continue
-        if path_exists(spark, f"{base}/{name}/_SUCCESS"):
-            return f"{base}/{name}"
-    return None
+        ids.append(bid)
+    return [b for b in sorted(ids, reverse=True) if path_exists(spark, f"{base}/{_name(b)}/_SUCCESS")]
+
+
+def _latest(spark: SparkSession, base: str, before: int | None = None) -> int | None:
+    ids = _complete(spark, base, before)
+    return ids[0] if ids else None
+
+
+def read_manifest(spark: SparkSession, out: str, before: int | None = None) -> dict[int, int]:
+    """bucket -> batch id of its current version (at most BUCKETS entries)."""
+    bid = _latest(spark, f"{out}/manifest", before)
+    if bid is None:
+        return {}
+    rows = spark.read.parquet(f"{out}/manifest/{_name(bid)}").collect()
+    return {int(r.bucket): int(r.batch_id) for r in rows}
+
+
+def _read_buckets(spark: SparkSession, out: str, versions: dict[int, int]) -> DataFrame | None:
+    paths = [f"{out}/collection/{_name(b)}/bucket={k}" for k, b in sorted(versions.items())]
+    if not paths:
+        return None
+    df = spark.read.option("basePath", f"{out}/collection").parquet(*paths)
+    return df.select(*CO.COLLECTION_COLUMNS)
 
 
 def read_posts_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
@@ -58,37 +96,141 @@ def read_posts_stream(spark: SparkSession, source_dir: str, glob: str = "*.parqu
     return reader.parquet(source_dir)
 
 
-def _progress_tables(collection: DataFrame, roster: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "summary": RO.summary(collection, roster),
-        "districts": RO.by_district(collection),
-        "reasons": RO.reasons(collection),
-    }
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """One row per collection row with its trimmed progress fields and a sign."""
+    st = strip_ws(F.col("current_status"))
+    rs = strip_ws(F.col("reason"))
+    d = strip_ws(F.col("district"))
+    return rows.select(
+        F.lit(sign).alias("sign"),
+        F.when(d == "", F.lit("Unknown")).otherwise(d).alias("district"),
+        st.alias("st"),
+        rs.alias("rs"),
+        strip_ws(F.col("willing")).alias("w"),
+        strip_ws(F.col("mode")).alias("m"),
+    )
+
+
+def _summary_deltas(c: DataFrame) -> DataFrame:
+    s, st, rs = F.col("sign"), F.col("st"), F.col("rs")
+    living_ns = (st == "Not Studying") & (rs != "Death")
+
+    def tally(cond):
+        return F.sum(F.when(cond, s).otherwise(F.lit(0))).cast("long")
+
+    return c.agg(
+        F.sum(s).cast("long").alias("collected"),
+        tally(st == "Studying").alias("studying"),
+        tally(living_ns).alias("not_studying"),
+        tally((st == "Not Studying") & (rs == "Death")).alias("deceased"),
+        tally(living_ns & (F.col("w") == "Yes")).alias("willing"),
+        tally(living_ns & (F.col("w") == "No")).alias("unwilling"),
+        tally(living_ns & (F.col("m") == "Regular")).alias("mode_regular"),
+        tally(living_ns & (F.col("m") == "NIOS")).alias("mode_nios"),
+    )
+
+
+def _district_deltas(c: DataFrame) -> DataFrame:
+    s, st, rs = F.col("sign"), F.col("st"), F.col("rs")
+
+    def tally(cond):
+        return F.sum(F.when(cond, s).otherwise(F.lit(0))).cast("long")
+
+    return c.groupBy("district").agg(
+        F.sum(s).cast("long").alias("collected"),
+        tally(st == "Studying").alias("studying"),
+        tally((st == "Not Studying") & (rs != "Death")).alias("not_studying"),
+        tally((st == "Not Studying") & (rs == "Death")).alias("deceased"),
+    )
+
+
+def _reason_deltas(c: DataFrame) -> DataFrame:
+    picked = c.where((F.col("st") == "Not Studying") & (F.col("rs") != ""))
+    return picked.groupBy(F.col("rs").alias("reason")).agg(F.sum("sign").cast("long").alias("students"))
+
+
+def _add(prev: DataFrame | None, delta: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
+    if prev is not None:
+        delta = delta.unionByName(prev.select(*keys, *counts))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts]
+    return delta.groupBy(*keys).agg(*sums) if keys else delta.agg(*sums)
 
 
 def make_batch_writer(out: str, roster: DataFrame | None = None):
-    """foreachBatch function: triage, quarantine, merge, snapshot, progress."""
+    """foreachBatch function: triage, quarantine, merge touched buckets, write
+    the manifest, and (with a roster) update the progress figures."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        triaged = CO.triage(batch)
-        write_replace(
-            triaged.where(F.col("reject_reason").isNotNull()).select("post_id", "received_at", "reject_reason", "body"),
-            f"{out}/rejects/{_snapshot_name(batch_id)}",
-        )
-        accepted = triaged.where(F.col("reject_reason").isNull()).select(*CO.COLLECTION_COLUMNS)
-        prev_path = latest_snapshot(spark, out, before=batch_id)
-        prev = spark.read.parquet(prev_path) if prev_path else None
-        snap = f"{out}/snapshots/{_snapshot_name(batch_id)}"
-        write_replace(CO.upsert(prev, accepted), snap)
-        if roster is not None:
-            current = spark.read.parquet(snap)
-            for name, df in _progress_tables(current, roster).items():
-                write_replace(df, f"{out}/progress/{name}/{_snapshot_name(batch_id)}")
+        triaged = CO.triage(batch).select("post_id", "received_at", "body", "reject_reason", *CO.COLLECTION_COLUMNS)
+        triaged.persist()
+        try:
+            write_replace(
+                triaged.where(F.col("reject_reason").isNotNull()).select(
+                    "post_id", "received_at", "reject_reason", "body"
+                ),
+                f"{out}/rejects/{_name(batch_id)}",
+            )
+            accepted = (
+                triaged.where(F.col("reject_reason").isNull())
+                .select(*CO.COLLECTION_COLUMNS)
+                .withColumn("bucket", bucket_of(F.col("pen")))
+            )
+            # Which buckets this batch touches: at most BUCKETS small ints.
+            touched = sorted(int(r.bucket) for r in accepted.select("bucket").distinct().collect())
+            manifest = read_manifest(spark, out, before=batch_id)
+            prev_versions = {k: manifest[k] for k in touched if k in manifest}
+            prev = _read_buckets(spark, out, prev_versions)
+            merged = CO.upsert(prev, accepted).withColumn("bucket", bucket_of(F.col("pen")))
+            write_replace(merged, f"{out}/collection/{_name(batch_id)}", partition_by=["bucket"])
+            new_manifest = dict(manifest)
+            new_manifest.update({k: batch_id for k in touched})
+            write_replace(
+                spark.createDataFrame(sorted(new_manifest.items()), "bucket int, batch_id long").coalesce(1),
+                f"{out}/manifest/{_name(batch_id)}",
+            )
+            if roster is not None:
+                _update_progress(spark, out, batch_id, accepted, prev, roster)
+        finally:
+            triaged.unpersist()
 
     return write_batch
 
 
+def _update_progress(spark, out, batch_id, accepted, prev, roster) -> None:
+    """Progress figures after this batch = figures before it + deltas of the
+    students it changed (old row -1, new row +1)."""
+    changed_pens = accepted.select("pen").distinct()
+    new_rows = spark.read.parquet(f"{out}/collection/{_name(batch_id)}").join(changed_pens, "pen", "left_semi")
+    parts = [_contributions(new_rows, +1)]
+    if prev is not None:
+        parts.append(_contributions(prev.join(changed_pens, "pen", "left_semi"), -1))
+    c = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    base = _latest(spark, f"{out}/progress/summary", before=batch_id)
+
+    def prev_table(name):
+        return spark.read.parquet(f"{out}/progress/{name}/{_name(base)}") if base is not None else None
+
+    counts = _add(prev_table("summary_counts"), _summary_deltas(c), [], SUMMARY_COUNTS)
+    write_replace(counts.coalesce(1), f"{out}/progress/summary_counts/{_name(batch_id)}")
+    counts = spark.read.parquet(f"{out}/progress/summary_counts/{_name(batch_id)}")
+    target = roster.agg(F.count(F.lit(1)).alias("target_total"))
+    summary = target.crossJoin(counts).select(
+        "target_total",
+        *SUMMARY_COUNTS,
+        pct_half_up(F.col("collected"), F.col("target_total")).alias("collected_pct"),
+        pct_half_up(F.col("studying"), F.col("collected")).alias("studying_pct"),
+        pct_half_up(F.col("not_studying"), F.col("collected")).alias("not_studying_pct"),
+    )
+    districts = _add(prev_table("districts"), _district_deltas(c), ["district"],
+                     ["collected", "studying", "not_studying", "deceased"]).where(F.col("collected") > 0)
+    reasons = _add(prev_table("reasons"), _reason_deltas(c), ["reason"], ["students"]).where(F.col("students") > 0)
+    write_replace(districts, f"{out}/progress/districts/{_name(batch_id)}")
+    write_replace(reasons, f"{out}/progress/reasons/{_name(batch_id)}")
+    # Written last: its completion marks the batch's progress as complete.
+    write_replace(summary.coalesce(1), f"{out}/progress/summary/{_name(batch_id)}")
+
+
 def run_intake(spark: SparkSession, source_dir: str, out: str, glob: str = "*.parquet",
                roster: DataFrame | None = None, max_files_per_trigger: int | None = None,
                available_now: bool = True, processing_time: str | None = None):
@@ -96,9 +238,8 @@ def run_intake(spark: SparkSession, source_dir: str, out: str, glob: str = "*.pa
     available_now the call returns once every file present has been read;
     otherwise the running query is returned."""
     stream = read_posts_stream(spark, source_dir, glob, max_files_per_trigger)
-    writer = (
-        stream.writeStream.foreachBatch(make_batch_writer(out, roster))
-        .option("checkpointLocation", f"{out}/_checkpoint")
+    writer = stream.writeStream.foreachBatch(make_batch_writer(out, roster)).option(
+        "checkpointLocation", f"{out}/_checkpoint"
     )
     if available_now:
         q = writer.trigger(availableNow=True).start()
@@ -108,10 +249,11 @@ def run_intake(spark: SparkSession, source_dir: str, out: str, glob: str = "*.pa
 
 
 def current_collection(spark: SparkSession, out: str) -> DataFrame:
-    path = latest_snapshot(spark, out)
-    if path is None:
+    """The collection as of the newest complete batch."""
+    df = _read_buckets(spark, out, read_manifest(spark, out))
+    if df is None:
         return spark.createDataFrame([], CO.collection_schema())
-    return spark.read.parquet(path).select(*CO.COLLECTION_COLUMNS)
+    return df
 
 
 def current_rejects(spark: SparkSession, out: str) -> DataFrame:
@@ -123,9 +265,9 @@ def current_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 
 def current_progress(spark: SparkSession, out: str, table: str = "summary") -> DataFrame | None:
-    base = f"{out}/progress/{table}"
-    names = [n for n in list_subdirs(spark, base) if n.startswith(SNAPSHOT_PREFIX)]
-    for name in sorted(names, reverse=True):
-        if path_exists(spark, f"{base}/{name}/_SUCCESS"):
-            return spark.read.parquet(f"{base}/{name}")
-    return None
+    """A progress table (summary, districts or reasons) as of the newest batch
+    whose progress is complete."""
+    bid = _latest(spark, f"{out}/progress/summary")
+    if bid is None:
+        return None
+    return spark.read.parquet(f"{out}/progress/{table}/{_name(bid)}")
