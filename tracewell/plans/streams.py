@@ -18,13 +18,13 @@ POSTS_FILE = "form_posts.parquet"
 
 
 def submission_stream(spark: SparkSession, root: str) -> DataFrame:
-    out = job_dir(spark, "submission_stream", root)
+    out = job_dir(spark, "collection_intake", root)
     intake.run_intake(spark, root, out, glob=POSTS_FILE, max_files_per_trigger=1)
     return intake.current_collection(spark, out)
 
 
 def progress_stream(spark: SparkSession, root: str) -> DataFrame:
-    out = job_dir(spark, "progress_stream", root)
+    out = job_dir(spark, "progress_intake", root)
     roster = T.target_students(spark, root)
     intake.run_intake(spark, root, out, glob=POSTS_FILE, roster=roster, max_files_per_trigger=1)
     summary = intake.current_progress(spark, out, "summary")
