@@ -43,3 +43,16 @@ def add_serial(df: DataFrame, order: list[str | Column], out: str = "sr_no", sta
         .withColumn(out, (F.col("_off") + local + F.lit(start)).cast("long"))
         .drop("_pid", "_mid", "_off")
     )
+
+
+def add_serial_within(df: DataFrame, key: list[str], order: list[str | Column], out: str = "position") -> DataFrame:
+    """Number rows 1, 2, ... within each key in the given order, without a
+    window per key: one global serial over (key, order), minus the first serial
+    of the key (a per-key minimum, one row per key, joined back)."""
+    numbered = add_serial(df, [*key, *order], out="_serial")
+    first = numbered.groupBy(*key).agg(F.min("_serial").alias("_first"))
+    return (
+        numbered.join(first, key)
+        .withColumn(out, (F.col("_serial") - F.col("_first") + F.lit(1)).cast("long"))
+        .drop("_serial", "_first")
+    )

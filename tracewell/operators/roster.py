@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tracewell.functions.rounding import pct_half_up
 from tracewell.functions.text import strip_ws
-from tracewell.operators.ordering import add_serial
+from tracewell.operators.ordering import add_serial, add_serial_within
+from tracewell.operators.joins import bounded_broadcast
 from tracewell.sources.tables import ROSTER_COLUMNS
 
 NOT_RECORDED = "Not recorded"
@@ -65,16 +66,18 @@ def page(roster: DataFrame, collection: DataFrame, offset: int = 0, limit: int =
     limit = int(limit) if limit and int(limit) > 0 else default_limit
     positioned = add_serial(trim_all(roster), ["row_id"], out="position", start=0)
     window = positioned.where((F.col("position") >= offset) & (F.col("position") < offset + limit))
-    return with_status(window, collection)
+    # Only the page's PENs are looked up: the collection is narrowed by a
+    # semi-join against them (at most `limit` keys) before the status join.
+    pens = window.select("pen").where(F.col("pen") != "").distinct()
+    wanted = collection.join(bounded_broadcast(pens, bound=window), "pen", "left_semi")
+    return with_status(window, wanted)
 
 
 def school_directory(roster: DataFrame) -> DataFrame:
     r = trim_all(roster).where(F.col("school") != "")
     schools = r.groupBy("district", "udise", "school").agg(F.min_by("block", "row_id").alias("block"))
-    pos = F.row_number().over(
-        Window.partitionBy("district").orderBy(F.collate(F.col("school"), "UNICODE"), "udise", "school")
-    )
-    return schools.withColumn("position", pos.cast("long"))
+    order = [F.collate(F.col("school"), "UNICODE"), F.col("udise"), F.col("school")]
+    return add_serial_within(schools, ["district"], order, out="position")
 
 
 def roster_counts(roster: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tracewell.functions.text import strip_ws
 from tracewell.operators import labels as L
 from tracewell.operators import reconcile as RC
 from tracewell.operators import standardize as S
+from tracewell.operators.ordering import add_serial
 from tracewell.operators.reasons import reason_for_bucket
 from tracewell.operators.reports import bucket_counts
 from tracewell.sources import tables as T
@@ -206,11 +207,12 @@ def coverage_of(breakdown: DataFrame, master: DataFrame) -> DataFrame:
     j = names.join(breakdown, "district_name", "left")
     counts = ["total", "studying", "not_studying", "unclear", "deceased"]
     j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in counts})
-    # One row per district: a small table, so a single ordered window is fine.
-    serial = F.row_number().over(Window.orderBy("district_name")).cast("long")
+    # Misspelt names pass through, so the district list grows with the data:
+    # the serial comes from the range-partitioned numbering, not one window.
+    j = add_serial(j, ["district_name"], out="serial")
     t = F.col("total")
     return j.select(
-        serial.alias("serial"),
+        "serial",
         "district_name",
         *counts,
         pct_exact(F.col("studying"), t).alias("pct_studying"),
@@ -457,8 +459,8 @@ def leaderboard_of(breakdown: DataFrame, search: str = "", sort: str = "unclear_
         order: list[Column] = [F.collate(F.col("district_name"), "UNICODE").asc(), F.col("district_name").asc()]
     else:
         order = [F.col(sort).desc(), F.col("district_name").asc()]
-    # One row per district: a small table, so a single ordered window is fine.
-    return df.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"), *breakdown.columns)
+    ranked = add_serial(df, order, out="rank")
+    return ranked.select("rank", *breakdown.columns)
 
 
 def district_leaderboard(spark: SparkSession, root: str, search: str = "", sort: str = "unclear_pct") -> DataFrame:
@@ -466,17 +468,24 @@ def district_leaderboard(spark: SparkSession, root: str, search: str = "", sort:
 
 
 def top_bottom_of(breakdown: DataFrame, k: int = 5) -> DataFrame:
+    """Top k by verification rate (ties by name), and, when more than k
+    districts report, the bottom k worst first. Both are bounded top-k sorts
+    (TakeOrderedAndProject), so only k rows per task are kept."""
     df = breakdown.where(F.col("total") > 0).select("district_name", "verification_rate_pct")
-    ranked = df.withColumn(
-        "_rank", F.row_number().over(Window.orderBy(F.col("verification_rate_pct").desc(), F.col("district_name")))
-    ).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))))
-    top = ranked.where(F.col("_rank") <= k).select(
-        F.lit("Top 5").alias("group"), F.col("_rank").cast("int").alias("position"), "district_name",
+    best = [F.col("verification_rate_pct").desc(), F.col("district_name").asc()]
+    worst = [F.col("verification_rate_pct").asc(), F.col("district_name").desc()]
+    top = df.orderBy(*best).limit(k)
+    top = top.select(
+        F.lit("Top 5").alias("group"),
+        F.row_number().over(Window.orderBy(*best)).cast("int").alias("position"),
+        "district_name",
         "verification_rate_pct",
     )
-    bottom = ranked.where((F.col("_n") > k) & (F.col("_rank") > F.col("_n") - k)).select(
+    n = df.agg(F.count(F.lit(1)).alias("_n"))
+    bottom = df.orderBy(*worst).limit(k).crossJoin(F.broadcast(n)).where(F.col("_n") > k)
+    bottom = bottom.select(
         F.lit("Bottom 5").alias("group"),
-        (F.col("_n") - F.col("_rank") + 1).cast("int").alias("position"),
+        F.row_number().over(Window.orderBy(*worst)).cast("int").alias("position"),
         "district_name",
         "verification_rate_pct",
     )
