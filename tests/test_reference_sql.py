@@ -13,6 +13,21 @@ CASES = [
     (answers.classify_responses, answers_sql.CLASSIFY_RESPONSES_SQL),
     (answers.unclear_share_by_district, answers_sql.UNCLEAR_SHARE_BY_DISTRICT_SQL),
     (answers.canonical_districts, answers_sql.CANONICAL_DISTRICTS_SQL),
+    (answers.clean_text, answers_sql.CLEAN_TEXT_SQL),
+    (answers.match_rule_families, answers_sql.MATCH_RULE_FAMILIES_SQL),
+    (answers.resolve_status, answers_sql.RESOLVE_STATUS_SQL),
+    (answers.demote_contact_failures, answers_sql.DEMOTE_CONTACT_FAILURES_SQL),
+    (answers.phrase_overrides, answers_sql.PHRASE_OVERRIDES_SQL),
+    (answers.flag_deaths, answers_sql.FLAG_DEATHS_SQL),
+    (answers.resolve_bare_numbers, answers_sql.RESOLVE_BARE_NUMBERS_SQL),
+    (answers.fallback_to_remark, answers_sql.FALLBACK_TO_REMARK_SQL),
+    (answers.split_willingness, answers_sql.SPLIT_WILLINGNESS_SQL),
+    (answers.split_buckets, answers_sql.SPLIT_BUCKETS_SQL),
+    (answers.district_pivot, answers_sql.DISTRICT_PIVOT_SQL),
+    (answers.report_summary, answers_sql.REPORT_SUMMARY_SQL),
+    (answers.standardize_class, answers_sql.STANDARDIZE_CLASS_SQL),
+    (answers.standardize_category, answers_sql.STANDARDIZE_CATEGORY_SQL),
+    (answers.standardize_gender, answers_sql.STANDARDIZE_GENDER_SQL),
 ]
 
 

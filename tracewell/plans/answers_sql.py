@@ -71,7 +71,11 @@ WITH cleaned AS (
          ELSE st2 END AS status_category
   FROM demoted
 )
-SELECT row_id, district_name, s AS status_clean, r AS remark_clean, status_category,
+SELECT row_id, district_name, s AS status_clean, r AS remark_clean, sl, rl, st1, st2, overridden,
+  f_garbage, f_studying, f_negation, f_forcing, f_not_studying, f_contact, f_unwilling,
+  {_family('sl', 'death')} AS f_status_death, f_death, r_studying, r_negation, r_not_studying,
+  {_family('rl', 'death')} AS r_death,
+  status_category,
   CASE WHEN status_category = 'Known - Not Studying / Dropout' THEN
     CASE WHEN f_unwilling THEN 'Unwilling - Does Not Want to Study'
          ELSE 'Willing (economic/external reason or unspecified)' END END AS willingness_category,
@@ -137,3 +141,131 @@ FROM g
 CANONICAL_DISTRICTS_SQL = f"""
 SELECT row_id, {canonical_sql('district_name')} AS district FROM survey_responses
 """
+
+
+# clean_text: cleaned status and remark with lower-cased copies.
+CLEAN_TEXT_SQL = f"""
+SELECT row_id, {_clean('current_status')} AS status_clean, lower({_clean('current_status')}) AS status_lower,
+  {_clean('remark')} AS remark_clean, lower({_clean('remark')}) AS remark_lower
+FROM survey_responses
+"""
+
+# match_rule_families: one any-match flag per family.
+MATCH_RULE_FAMILIES_SQL = f"""
+SELECT row_id, f_garbage AS garbage, f_studying AS studying, f_negation AS negation, f_forcing AS forcing,
+  f_not_studying AS not_studying, f_contact AS contact_failure, f_unwilling AS unwilling, f_status_death AS death,
+  r_studying AS remark_studying, r_negation AS remark_negation, r_not_studying AS remark_not_studying,
+  r_death AS remark_death
+FROM ({CLASSIFIED_ANSWERS_SQL})
+"""
+
+# resolve_status: first-pass status by precedence.
+RESOLVE_STATUS_SQL = f"SELECT row_id, st1 AS status FROM ({CLASSIFIED_ANSWERS_SQL})"
+
+# demote_contact_failures: not studying with a contact failure becomes unclear.
+DEMOTE_CONTACT_FAILURES_SQL = f"""
+SELECT row_id, CASE WHEN st1 = 'Known - Not Studying / Dropout' AND f_contact
+  THEN 'Unclear/Other (needs manual review)' ELSE st1 END AS status
+FROM ({CLASSIFIED_ANSWERS_SQL})
+"""
+
+# phrase_overrides: status or remark equals a confirmed phrase.
+PHRASE_OVERRIDES_SQL = f"SELECT row_id, overridden FROM ({CLASSIFIED_ANSWERS_SQL})"
+
+# flag_deaths: a death word in status or remark.
+FLAG_DEATHS_SQL = f"SELECT row_id, death_flag FROM ({CLASSIFIED_ANSWERS_SQL})"
+
+# resolve_bare_numbers: still-unclear one- or two-digit statuses are not studying.
+RESOLVE_BARE_NUMBERS_SQL = f"""
+SELECT row_id, CASE WHEN st2 = 'Unclear/Other (needs manual review)' AND regexp_full_match(status_clean, '\\p{{Nd}}{{1,2}}')
+  THEN 'Known - Not Studying / Dropout' ELSE st2 END AS status
+FROM ({CLASSIFIED_ANSWERS_SQL})
+"""
+
+# fallback_to_remark: still-unclear long digit statuses are judged by the remark.
+FALLBACK_TO_REMARK_SQL = f"""
+SELECT row_id, CASE WHEN st2 = 'Unclear/Other (needs manual review)' AND regexp_full_match(status_clean, '\\p{{Nd}}{{3,}}') THEN
+    CASE WHEN r_studying AND NOT r_negation THEN 'Known - Studying'
+         WHEN r_not_studying THEN 'Known - Not Studying / Dropout'
+         ELSE 'Unclear/Other (needs manual review)' END
+  ELSE st2 END AS status
+FROM ({CLASSIFIED_ANSWERS_SQL})
+"""
+
+# split_willingness: willingness of not-studying answers.
+SPLIT_WILLINGNESS_SQL = f"SELECT row_id, willingness_category FROM ({CLASSIFIED_ANSWERS_SQL})"
+
+# split_buckets: report subset memberships.
+SPLIT_BUCKETS_SQL = f"""
+WITH c AS ({CLASSIFIED_ANSWERS_SQL})
+SELECT row_id, CASE status_category WHEN 'Known - Studying' THEN 'studying'
+  WHEN 'Known - Not Studying / Dropout' THEN 'not_studying' ELSE 'garbage_unclear' END AS subset FROM c
+UNION ALL SELECT row_id, 'unwilling' FROM c
+  WHERE status_category = 'Known - Not Studying / Dropout' AND willingness_category = 'Unwilling - Does Not Want to Study'
+UNION ALL SELECT row_id, 'death' FROM c WHERE death_flag = 'Death Reported'
+"""
+
+# district_pivot: raw district by three statuses.
+DISTRICT_PIVOT_SQL = f"""
+WITH c AS ({CLASSIFIED_ANSWERS_SQL})
+SELECT district_name, count(*) AS total_entries,
+  count(*) FILTER (WHERE status_category = 'Known - Studying') AS known_studying,
+  count(*) FILTER (WHERE status_category = 'Known - Not Studying / Dropout') AS known_not_studying,
+  count(*) FILTER (WHERE status_category NOT IN ('Known - Studying', 'Known - Not Studying / Dropout')) AS unclear
+FROM c WHERE district_name IS NOT NULL GROUP BY district_name
+"""
+
+# report_summary: the summary sheet of the classification report.
+REPORT_SUMMARY_SQL = f"""
+WITH c AS ({CLASSIFIED_ANSWERS_SQL}), a AS (
+  SELECT count(*) AS n,
+    count(*) FILTER (WHERE status_category = 'Known - Studying') AS s,
+    count(*) FILTER (WHERE status_category = 'Known - Not Studying / Dropout') AS ns,
+    count(*) FILTER (WHERE status_category = 'Known - Not Studying / Dropout'
+                     AND willingness_category = 'Willing (economic/external reason or unspecified)') AS w,
+    count(*) FILTER (WHERE status_category = 'Known - Not Studying / Dropout'
+                     AND willingness_category = 'Unwilling - Does Not Want to Study') AS u,
+    count(*) FILTER (WHERE status_category IN ('Garbage / No Info (khanapurti)',
+                                               'Unclear/Other (needs manual review)')) AS g
+  FROM c
+)
+SELECT 1 AS sort_order, 'Known - Studying' AS label, s AS count, {pct_exact_sql('s', 'n')} AS pct FROM a
+UNION ALL SELECT 2, 'Known - Not Studying / Dropout', ns, {pct_exact_sql('ns', 'n')} FROM a
+UNION ALL SELECT 3, '    > Willing', w, NULL FROM a
+UNION ALL SELECT 4, '    > Unwilling', u, NULL FROM a
+UNION ALL SELECT 5, 'Garbage / Unclear', g, {pct_exact_sql('g', 'n')} FROM a
+UNION ALL SELECT 6, 'TOTAL (this file)', n, 100.0 FROM a
+"""
+
+
+def _trimmed_upper(col: str) -> str:
+    return f"upper(regexp_replace(coalesce({col}, ''), '^{WS}+|{WS}+$', '', 'g'))"
+
+
+# standardize_class: class 6-12 or null.
+STANDARDIZE_CLASS_SQL = f"""
+WITH s AS (SELECT row_id, {_trimmed_upper('class_name')} AS s FROM survey_responses),
+r AS (SELECT row_id, s, regexp_replace(s, '(ST|ND|RD|TH)$', '') AS rest FROM s),
+n AS (
+  SELECT row_id, CASE
+    WHEN regexp_full_match(rest, '[0-9]+') THEN TRY_CAST(rest AS INTEGER)
+    ELSE CASE s WHEN 'I' THEN 1 WHEN 'II' THEN 2 WHEN 'III' THEN 3 WHEN 'IV' THEN 4 WHEN 'V' THEN 5
+      WHEN 'VI' THEN 6 WHEN 'VII' THEN 7 WHEN 'VIII' THEN 8 WHEN 'IX' THEN 9 WHEN 'X' THEN 10
+      WHEN 'XI' THEN 11 WHEN 'XII' THEN 12 END END AS n
+  FROM r
+)
+SELECT row_id, CASE WHEN n BETWEEN 6 AND 12 THEN n END AS class_num FROM n
+"""
+
+
+def _first_label(col: str, family: str) -> str:
+    s = f"lower(regexp_replace(coalesce({col}, ''), '^{WS}+|{WS}+$', '', 'g'))"
+    return (
+        f"coalesce((SELECT arg_min(r.label, r.priority) FROM rule_patterns r WHERE r.profile = 'standardize' "
+        f"AND r.family = '{family}' AND regexp_matches({s}, r.pattern)), 'Unspecified')"
+    )
+
+
+# standardize_category and standardize_gender: first matching standard label.
+STANDARDIZE_CATEGORY_SQL = f"SELECT row_id, {_first_label('category', 'category')} AS category_std FROM survey_responses"
+STANDARDIZE_GENDER_SQL = f"SELECT row_id, {_first_label('gender', 'gender')} AS gender_std FROM survey_responses"
