@@ -15,6 +15,16 @@ CASES = [
     (sheet.reconcile_sheet, sheet_sql.RECONCILE_SHEET_SQL),
     (sheet.status_summary, sheet_sql.STATUS_SUMMARY_SQL),
     (sheet.district_breakdown, sheet_sql.DISTRICT_BREAKDOWN_SQL),
+    (sheet.reason_dashboard, sheet_sql.REASON_DASHBOARD_SQL),
+    (sheet.reason_detailed, sheet_sql.REASON_DETAILED_SQL),
+    (sheet.willingness_split, sheet_sql.WILLINGNESS_SPLIT_SQL),
+    (sheet.reason_breakdown, sheet_sql.REASON_BREAKDOWN_SQL),
+    (sheet.union_tabs, sheet_sql.UNION_TABS_SQL),
+    (sheet.audit_studying, sheet_sql.AUDIT_STUDYING_SQL),
+    (sheet.audit_unclear, sheet_sql.AUDIT_UNCLEAR_SQL),
+    (sheet.overlay_deaths, sheet_sql.OVERLAY_DEATHS_SQL),
+    (sheet.unmatched_deaths, sheet_sql.UNMATCHED_DEATHS_SQL),
+    (sheet.districts_reporting, sheet_sql.DISTRICTS_REPORTING_SQL),
 ]
 
 

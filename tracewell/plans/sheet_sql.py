@@ -66,8 +66,8 @@ def _audit(family: str, text: str) -> str:
     )
 
 
-# reconcile_sheet: bucket and willingness of every partition-tab record.
-RECONCILE_SHEET_SQL = f"""
+# Reconciled partition-tab records: bucket, willingness and the audit and overlay marks.
+RECONCILED_MARKS_SQL = f"""
 WITH rec AS (SELECT *, {_KEY_DEFS} FROM ({WORKBOOK_ROWS_SQL})),
 counts AS (
   SELECT workbook, {_KEY_LIST},
@@ -107,7 +107,8 @@ bucketed AS (
          ELSE 'Unclear' END AS bucket
   FROM marked
 )
-SELECT workbook, tab, row_no, bucket,
+SELECT workbook, tab, row_no, role, bucket, demoted, deceased, unwilling, hindi_studying AND role = 'unclear'
+    AND NOT deceased AS promoted,
   CASE WHEN bucket = 'Not Studying' THEN
     CASE WHEN unwilling THEN 'Unwilling - Does Not Want to Study'
          ELSE 'Willing (Economic/External reason or unspecified)' END
@@ -115,6 +116,16 @@ SELECT workbook, tab, row_no, bucket,
 FROM bucketed
 """
 
+# reconcile_sheet: bucket and willingness of every partition-tab record.
+RECONCILE_SHEET_SQL = f"SELECT workbook, tab, row_no, bucket, willingness FROM ({RECONCILED_MARKS_SQL})"
+
+# Reconciled rows with their record's answer columns.
+RECONCILED_ROWS_SQL = f"""
+SELECT m.bucket, m.willingness, m.role, m.demoted, m.promoted, m.deceased, w.*
+  EXCLUDE (role)
+FROM ({RECONCILED_MARKS_SQL}) m JOIN ({WORKBOOK_ROWS_SQL}) w USING (workbook, tab, row_no)
+"""
+
 _BUCKETS = """
   count(*) FILTER (WHERE bucket = 'Studying') AS studying,
   count(*) FILTER (WHERE bucket = 'Not Studying') AS not_studying,
@@ -136,10 +147,92 @@ FROM g
 DISTRICT_BREAKDOWN_SQL = f"""
 WITH r AS (
   SELECT rs.bucket, {canonical_sql('w.district_name')} AS district_name
-  FROM ({RECONCILE_SHEET_SQL}) rs JOIN ({WORKBOOK_ROWS_SQL}) w USING (workbook, tab, row_no)
+  FROM ({RECONCILED_ROWS_SQL}) rs JOIN (SELECT workbook, tab, row_no, district_name FROM ({WORKBOOK_ROWS_SQL})) w
+    USING (workbook, tab, row_no)
 ), g AS (SELECT district_name, count(*) AS total, {_BUCKETS} FROM r GROUP BY district_name)
 SELECT district_name, total, studying, not_studying, unclear, deceased,
   {pct_exact_sql('unclear', 'total')} AS unclear_pct,
   {pct_exact_sql('studying + not_studying', 'total')} AS verification_rate_pct
 FROM g
 """
+
+
+def _reason(profile: str) -> str:
+    t = "lower(nfc_normalize(current_status || ' ' || remark))"
+
+    def first(family: str) -> str:
+        return (
+            f"(SELECT arg_min(r.label, r.priority) FROM rule_patterns r WHERE r.profile = '{profile}' "
+            f"AND r.family = '{family}' AND regexp_matches({t}, r.pattern))"
+        )
+
+    blank = f"({_trim('current_status')} = '' AND {_trim('remark')} = '')"
+    return (
+        "CASE bucket WHEN 'Deceased' THEN 'Death (Student/Family Member)' "
+        f"WHEN 'Not Studying' THEN coalesce({first('not_studying_reason')}, 'Other') "
+        f"WHEN 'Unclear' THEN coalesce({first('unclear_reason')}, "
+        f"CASE WHEN {blank} THEN 'Yet to be Contacted' ELSE 'Other' END) END"
+    )
+
+
+# reason_dashboard and reason_detailed: reason of each reconciled row.
+REASON_DASHBOARD_SQL = f"SELECT workbook, tab, row_no, {_reason('dashboard')} AS reason FROM ({RECONCILED_ROWS_SQL})"
+REASON_DETAILED_SQL = f"SELECT workbook, tab, row_no, {_reason('detailed')} AS reason FROM ({RECONCILED_ROWS_SQL})"
+
+# willingness_split: willing, unwilling and unclear counts.
+WILLINGNESS_SPLIT_SQL = f"""
+SELECT count(*) FILTER (WHERE willingness = 'Willing (Economic/External reason or unspecified)') AS willing,
+  count(*) FILTER (WHERE willingness = 'Unwilling - Does Not Want to Study') AS unwilling,
+  count(*) FILTER (WHERE bucket = 'Unclear') AS unclear
+FROM ({RECONCILE_SHEET_SQL})
+"""
+
+# reason_breakdown: dashboard reasons over non-studying rows, fixed order.
+REASON_BREAKDOWN_SQL = f"""
+WITH labels(sort_order, label) AS (VALUES
+  (1, 'Financial Problem'), (2, 'Migrated for Labour/Work'), (3, 'Marriage'),
+  (4, 'Admission Not Taken / TC Issue'), (5, 'Household / Domestic Responsibility'),
+  (6, 'Health / Medical Reason'), (7, 'Death (Student/Family Member)'), (8, 'Call Not Received'),
+  (9, 'Wrong Number / Switched Off'), (10, 'No Information Available'), (11, 'Refused to Share Information'),
+  (12, 'Yet to be Contacted'), (13, 'Other')
+), r AS (
+  SELECT {_reason('dashboard')} AS reason FROM ({RECONCILED_ROWS_SQL}) WHERE bucket <> 'Studying'
+)
+SELECT l.sort_order, l.label, (SELECT count(*) FROM r WHERE r.reason = l.label) AS count FROM labels l
+"""
+
+# union_tabs: the three partition tabs stacked.
+UNION_TABS_SQL = f"SELECT * FROM ({WORKBOOK_ROWS_SQL}) WHERE role IN ('studying', 'not_studying', 'unclear')"
+
+# audit_studying and audit_unclear: the marks on their own tab's records.
+AUDIT_STUDYING_SQL = f"SELECT workbook, tab, row_no, demoted FROM ({RECONCILED_MARKS_SQL}) WHERE role = 'studying'"
+AUDIT_UNCLEAR_SQL = f"""
+SELECT workbook, tab, row_no,
+  len(regexp_extract_all(lower(nfc_normalize(current_status || ' ' || remark)), '{HINDI_STUDYING}'))
+    > len(regexp_extract_all(lower(nfc_normalize(current_status || ' ' || remark)),
+                             '{HINDI_STUDYING}{WS}*{HINDI_NOT}')) AS promoted
+FROM ({WORKBOOK_ROWS_SQL}) WHERE role = 'unclear'
+"""
+
+# overlay_deaths: not-studying and unclear records marked by a death entry.
+OVERLAY_DEATHS_SQL = f"""
+SELECT workbook, tab, row_no, deceased FROM ({RECONCILED_MARKS_SQL}) WHERE role IN ('not_studying', 'unclear')
+"""
+
+# unmatched_deaths: death entries with no not-studying or unclear partner.
+UNMATCHED_DEATHS_SQL = f"""
+WITH rec AS (SELECT *, {_KEY_DEFS} FROM ({WORKBOOK_ROWS_SQL})), g AS (
+  SELECT workbook, {_KEY_LIST},
+    count(*) FILTER (WHERE role = 'death') AS d,
+    count(*) FILTER (WHERE role IN ('not_studying', 'unclear')) AS r
+  FROM rec GROUP BY ALL
+)
+SELECT workbook, {", ".join(f"k_{c} AS {c}" for c in ANSWER_HEADERS)}, d - r AS unmatched FROM g WHERE d > r
+"""
+
+# districts_reporting: districts seen against the target of 75.
+DISTRICTS_REPORTING_SQL = f"""
+SELECT count(*) AS reporting, 75 AS target, CAST(floor(count(*) / 75.0 * 100 + 0.5) AS BIGINT) AS coverage_pct,
+  CAST(count(*) AS VARCHAR) || '/75' AS label
+FROM ({DISTRICT_BREAKDOWN_SQL})
+"""
