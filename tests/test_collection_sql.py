@@ -17,6 +17,12 @@ CASES = [
     (collection.roster_with_status, collection_sql.ROSTER_WITH_STATUS_SQL),
     (collection.roster_counts, collection_sql.ROSTER_COUNTS_SQL),
     (collection.duplicate_pen_report, collection_sql.DUPLICATE_PEN_REPORT_SQL),
+    (collection.shape_submissions, collection_sql.SHAPE_SUBMISSIONS_SQL),
+    (collection.validate_skip_logic, collection_sql.VALIDATE_SKIP_LOGIC_SQL),
+    (collection.submission_upsert, collection_sql.SUBMISSION_UPSERT_SQL),
+    (collection.collection_reasons, collection_sql.COLLECTION_REASONS_SQL),
+    (collection.school_progress, collection_sql.SCHOOL_PROGRESS_SQL),
+    (collection.district_collection_progress, collection_sql.DISTRICT_COLLECTION_PROGRESS_SQL),
 ]
 
 

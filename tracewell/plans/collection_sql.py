@@ -144,3 +144,59 @@ WITH r AS (SELECT row_id, {_trim('pen')} AS pen, {_trim('district')} AS district
 SELECT pen, count(*) AS rows, list_sort(list(row_id)) AS row_ids, list_sort(list(DISTINCT district)) AS districts
 FROM r WHERE pen <> '' GROUP BY pen HAVING count(*) > 1
 """
+
+_SHAPED_COLUMNS = ", ".join(c for _k, c in PAYLOAD_FIELDS)
+
+# shape_submissions: flat submission rows of well-formed submit posts.
+SHAPE_SUBMISSIONS_SQL = f"""
+SELECT post_id AS seq, {_SHAPED_COLUMNS}, received_at AT TIME ZONE 'UTC' AS updated_at
+FROM ({TRIAGED_POSTS_SQL}) WHERE well_formed AND action = 'submit'
+"""
+
+# validate_skip_logic: first broken skip-logic rule per shaped submission.
+VALIDATE_SKIP_LOGIC_SQL = f"""
+SELECT post_id AS seq,
+  CASE WHEN current_status NOT IN {_in(STATUS_VALUES)} THEN 'status'
+       WHEN current_status = 'Not Studying' AND willing NOT IN {_in(WILLING_VALUES)} THEN 'willing'
+       WHEN willing = 'Yes' AND mode NOT IN {_in(MODE_VALUES)} THEN 'mode'
+       WHEN willing = 'No' AND reason NOT IN {_in(REASON_VALUES)} THEN 'reason' END AS skip_error
+FROM ({TRIAGED_POSTS_SQL}) WHERE well_formed AND action = 'submit'
+"""
+
+# submission_upsert: the latest accepted submission per PEN.
+SUBMISSION_UPSERT_SQL = f"""
+SELECT {_SHAPED_COLUMNS}, received_at AT TIME ZONE 'UTC' AS updated_at, post_id AS seq FROM ({_COLLECTION})
+"""
+
+# collection_reasons: reasons of not-studying collection rows.
+COLLECTION_REASONS_SQL = f"""
+SELECT {_trim('reason')} AS reason, count(*) AS students FROM ({_COLLECTION})
+WHERE {_trim('current_status')} = 'Not Studying' AND {_trim('reason')} <> ''
+GROUP BY 1
+"""
+
+_ROSTER_STATUS = f"""
+SELECT s.row_id, s.badge, {_trim('t.district')} AS district, {_trim('t.udise')} AS udise, {_trim('t.school')} AS school
+FROM ({ROSTER_WITH_STATUS_SQL}) s JOIN target_students t USING (row_id)
+"""
+
+# school_progress: target and collected students per roster school.
+SCHOOL_PROGRESS_SQL = f"""
+WITH r AS ({_ROSTER_STATUS})
+SELECT district, udise, arg_min(school, row_id) AS school, count(*) AS target,
+  count(*) FILTER (WHERE badge <> 'Not recorded') AS collected,
+  count(*) FILTER (WHERE badge = 'Not recorded') AS not_recorded,
+  count(*) FILTER (WHERE badge = 'Studying') AS studying,
+  count(*) FILTER (WHERE badge = 'Not Studying') AS not_studying,
+  count(*) FILTER (WHERE badge = 'Death') AS deceased,
+  floor(count(*) FILTER (WHERE badge <> 'Not recorded')::DOUBLE / count(*) * 1000 + 0.5) / 10 AS collected_pct
+FROM r GROUP BY district, udise
+"""
+
+# district_collection_progress: target against collected per roster district.
+DISTRICT_COLLECTION_PROGRESS_SQL = f"""
+WITH r AS ({_ROSTER_STATUS})
+SELECT district, count(*) AS target, count(*) FILTER (WHERE badge <> 'Not recorded') AS collected,
+  floor(count(*) FILTER (WHERE badge <> 'Not recorded')::DOUBLE / count(*) * 1000 + 0.5) / 10 AS collected_pct
+FROM r GROUP BY district
+"""
