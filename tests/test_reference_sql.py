@@ -28,6 +28,17 @@ CASES = [
     (answers.standardize_class, answers_sql.STANDARDIZE_CLASS_SQL),
     (answers.standardize_category, answers_sql.STANDARDIZE_CATEGORY_SQL),
     (answers.standardize_gender, answers_sql.STANDARDIZE_GENDER_SQL),
+    (answers.classify_if_missing, answers_sql.CLASSIFY_IF_MISSING_SQL),
+    (answers.reporting_status, answers_sql.REPORTING_STATUS_SQL),
+    (answers.reason_fact, answers_sql.REASON_FACT_SQL),
+    (answers.willing_to_resume, answers_sql.WILLING_TO_RESUME_SQL),
+    (answers.unwilling_reason, answers_sql.UNWILLING_REASON_SQL),
+    (answers.display_districts, answers_sql.DISPLAY_DISTRICTS_SQL),
+    (answers.fill_dimensions, answers_sql.FILL_DIMENSIONS_SQL),
+    (answers.build_fact, answers_sql.BUILD_FACT_SQL),
+    (answers.district_rates, answers_sql.DISTRICT_RATES_SQL),
+    (answers.unclear_text_review, answers_sql.UNCLEAR_TEXT_REVIEW_SQL),
+    (answers.rule_hits, answers_sql.RULE_HITS_SQL),
 ]
 
 

@@ -269,3 +269,178 @@ def _first_label(col: str, family: str) -> str:
 # standardize_category and standardize_gender: first matching standard label.
 STANDARDIZE_CATEGORY_SQL = f"SELECT row_id, {_first_label('category', 'category')} AS category_std FROM survey_responses"
 STANDARDIZE_GENDER_SQL = f"SELECT row_id, {_first_label('gender', 'gender')} AS gender_std FROM survey_responses"
+
+_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+
+
+def title_sql(x: str) -> str:
+    """Python-style title case: runs of cased letters get an upper first letter."""
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL ELSE coalesce(list_aggr(list_transform("
+        f"regexp_extract_all({x}, '([{_CASED}]+|[^{_CASED}]+)'), lambda x: CASE WHEN regexp_matches(x, '^[{_CASED}]') "
+        f"THEN upper(left(x, 1)) || lower(substr(x, 2)) ELSE x END), 'string_agg', ''), '') END"
+    )
+
+
+def _trimmed(x: str) -> str:
+    return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
+
+
+# classify_if_missing: labels kept per file when the file carries any.
+CLASSIFY_IF_MISSING_SQL = f"""
+WITH c AS ({CLASSIFIED_ANSWERS_SQL}),
+s AS (SELECT row_id, source_file, status_category AS given FROM survey_responses),
+f AS (SELECT source_file, count(status_category) > 0 AS has FROM survey_responses GROUP BY source_file)
+SELECT s.row_id,
+  CASE WHEN f.has THEN s.given ELSE c.status_category END AS status_category,
+  CASE WHEN f.has THEN NULL ELSE c.willingness_category END AS willingness_category,
+  CASE WHEN f.has THEN '' ELSE c.death_flag END AS death_flag
+FROM s JOIN f USING (source_file) JOIN c USING (row_id)
+"""
+
+_REPORTING = f"""
+SELECT m.*, c.status_clean, c.remark_clean,
+  CASE WHEN m.death_flag = 'Death Reported' THEN 'Death Case'
+       WHEN m.status_category = 'Known - Studying' THEN 'Known - Studying'
+       WHEN m.status_category = 'Known - Not Studying / Dropout' THEN 'Known - Not Studying / Dropout'
+       ELSE 'Unclear' END AS status_category_full
+FROM ({CLASSIFY_IF_MISSING_SQL}) m JOIN ({CLASSIFIED_ANSWERS_SQL}) c USING (row_id)
+"""
+
+_SIMPLE = """CASE status_category_full WHEN 'Death Case' THEN 'Deceased' WHEN 'Known - Studying' THEN 'Studying'
+  WHEN 'Known - Not Studying / Dropout' THEN 'Not Studying' ELSE 'Unclear' END"""
+
+# reporting_status: long and short reporting labels.
+REPORTING_STATUS_SQL = f"SELECT row_id, status_category_full, {_SIMPLE} AS current_status_simple FROM ({_REPORTING})"
+
+
+def _first(profile: str, family: str, text: str) -> str:
+    return (
+        f"(SELECT arg_min(r.label, r.priority) FROM rule_patterns r WHERE r.profile = '{profile}' "
+        f"AND r.family = '{family}' AND regexp_matches({text}, r.pattern))"
+    )
+
+
+def _answer_reason(profile: str) -> str:
+    t = "lower(status_clean || ' ' || remark_clean)"
+    template = profile == "template"
+    ns, un, st = ("'Other'", "'Other'", "''") if template else ("'Other Reason'", "'Unclear Reason'", "'N/A'")
+    return (
+        "CASE status_category_full WHEN 'Death Case' THEN 'Death (Student/Family Member)' "
+        f"WHEN 'Known - Not Studying / Dropout' THEN coalesce({_first(profile, 'not_studying_reason', t)}, {ns}) "
+        f"WHEN 'Unclear' THEN coalesce({_first(profile, 'unclear_reason', t)}, "
+        f"CASE WHEN status_clean = '' AND remark_clean = '' THEN 'Yet to be Contacted' ELSE {un} END) "
+        f"WHEN 'Known - Studying' THEN {st} END"
+    )
+
+
+# reason_fact: fact and template reasons of each answer.
+REASON_FACT_SQL = f"""
+SELECT row_id, {_answer_reason('fact')} AS reason_fact, {_answer_reason('template')} AS reason_template
+FROM ({_REPORTING})
+"""
+
+_WILLING = """CASE WHEN status_category_full = 'Known - Not Studying / Dropout' THEN
+  CASE WHEN coalesce(willingness_category, '') = 'Unwilling - Does Not Want to Study' THEN 'No' ELSE 'Yes' END"""
+
+# willing_to_resume: Yes/No as the fact table and the template print it.
+WILLING_TO_RESUME_SQL = f"""
+SELECT row_id, {_WILLING} ELSE 'N/A' END AS willing_fact, {_WILLING} ELSE '' END AS willing_template
+FROM ({_REPORTING})
+"""
+
+# unwilling_reason: why an unwilling answer is unwilling.
+UNWILLING_REASON_SQL = f"""
+SELECT row_id, CASE WHEN willingness_category = 'Unwilling - Does Not Want to Study' THEN
+  coalesce({_first('unwilling', 'unwilling_reason', "lower(status_clean || ' ' || remark_clean)")},
+           'Reason unclear (matched general unwilling keyword)') END AS reason
+FROM ({CLASSIFIED_ANSWERS_SQL})
+"""
+
+
+def display_sql(col: str) -> str:
+    t = _trimmed(f"coalesce({col}, '')")
+    return (
+        f"coalesce((SELECT max(a.district) FROM district_aliases a WHERE a.scheme = 'display' "
+        f"AND upper(a.alias) = upper({t})), {title_sql(t)})"
+    )
+
+
+# display_districts: display name of each answer's district.
+DISPLAY_DISTRICTS_SQL = f"SELECT row_id, {display_sql('district_name')} AS district FROM survey_responses"
+
+def _fill(p: str = "") -> str:
+    return f"""
+  {_trimmed(title_sql(f"coalesce({p}block_name, 'Unknown Block')"))} AS block_name,
+  {_trimmed(title_sql(f"coalesce({p}gender, 'Unknown')"))} AS gender,
+  {_trimmed(f"upper(coalesce({p}category, 'General'))")} AS category,
+  {_trimmed(f"coalesce({p}class_name, 'Unknown Class')")} AS class_name,
+  {_trimmed(f"coalesce({p}dropout_year, 'Unknown')")} AS dropout_year"""
+
+
+# fill_dimensions: defaults and tidy case for the fact table's dimensions.
+FILL_DIMENSIONS_SQL = f"SELECT row_id, {_fill()} FROM survey_responses"
+
+# build_fact: one BI fact row per answer.
+BUILD_FACT_SQL = f"""
+WITH r AS ({_REPORTING})
+SELECT s.row_id, {display_sql('s.district_name')} AS district_name, {_fill('s.')},
+  s.student_name, s.father_name,
+  {_SIMPLE.replace('status_category_full', 'r.status_category_full')} AS current_status_simple,
+  r.status_category_full,
+  {_answer_reason('fact').replace('status_category_full', 'r.status_category_full')} AS reason_category,
+  {_WILLING.replace('status_category_full', 'r.status_category_full')} ELSE 'N/A' END AS willing_to_resume,
+  r.death_flag,
+  CAST(r.status_category_full IN ('Known - Studying', 'Known - Not Studying / Dropout') AS INTEGER) AS is_verified,
+  CAST(r.status_category_full = 'Known - Studying' AS INTEGER) AS is_studying,
+  CAST(r.status_category_full = 'Known - Not Studying / Dropout' AS INTEGER) AS is_not_studying,
+  CAST(r.status_category_full = 'Unclear' AS INTEGER) AS is_unclear,
+  CAST(r.status_category_full = 'Death Case' AS INTEGER) AS is_deceased
+FROM survey_responses s JOIN r USING (row_id)
+"""
+
+
+def _rint_pct(n: str, d: str) -> str:
+    y = f"(({n})::DOUBLE / ({d})::DOUBLE * 100.0 * 10.0)"
+    f = f"floor({y})"
+    return (
+        f"(CASE WHEN ({d}) = 0 THEN 0.0 ELSE (CASE WHEN {y} - {f} > 0.5 THEN {f} + 1 WHEN {y} - {f} < 0.5 THEN {f} "
+        f"WHEN {f} % 2 = 0 THEN {f} ELSE {f} + 1 END) / 10.0 END)"
+    )
+
+
+# district_rates: per display district of the fact table.
+DISTRICT_RATES_SQL = f"""
+WITH f AS ({BUILD_FACT_SQL}), g AS (
+  SELECT district_name, count(student_name) AS total_students, sum(is_verified) AS total_verified,
+    sum(is_studying) AS total_studying, sum(is_not_studying) AS total_not_studying,
+    sum(is_unclear) AS total_unclear, sum(is_deceased) AS total_deceased
+  FROM f GROUP BY district_name
+)
+SELECT *, {_rint_pct('total_verified', 'total_students')} AS verification_rate_pct,
+  {_rint_pct('total_studying', 'total_verified')} AS studying_rate_of_verified_pct,
+  {_rint_pct('total_not_studying', 'total_verified')} AS dropout_rate_of_verified_pct
+FROM g
+"""
+
+# unclear_text_review: the most frequent unclear status texts.
+UNCLEAR_TEXT_REVIEW_SQL = f"""
+WITH c AS ({CLASSIFIED_ANSWERS_SQL}), g AS (
+  SELECT sl AS text, count(*) AS rows, count(DISTINCT {canonical_sql('district_name')}) AS districts
+  FROM c WHERE status_category = 'Unclear/Other (needs manual review)' GROUP BY sl
+)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY rows DESC, text) AS rank, text, rows, districts FROM g)
+WHERE rank <= 200
+"""
+
+# rule_hits: answers each classify rule matches.
+RULE_HITS_SQL = f"""
+WITH t AS (SELECT lower({_clean('current_status')}) AS sl, lower({_clean('remark')}) AS rl FROM survey_responses),
+r AS (SELECT rule_id, family, pattern,
+        CASE WHEN family = 'garbage_exact' THEN '^(?:' || pattern || ')' ELSE pattern END AS p
+      FROM rule_patterns WHERE profile = 'classify')
+SELECT r.rule_id, r.family, r.pattern,
+  (SELECT count(*) FROM t WHERE regexp_matches(t.sl, r.p)) AS status_hits,
+  (SELECT count(*) FROM t WHERE regexp_matches(t.rl, r.p)) AS remark_hits
+FROM r
+"""
