@@ -129,20 +129,26 @@ def reject_reason() -> Column:
     )
 
 
-def triage(posts: DataFrame) -> DataFrame:
-    """Every distinct post with its shaped fields and ``reject_reason``."""
-    parsed = parse_posts(posts.dropDuplicates(["post_id"]))
-    return shape_fields(parsed).withColumn("reject_reason", reject_reason())
+def triage(posts: DataFrame, distinct: bool = True) -> DataFrame:
+    """Every post with its shaped fields and ``reject_reason``; one row per
+    post_id when distinct is set.
+
+    Copies delivered twice are identical, so jobs that only feed the
+    latest-per-PEN merge pass distinct=False and skip a shuffle of all posts."""
+    if distinct:
+        posts = posts.dropDuplicates(["post_id"])
+    return shape_fields(parse_posts(posts)).withColumn("reject_reason", reject_reason())
 
 
-def accepted(posts: DataFrame) -> DataFrame:
-    return triage(posts).where(F.col("reject_reason").isNull()).select(*COLLECTION_COLUMNS)
+def accepted(posts: DataFrame, distinct: bool = True) -> DataFrame:
+    return triage(posts, distinct).where(F.col("reject_reason").isNull()).select(*COLLECTION_COLUMNS)
 
 
 def rejected(posts: DataFrame) -> DataFrame:
-    return triage(posts).where(F.col("reject_reason").isNotNull()).select(
-        "post_id", "received_at", "reject_reason", "body"
-    )
+    """One row per turned-away post id; only the rejected posts are
+    de-duplicated."""
+    r = triage(posts, distinct=False).where(F.col("reject_reason").isNotNull())
+    return r.select("post_id", "received_at", "reject_reason", "body").dropDuplicates(["post_id"])
 
 
 def collection_schema() -> T.StructType:

@@ -25,8 +25,9 @@ def validate_skip_logic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collection(spark: SparkSession, root: str) -> DataFrame:
-    """The collection table computed from all form posts."""
-    return CO.upsert(None, CO.accepted(T.form_posts(spark, root)))
+    """The collection table computed from all form posts (copies delivered
+    twice are harmless to the merge, so posts are not de-duplicated first)."""
+    return CO.upsert(None, CO.accepted(T.form_posts(spark, root), distinct=False))
 
 
 def submission_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -36,14 +37,18 @@ def submission_upsert(spark: SparkSession, root: str) -> DataFrame:
     # Parsed once and checkpointed: the collection, the update report and the
     # rejects table all read it.
     triaged = cut_lineage(
-        CO.triage(posts).select("post_id", "received_at", "body", "reject_reason", *CO.COLLECTION_COLUMNS)
+        CO.triage(posts, distinct=False).select(
+            "post_id", "received_at", "body", "reject_reason", *CO.COLLECTION_COLUMNS
+        )
     )
     acc = triaged.where(F.col("reject_reason").isNull()).select(*CO.COLLECTION_COLUMNS)
     out = job_dir(spark, "collection", root)
     write_replace(CO.upsert(None, acc), f"{out}/collection")
-    write_replace(CO.update_flags(acc), f"{out}/submission_updates")
+    write_replace(CO.update_flags(acc.dropDuplicates(["seq"])), f"{out}/submission_updates")
     write_replace(
-        triaged.where(F.col("reject_reason").isNotNull()).select("post_id", "received_at", "reject_reason", "body"),
+        triaged.where(F.col("reject_reason").isNotNull())
+        .select("post_id", "received_at", "reject_reason", "body")
+        .dropDuplicates(["post_id"]),
         f"{out}/rejects",
     )
     return spark.read.parquet(f"{out}/collection").select(*CO.COLLECTION_COLUMNS)

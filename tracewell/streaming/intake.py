@@ -162,13 +162,15 @@ def make_batch_writer(out: str, roster: DataFrame | None = None):
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        triaged = CO.triage(batch).select("post_id", "received_at", "body", "reject_reason", *CO.COLLECTION_COLUMNS)
+        triaged = CO.triage(batch, distinct=False).select(
+            "post_id", "received_at", "body", "reject_reason", *CO.COLLECTION_COLUMNS
+        )
         triaged.persist()
         try:
             write_replace(
-                triaged.where(F.col("reject_reason").isNotNull()).select(
-                    "post_id", "received_at", "reject_reason", "body"
-                ),
+                triaged.where(F.col("reject_reason").isNotNull())
+                .select("post_id", "received_at", "reject_reason", "body")
+                .dropDuplicates(["post_id"]),
                 f"{out}/rejects/{_name(batch_id)}",
             )
             accepted = (
