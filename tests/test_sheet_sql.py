@@ -25,6 +25,17 @@ CASES = [
     (sheet.overlay_deaths, sheet_sql.OVERLAY_DEATHS_SQL),
     (sheet.unmatched_deaths, sheet_sql.UNMATCHED_DEATHS_SQL),
     (sheet.districts_reporting, sheet_sql.DISTRICTS_REPORTING_SQL),
+    (sheet.status_crosstab, sheet_sql.STATUS_CROSSTAB_SQL),
+    (sheet.status_breakup, sheet_sql.STATUS_BREAKUP_SQL),
+    (sheet.class_analysis, sheet_sql.CLASS_ANALYSIS_SQL),
+    (sheet.district_coverage, sheet_sql.DISTRICT_COVERAGE_SQL),
+    (sheet.reason_analysis, sheet_sql.REASON_ANALYSIS_SQL),
+    (sheet.redact_records, sheet_sql.REDACT_RECORDS_SQL),
+    (sheet.concat_report_sheets, sheet_sql.CONCAT_REPORT_SHEETS_SQL),
+    (sheet.overlay_unwilling, sheet_sql.OVERLAY_UNWILLING_SQL),
+    (sheet.reconcile_counts, sheet_sql.RECONCILE_COUNTS_SQL),
+    (sheet.district_leaderboard, sheet_sql.DISTRICT_LEADERBOARD_SQL),
+    (sheet.top_bottom_districts, sheet_sql.TOP_BOTTOM_DISTRICTS_SQL),
 ]
 
 

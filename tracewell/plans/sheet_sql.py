@@ -236,3 +236,207 @@ SELECT count(*) AS reporting, 75 AS target, CAST(floor(count(*) / 75.0 * 100 + 0
   CAST(count(*) AS VARCHAR) || '/75' AS label
 FROM ({DISTRICT_BREAKDOWN_SQL})
 """
+
+
+BLANK = "''"
+
+
+def _std(col: str, family: str) -> str:
+    s = f"lower({_trim(f'coalesce({col}, {BLANK})')})"
+    return (
+        f"coalesce((SELECT arg_min(r.label, r.priority) FROM rule_patterns r WHERE r.profile = 'standardize' "
+        f"AND r.family = '{family}' AND regexp_matches({s}, r.pattern)), 'Unspecified')"
+    )
+
+
+def _class(col: str) -> str:
+    s = f"upper({_trim(f'coalesce({col}, {BLANK})')})"
+    rest = f"regexp_replace({s}, '(ST|ND|RD|TH)$', '')"
+    roman = " ".join(
+        f"WHEN '{k}' THEN {v}" for k, v in
+        [("I", 1), ("II", 2), ("III", 3), ("IV", 4), ("V", 5), ("VI", 6), ("VII", 7), ("VIII", 8), ("IX", 9),
+         ("X", 10), ("XI", 11), ("XII", 12)]
+    )
+    n = f"(CASE WHEN regexp_full_match({rest}, '[0-9]+') THEN TRY_CAST({rest} AS INTEGER) ELSE CASE {s} {roman} END END)"
+    return f"(CASE WHEN {n} BETWEEN 6 AND 12 THEN {n} END)"
+
+
+_DIMS = f"""
+SELECT bucket, {_std('gender', 'gender')} AS g, {_std('category', 'category')} AS c, {_class('class_name')} AS k
+FROM ({RECONCILED_ROWS_SQL})
+"""
+
+# status_crosstab: dimension group by bucket over observed groups.
+STATUS_CROSSTAB_SQL = f"""
+WITH d AS ({_DIMS}), x AS (
+  SELECT 'gender' AS dimension, g AS "group", bucket FROM d
+  UNION ALL SELECT 'category', c, bucket FROM d
+  UNION ALL SELECT 'class', CAST(k AS VARCHAR), bucket FROM d
+)
+SELECT dimension, "group", {_BUCKETS} FROM x WHERE "group" IS NOT NULL AND "group" <> 'Unspecified'
+GROUP BY dimension, "group"
+"""
+
+# status_breakup: fixed domains with totals.
+STATUS_BREAKUP_SQL = f"""
+WITH d AS ({_DIMS}), x AS (
+  SELECT 'gender' AS dimension, g AS grp, bucket FROM d UNION ALL SELECT 'category', c, bucket FROM d
+), dom(dimension, sort_order, grp) AS (VALUES
+  ('gender', 1, 'Male'), ('gender', 2, 'Female'), ('gender', 3, 'Transgender'),
+  ('category', 1, 'SC'), ('category', 2, 'ST'), ('category', 3, 'OBC'), ('category', 4, 'General'),
+  ('category', 5, 'Minority')
+), rows AS (
+  SELECT dom.dimension, dom.sort_order, dom.grp,
+    count(x.bucket) FILTER (WHERE x.bucket = 'Studying') AS studying,
+    count(x.bucket) FILTER (WHERE x.bucket = 'Not Studying') AS not_studying,
+    count(x.bucket) FILTER (WHERE x.bucket = 'Unclear') AS unclear,
+    count(x.bucket) FILTER (WHERE x.bucket = 'Deceased') AS deceased
+  FROM dom LEFT JOIN x ON x.dimension = dom.dimension AND x.grp = dom.grp
+  GROUP BY ALL
+)
+SELECT dimension, sort_order, grp AS "group", studying, not_studying, unclear, deceased,
+  studying + not_studying + unclear + deceased AS total FROM rows
+UNION ALL
+SELECT dimension, max(sort_order) + 1, 'TOTAL', sum(studying), sum(not_studying), sum(unclear), sum(deceased),
+  sum(studying + not_studying + unclear + deceased) FROM rows GROUP BY dimension
+"""
+
+# class_analysis: classes 6-12 by bucket with shares of valid-class rows.
+CLASS_ANALYSIS_SQL = f"""
+WITH d AS ({_DIMS}), dom AS (SELECT range + 6 AS k FROM range(7)), rows AS (
+  SELECT dom.k,
+    count(d.bucket) FILTER (WHERE d.bucket = 'Studying') AS studying,
+    count(d.bucket) FILTER (WHERE d.bucket = 'Not Studying') AS not_studying,
+    count(d.bucket) FILTER (WHERE d.bucket = 'Unclear') AS unclear,
+    count(d.bucket) FILTER (WHERE d.bucket = 'Deceased') AS deceased
+  FROM dom LEFT JOIN d ON d.k = dom.k GROUP BY dom.k
+), t AS (SELECT *, studying + not_studying + unclear + deceased AS total FROM rows),
+v AS (SELECT sum(total) AS valid FROM t)
+SELECT CAST(k - 5 AS INTEGER) AS sort_order, CAST(k AS VARCHAR) AS class_label, studying, not_studying, unclear,
+  deceased, total, {pct_exact_sql('total', 'valid')} AS pct_of_valid FROM t, v
+UNION ALL
+SELECT 8, 'TOTAL', sum(studying), sum(not_studying), sum(unclear), sum(deceased), sum(total), NULL FROM t
+"""
+
+# district_coverage: every master district plus unexpected ones.
+DISTRICT_COVERAGE_SQL = f"""
+WITH b AS ({DISTRICT_BREAKDOWN_SQL}),
+n AS (SELECT district AS district_name FROM district_master UNION SELECT district_name FROM b),
+j AS (
+  SELECT n.district_name, coalesce(total, 0) AS total, coalesce(studying, 0) AS studying,
+    coalesce(not_studying, 0) AS not_studying, coalesce(unclear, 0) AS unclear, coalesce(deceased, 0) AS deceased
+  FROM n LEFT JOIN b USING (district_name)
+)
+SELECT row_number() OVER (ORDER BY district_name) AS serial, district_name, total, studying, not_studying, unclear,
+  deceased, {pct_exact_sql('studying', 'total')} AS pct_studying,
+  {pct_exact_sql('not_studying', 'total')} AS pct_not_studying, {pct_exact_sql('unclear', 'total')} AS pct_unclear,
+  CASE WHEN total > 0 THEN 'Y' ELSE 'N' END AS data_received
+FROM j
+"""
+
+# reason_analysis: detailed reasons by side with totals.
+REASON_ANALYSIS_SQL = f"""
+WITH r AS (
+  SELECT bucket, {_reason('detailed')} AS reason,
+    CASE WHEN bucket IN ('Not Studying', 'Deceased') THEN 'Not Studying / Dropout' ELSE 'Unclear / Not Reachable' END
+      AS applies_to
+  FROM ({RECONCILED_ROWS_SQL})
+), labels AS (
+  SELECT label AS reason, 'Not Studying / Dropout' AS applies_to, 1 AS side, priority AS o FROM rule_patterns
+    WHERE profile = 'detailed' AND family = 'not_studying_reason'
+  UNION ALL SELECT 'Death (Student/Family Member)', 'Not Studying / Dropout', 1, 100000
+  UNION ALL SELECT 'Other', 'Not Studying / Dropout', 1, 100001
+  UNION ALL SELECT label, 'Unclear / Not Reachable', 2, priority FROM rule_patterns
+    WHERE profile = 'detailed' AND family = 'unclear_reason'
+  UNION ALL SELECT 'Yet to be Contacted', 'Unclear / Not Reachable', 2, 100000
+  UNION ALL SELECT 'Other', 'Unclear / Not Reachable', 2, 100001
+), tot AS (
+  SELECT count(*) AS all_rows, count(*) FILTER (WHERE bucket = 'Studying') AS studying,
+    count(*) FILTER (WHERE bucket <> 'Studying') AS n
+  FROM r
+), body AS (
+  SELECT CAST(row_number() OVER (ORDER BY side, o) AS INTEGER) AS sort_order, l.reason, l.applies_to,
+    (SELECT count(*) FROM r WHERE r.bucket <> 'Studying' AND r.reason = l.reason AND r.applies_to = l.applies_to)
+      AS students
+  FROM labels l
+), k AS (SELECT count(*) AS k FROM labels)
+SELECT sort_order, reason, applies_to, students, {pct_exact_sql('students', 'n')} AS pct FROM body, tot
+UNION ALL SELECT CAST(k + 1 AS INTEGER), 'TOTAL (Not Studying + Unclear)', '', (SELECT sum(students) FROM body),
+  {pct_exact_sql('(SELECT sum(students) FROM body)', 'n')} FROM tot, k
+UNION ALL SELECT CAST(k + 2 AS INTEGER), 'Known - Studying (no reason applicable)', 'Studying', studying,
+  {pct_exact_sql('studying', 'all_rows')} FROM tot, k
+UNION ALL SELECT CAST(k + 3 AS INTEGER), 'TOTAL (All Records)', '', all_rows, 100.0 FROM tot, k
+"""
+
+# redact_records: searchable records without address or phone.
+REDACT_RECORDS_SQL = f"""
+SELECT workbook, tab, row_no, {_trim('district_name')} AS district, {_trim('block_name')} AS block,
+  {_trim('student_name')} AS student_name, {_trim('father_name')} AS father_name, {_trim('gender')} AS gender,
+  {_trim('category')} AS category, {_trim('class_name')} AS class, {_trim('dropout_year')} AS dropout_year,
+  {_trim('current_status')} AS current_status, {_trim('remark')} AS remark, bucket AS status, willingness
+FROM ({RECONCILED_ROWS_SQL})
+"""
+
+_LABEL_HEADERS = {
+    "status_category": ["Status_Category", "Status Category"],
+    "willingness_category": ["Willingness_Category", "Willing to Resume Studies"],
+    "death_flag": ["Death_Flag"],
+}
+_LPOS = ",\n    ".join(
+    "least(" + ", ".join(f"list_position(header, {_q(n)})" for n in names) + f") AS p_{col}"
+    for col, names in _LABEL_HEADERS.items()
+)
+_LCELLS = ", ".join(
+    f"CASE WHEN p_{col} IS NULL THEN '' ELSE coalesce(c.cells[p_{col}], '') END AS {col}" for col in _LABEL_HEADERS
+)
+
+# concat_report_sheets: partition-tab records with their label columns.
+CONCAT_REPORT_SHEETS_SQL = f"""
+WITH h AS ({DETECT_HEADER_SQL}), p AS (
+  SELECT workbook, tab, header_row, {_ROLE} AS role,
+    {_POS},
+    {_LPOS}
+  FROM h
+)
+SELECT c.workbook, c.tab, c.row_no, {_CELLS}, {_LCELLS}
+FROM tab_cells c JOIN p ON c.workbook = p.workbook AND c.tab = p.tab
+WHERE p.role IN ('studying', 'not_studying', 'unclear') AND c.row_no > p.header_row
+"""
+
+# overlay_unwilling: not-studying records marked by an unwilling entry.
+OVERLAY_UNWILLING_SQL = f"""
+SELECT workbook, tab, row_no, unwilling FROM ({RECONCILED_MARKS_SQL}) WHERE role = 'not_studying'
+"""
+
+# reconcile_counts: run check per workbook with records.
+RECONCILE_COUNTS_SQL = f"""
+WITH w AS (SELECT DISTINCT workbook FROM ({WORKBOOK_ROWS_SQL})),
+m AS (
+  SELECT workbook, count(*) AS input_rows, count(*) FILTER (WHERE demoted) AS demoted,
+    count(*) FILTER (WHERE promoted) AS promoted, count(*) FILTER (WHERE bucket = 'Deceased') AS deceased,
+    count(*) FILTER (WHERE willingness = 'Unwilling - Does Not Want to Study') AS unwilling
+  FROM ({RECONCILED_MARKS_SQL}) GROUP BY workbook
+), u AS (SELECT workbook, sum(unmatched) AS unmatched_deaths FROM ({UNMATCHED_DEATHS_SQL}) GROUP BY workbook)
+SELECT workbook, coalesce(input_rows, 0) AS input_rows, coalesce(demoted, 0) AS demoted,
+  coalesce(promoted, 0) AS promoted, coalesce(deceased, 0) AS deceased, coalesce(unwilling, 0) AS unwilling,
+  coalesce(unmatched_deaths, 0) AS unmatched_deaths
+FROM w LEFT JOIN m USING (workbook) LEFT JOIN u USING (workbook)
+"""
+
+# district_leaderboard: default search and sort (unclear share).
+DISTRICT_LEADERBOARD_SQL = f"""
+SELECT row_number() OVER (ORDER BY unclear_pct DESC, district_name) AS rank, *
+FROM ({DISTRICT_BREAKDOWN_SQL})
+"""
+
+# top_bottom_districts: five best and five worst by verification rate.
+TOP_BOTTOM_DISTRICTS_SQL = f"""
+WITH b AS (
+  SELECT district_name, verification_rate_pct,
+    row_number() OVER (ORDER BY verification_rate_pct DESC, district_name) AS rk, count(*) OVER () AS n
+  FROM ({DISTRICT_BREAKDOWN_SQL}) WHERE total > 0
+)
+SELECT 'Top 5' AS "group", CAST(rk AS INTEGER) AS position, district_name, verification_rate_pct FROM b WHERE rk <= 5
+UNION ALL
+SELECT 'Bottom 5', CAST(n - rk + 1 AS INTEGER), district_name, verification_rate_pct FROM b WHERE n > 5 AND rk > n - 5
+"""
