@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import datetime
+
 import duckdb
 import pandas as pd
 import pytest
@@ -69,6 +71,8 @@ def _plain(v):
         pass
     if v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day).isoformat()
     if isinstance(v, pd.Timestamp):
         v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
         return v.isoformat()

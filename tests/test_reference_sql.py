@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import duck_views, same_rows
-from tracewell.plans import answers, answers_sql
+from tracewell.plans import answers, answers_sql, collection, collection_sql, publish, sheet_sql, streams
 
 CASES = [
     (answers.classify_responses, answers_sql.CLASSIFY_RESPONSES_SQL),
@@ -39,6 +39,7 @@ CASES = [
     (answers.district_rates, answers_sql.DISTRICT_RATES_SQL),
     (answers.unclear_text_review, answers_sql.UNCLEAR_TEXT_REVIEW_SQL),
     (answers.rule_hits, answers_sql.RULE_HITS_SQL),
+    (answers.add_serial_query, answers_sql.ADD_SERIAL_SQL),
 ]
 
 
@@ -48,3 +49,27 @@ def test_matches_reference_sql(spark, scale, query, sql):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     con = duck_views(root)
     assert same_rows(query(spark, root), con.execute(sql).df())
+
+
+LAYOUT_CASES = [
+    (publish.classify_exports, answers_sql.CLASSIFY_EXPORTS_SQL),
+    (publish.bi_fact_export, answers_sql.BI_FACT_EXPORT_SQL),
+    (publish.template_feed_export, answers_sql.TEMPLATE_FEED_EXPORT_SQL),
+    (publish.master_raw_publish, sheet_sql.MASTER_RAW_PUBLISH_SQL),
+    (publish.tracking_template, sheet_sql.TRACKING_TEMPLATE_SQL),
+    (collection.roster_load, collection_sql.ROSTER_LOAD_SQL),
+    (collection.district_roster_shards, collection_sql.DISTRICT_ROSTER_SHARDS_SQL),
+    (collection.page_roster, collection_sql.PAGE_ROSTER_SQL),
+    (streams.submission_stream, collection_sql.SUBMISSION_STREAM_SQL),
+    (streams.progress_stream, collection_sql.PROGRESS_STREAM_SQL),
+    (publish.leaderboard_export, sheet_sql.LEADERBOARD_EXPORT_SQL),
+    (collection.rejected_submissions_summary, collection_sql.REJECTED_SUBMISSIONS_SUMMARY_SQL),
+    (collection.collection_daily_progress, collection_sql.COLLECTION_DAILY_PROGRESS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", LAYOUT_CASES, ids=[c[0].__name__ for c in LAYOUT_CASES])
+def test_layouts_match_reference_sql(spark, query, sql):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    con = duck_views(root)
+    assert same_rows(query(spark, root), con.execute(sql).df())

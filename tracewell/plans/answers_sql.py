@@ -444,3 +444,44 @@ SELECT r.rule_id, r.family, r.pattern,
   (SELECT count(*) FROM t WHERE regexp_matches(t.rl, r.p)) AS remark_hits
 FROM r
 """
+
+# add_serial: position of each answer in row_id order.
+ADD_SERIAL_SQL = "SELECT row_id, row_number() OVER (ORDER BY row_id) AS sr_no FROM survey_responses"
+
+# classify_exports: the stored labelled answers.
+CLASSIFY_EXPORTS_SQL = f"""
+SELECT s.row_id, s.source_file, c.status_category, c.willingness_category, c.death_flag
+FROM survey_responses s JOIN ({CLASSIFIED_ANSWERS_SQL}) c USING (row_id)
+"""
+
+# bi_fact_export: the written fact rows.
+BI_FACT_EXPORT_SQL = BUILD_FACT_SQL
+
+_TEMPLATE_LABELS = f"""
+SELECT c.*, CASE WHEN c.death_flag = 'Death Reported' THEN 'Death Case'
+       WHEN c.status_category = 'Known - Studying' THEN 'Known - Studying'
+       WHEN c.status_category = 'Known - Not Studying / Dropout' THEN 'Known - Not Studying / Dropout'
+       ELSE 'Unclear' END AS status_category_full
+FROM ({CLASSIFIED_ANSWERS_SQL}) c
+"""
+
+
+def _raw(c: str) -> str:
+    return f"coalesce(s.{c}, '') AS {c}"
+
+
+# template_feed_export: the 21-column template feed.
+TEMPLATE_FEED_EXPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY s.row_id) AS sr_no, {display_sql('s.district_name')} AS district,
+  coalesce(s.block_name, '') AS block, {_raw('student_name')}, {_raw('father_name')}, {_raw('gender')},
+  {_raw('category')}, {_raw('class_name')}, {_raw('dropout_year')}, {_raw('address')}, {_raw('mobile_no')},
+  {_SIMPLE.replace('status_category_full', 't.status_category_full')} AS current_status,
+  t.status_category_full AS status_category,
+  {_answer_reason('template').replace('status_category_full', 't.status_category_full')
+   .replace('status_clean', 't.status_clean').replace('remark_clean', 't.remark_clean')} AS reason_category,
+  {_trimmed("coalesce(s.current_status, '')")} || ' | ' || {_trimmed("coalesce(s.remark, '')")} AS remark_verbatim,
+  {_WILLING.replace('status_category_full', 't.status_category_full')
+   .replace('willingness_category', 't.willingness_category')} ELSE '' END AS willing_to_resume,
+  '' AS referred_open_school, '' AS duplicate_flag, '' AS collected_by, '' AS collection_date, '' AS nios_interest
+FROM survey_responses s JOIN ({_TEMPLATE_LABELS}) t USING (row_id)
+"""

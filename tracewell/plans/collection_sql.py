@@ -200,3 +200,55 @@ SELECT district, count(*) AS target, count(*) FILTER (WHERE badge <> 'Not record
   floor(count(*) FILTER (WHERE badge <> 'Not recorded')::DOUBLE / count(*) * 1000 + 0.5) / 10 AS collected_pct
 FROM r GROUP BY district
 """
+
+_ROSTER_FIELDS = ["district", "block", "udise", "school", "pen", "student_name", "sex", "mobile", "mother_name",
+                  "father_name", "sub_status", "last_class", "eligible_class", "academic_year"]
+
+# roster_load: the stored roster, four keys trimmed.
+ROSTER_LOAD_SQL = "SELECT row_id, " + ", ".join(
+    _trim(c) + f" AS {c}" if c in ("district", "udise", "school", "pen") else c for c in _ROSTER_FIELDS
+) + " FROM target_students"
+
+# district_roster_shards: the rows written, every value trimmed.
+DISTRICT_ROSTER_SHARDS_SQL = "SELECT row_id, " + ", ".join(
+    _trim(f"coalesce({c}, '')") + f" AS {c}" for c in _ROSTER_FIELDS
+) + " FROM target_students"
+
+# page_roster: the first page (offset 0, default limit) with collected status.
+PAGE_ROSTER_SQL = f"""
+WITH r AS (
+  SELECT row_number() OVER (ORDER BY row_id) - 1 AS position, row_id, {_trim('district')} AS district,
+    {_trim('school')} AS school, {_trim('pen')} AS pen, {_trim('student_name')} AS student_name
+  FROM target_students
+), s AS ({ROSTER_WITH_STATUS_SQL})
+SELECT r.position, r.row_id, r.district, r.school, r.pen, r.student_name, s.current_status, s.willing, s.mode,
+  s.reason
+FROM r JOIN s USING (row_id) WHERE r.position < 10000
+"""
+
+# submission_stream and progress_stream end where the batch jobs do.
+SUBMISSION_STREAM_SQL = SUBMISSION_UPSERT_SQL
+PROGRESS_STREAM_SQL = COLLECTION_SUMMARY_SQL
+
+# rejected_submissions_summary: turned-away posts per reason and district.
+REJECTED_SUBMISSIONS_SUMMARY_SQL = f"""
+SELECT reject_reason, {_trim("coalesce(district, '')")} AS district, count(*) AS posts
+FROM ({TRIAGED_POSTS_SQL}) WHERE reject_reason IS NOT NULL GROUP BY 1, 2
+"""
+
+# collection_daily_progress: submissions and first-time students per UTC day.
+COLLECTION_DAILY_PROGRESS_SQL = f"""
+WITH a AS (
+  SELECT pen, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, received_at
+  FROM ({TRIAGED_POSTS_SQL}) WHERE reject_reason IS NULL
+), s AS (SELECT day, count(*) AS submissions FROM a GROUP BY day),
+f AS (
+  SELECT CAST(min(received_at) AT TIME ZONE 'UTC' AS DATE) AS day, pen FROM a GROUP BY pen
+), n AS (SELECT day, count(*) AS new_students FROM f GROUP BY day),
+d AS (
+  SELECT coalesce(s.day, n.day) AS day, coalesce(submissions, 0) AS submissions,
+    coalesce(new_students, 0) AS new_students
+  FROM s FULL JOIN n ON s.day = n.day
+)
+SELECT day, submissions, new_students, sum(new_students) OVER (ORDER BY day) AS students_collected FROM d
+"""

@@ -440,3 +440,64 @@ SELECT 'Top 5' AS "group", CAST(rk AS INTEGER) AS position, district_name, verif
 UNION ALL
 SELECT 'Bottom 5', CAST(n - rk + 1 AS INTEGER), district_name, verification_rate_pct FROM b WHERE n > 5 AND rk > n - 5
 """
+
+_MASTER_WILLING = """CASE WHEN willingness = 'Unwilling - Does Not Want to Study' THEN 'No'
+  WHEN bucket = 'Not Studying' THEN 'Yes' WHEN bucket = 'Unclear' THEN 'Not Asked' ELSE 'Not Applicable' END"""
+
+
+def _std_or_raw(col: str, family: str) -> str:
+    return f"CASE WHEN {_std(col, family)} = 'Unspecified' THEN {_trim(col)} ELSE {_std(col, family)} END"
+
+
+# master_raw_publish: 21-column master raw rows from reconciled rows.
+MASTER_RAW_PUBLISH_SQL = f"""
+SELECT row_number() OVER (ORDER BY workbook, CASE role WHEN 'studying' THEN 0 WHEN 'not_studying' THEN 1 ELSE 2 END,
+    row_no) AS sr_no,
+  {_trim('district_name')} AS district, {_trim('block_name')} AS block, {_trim('student_name')} AS student_name,
+  {_trim('father_name')} AS father_name, {_std_or_raw('gender', 'gender')} AS gender,
+  {_std_or_raw('category', 'category')} AS category, {_trim('class_name')} AS class_name,
+  {_trim('dropout_year')} AS dropout_year, {_trim('address')} AS address, {_trim('mobile_no')} AS mobile_no,
+  {_trim('current_status')} AS current_status,
+  CASE bucket WHEN 'Studying' THEN 'Known - Studying' WHEN 'Not Studying' THEN 'Known - Not Studying / Dropout'
+    ELSE bucket END AS status_category,
+  {_reason('dashboard')} AS reason_category, {_trim('remark')} AS remark_verbatim,
+  {_MASTER_WILLING} AS willing_to_resume,
+  '' AS referred_open_school, '' AS duplicate_flag, '' AS collected_by, '' AS collection_date, '' AS nios_interest
+FROM ({RECONCILED_ROWS_SQL})
+"""
+
+# tracking_template: the master raw rows in the tracking layout.
+TRACKING_TEMPLATE_SQL = f"""
+WITH m AS ({MASTER_RAW_PUBLISH_SQL})
+SELECT sr_no, '' AS student_id, district, block, '' AS village, student_name, father_name AS guardian_name,
+  CASE {_trim('gender')} WHEN 'Male' THEN 'MALE' WHEN 'Female' THEN 'FEMALE' WHEN 'Transgender' THEN 'OTHER'
+    ELSE '' END AS gender,
+  CASE {_trim('category')} WHEN 'SC' THEN 'SC' WHEN 'ST' THEN 'ST' WHEN 'OBC' THEN 'OBC' WHEN 'General' THEN 'GENERAL'
+    WHEN 'Minority' THEN 'MINORITY' ELSE '' END AS category,
+  '' AS cwsn, '' AS last_school, '' AS udise, class_name AS last_class, dropout_year, address, mobile_no AS mobile,
+  '' AS alt_mobile,
+  CASE {_trim('status_category')} WHEN 'Known - Studying' THEN 'Studying'
+    WHEN 'Known - Not Studying / Dropout' THEN 'Not Studying' WHEN 'Unclear' THEN 'Unclear'
+    WHEN 'Deceased' THEN 'Deceased' ELSE '' END AS current_status,
+  CASE {_trim('reason_category')} WHEN 'Financial Problem' THEN 'Financial constraints'
+    WHEN 'Migrated for Labour/Work' THEN 'Migration' WHEN 'Marriage' THEN 'Marriage'
+    WHEN 'Household / Domestic Responsibility' THEN 'Domestic / Household work'
+    WHEN 'Health / Medical Reason' THEN 'Illness / Disability'
+    WHEN 'Death (Student/Family Member)' THEN 'Death in family'
+    WHEN 'Admission Not Taken / TC Issue' THEN 'Other' WHEN 'Other' THEN 'Other' ELSE '' END AS dropout_reason,
+  '' AS current_school, '' AS study_mode, '' AS current_class,
+  CASE WHEN {_trim('status_category')} = 'Known - Not Studying / Dropout' THEN
+    CASE {_trim('reason_category')} WHEN 'Migrated for Labour/Work' THEN 'Migrated for work'
+      WHEN 'Household / Domestic Responsibility' THEN 'Household work' WHEN 'Marriage' THEN 'Married' ELSE '' END
+  ELSE '' END AS current_activity,
+  '' AS current_location, '' AS call_attempts, '' AS last_attempt_date, '' AS last_attempt_result,
+  collected_by AS verified_by, collection_date AS verification_date, '' AS follow_up, remark_verbatim AS remarks,
+  {_trim('status_category')} AS status_category, nios_interest
+FROM m
+"""
+
+# leaderboard_export: the rows written to the dated CSV file.
+LEADERBOARD_EXPORT_SQL = f"""
+SELECT rank, district_name, total, studying, not_studying, unclear, deceased, verification_rate_pct
+FROM ({DISTRICT_LEADERBOARD_SQL})
+"""
