@@ -56,32 +56,31 @@ REASON_VALUES = [
     "Other",
 ]
 
-ENVELOPE = T.StructType([T.StructField("action", T.StringType()), T.StructField("payload", T.StringType())])
-PAYLOAD = T.MapType(T.StringType(), T.StringType())
+# The post envelope with the payload's known keys. Any JSON value reads into a
+# string field as its JSON text; a payload that is not an object fails the whole
+# record, which then reads as null (malformed).
+POST_SCHEMA = T.StructType(
+    [
+        T.StructField("action", T.StringType()),
+        T.StructField("payload", T.StructType([T.StructField(k, T.StringType()) for k, _c in PAYLOAD_FIELDS])),
+    ]
+)
 
 
 def parse_posts(posts: DataFrame) -> DataFrame:
-    """Parse each post once: adds ``_action``, ``_payload`` (map, null unless the
-    payload is a JSON object) and ``parse_error`` ('malformed', 'action' or null)."""
-    env = F.from_json(F.col("body"), ENVELOPE)
-    df = posts.withColumn("_env", env)
-    raw_payload = F.col("_env.payload")
-    is_object = F.ltrim(raw_payload).startswith("{")
-    df = df.withColumn(
-        "_payload", F.when(is_object, F.from_json(raw_payload, PAYLOAD))
-    ).withColumn("_action", F.col("_env.action"))
-    err = F.when(F.col("_payload").isNull(), F.lit("malformed")).when(
-        F.coalesce(F.col("_action"), F.lit("")) != "submit", F.lit("action")
+    """Parse each post once with the fixed schema: adds ``_post`` (the parsed
+    envelope) and ``parse_error`` ('malformed', 'action' or null)."""
+    df = posts.withColumn("_post", F.from_json(F.col("body"), POST_SCHEMA))
+    err = F.when(F.col("_post.payload").isNull(), F.lit("malformed")).when(
+        F.coalesce(F.col("_post.action"), F.lit("")) != "submit", F.lit("action")
     )
-    return df.withColumn("parse_error", err).drop("_env")
+    return df.withColumn("parse_error", err)
 
 
 def shape_fields(parsed: DataFrame) -> DataFrame:
     """Flat submission fields from a parsed payload: missing or null -> '';
     pen trimmed; willing kept only on 'Not Studying' rows."""
-    fields = {
-        col: F.coalesce(F.element_at(F.col("_payload"), F.lit(key)), F.lit("")) for key, col in PAYLOAD_FIELDS
-    }
+    fields = {col: F.coalesce(F.col(f"_post.payload.{key}"), F.lit("")) for key, col in PAYLOAD_FIELDS}
     fields["pen"] = strip_ws(fields["pen"])
     df = parsed.withColumns(fields)
     return df.withColumns(

@@ -73,20 +73,31 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the cluster's default parallelism.
+
+    A large table arrives in many file splits and is returned unchanged; a
+    table stored as one or a few row groups would otherwise run all its per-row
+    work (regular expressions, Unicode normalisation, JSON parsing) in as many
+    tasks, so it is spread round-robin first."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
+
+
 def survey_responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "survey_responses", SURVEY_SCHEMA)
+    return spread(read_table(spark, root, "survey_responses", SURVEY_SCHEMA))
 
 
 def tab_cells(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "tab_cells")
+    return spread(read_table(spark, root, "tab_cells"))
 
 
 def target_students(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "target_students", ROSTER_SCHEMA)
+    return spread(read_table(spark, root, "target_students", ROSTER_SCHEMA))
 
 
 def form_posts(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "form_posts", FORM_POSTS_SCHEMA)
+    return spread(read_table(spark, root, "form_posts", FORM_POSTS_SCHEMA))
 
 
 def rule_patterns(spark: SparkSession, root: str) -> DataFrame:
