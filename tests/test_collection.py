@@ -211,3 +211,17 @@ def test_progress_stream_equals_batch_figures(spark, sf001):
     assert d_got == d_want
     r_got = sorted(tuple(r) for r in intake.current_progress(spark, out, "reasons").select("reason", "students").collect())
     assert r_got == sorted(tuple(r) for r in RO.reasons(batch).collect())
+
+
+def test_filter_roster_by_school_code_or_name(spark, sf001):
+    roster = spark.read.parquet(os.path.join(sf001, "target_students.parquet"))
+    kes = RO.trim_all(roster).where(F.col("district") == "KESRAVGANJ")
+    top = kes.groupBy("udise").count().orderBy(F.col("count").desc(), "udise").first()
+    by_code = RO.filter_roster(roster, "KESRAVGANJ", top.udise).collect()
+    assert len(by_code) == top["count"]
+    assert sorted(r.position for r in by_code) == list(range(1, len(by_code) + 1))
+    name = kes.where(F.col("udise") == top.udise).first().school
+    by_name = RO.filter_roster(roster, "KESRAVGANJ", name).collect()
+    expected = kes.where((F.col("udise") == name) | (F.col("school") == name)).count()
+    assert len(by_name) == expected
+    assert RO.filter_roster(roster, "kesravganj").count() == 0
