@@ -7,7 +7,6 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from tracewell.operators import collection as CO

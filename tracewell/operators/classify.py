@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracewell.functions.rules import RulePack
-from tracewell.functions.text import clean, strip_ws
+from tracewell.functions.text import clean
 from tracewell.operators import labels as L
 from tracewell.operators.joins import bounded_broadcast
 
@@ -234,7 +234,3 @@ def split_buckets(classified: DataFrame, key: str = "row_id", keep_all: bool = F
     )
     kept = ["*"] if keep_all else [key]
     return classified.select(*kept, F.explode(subsets).alias("subset"))
-
-
-def trimmed(c: str) -> Column:
-    return strip_ws(F.coalesce(F.col(c), F.lit("")))
