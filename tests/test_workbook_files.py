@@ -1,0 +1,61 @@
+"""Reading .xlsx workbooks into the cell grid."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import zipfile
+
+from tracewell.sources import workbook as WB
+from tracewell.sources.workbook_files import read_workbooks
+
+_CT = """<?xml version="1.0" encoding="UTF-8"?>
+<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">
+<Default Extension="xml" ContentType="application/xml"/></Types>"""
+_WB = """<?xml version="1.0" encoding="UTF-8"?>
+<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+ xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>
+<sheet name="Known - Studying" sheetId="1" r:id="rId1"/><sheet name="Death Cases" sheetId="2" r:id="rId2"/>
+</sheets></workbook>"""
+_RELS = """<?xml version="1.0" encoding="UTF-8"?>
+<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
+<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/>
+<Relationship Id="rId2" Type="worksheet" Target="/xl/worksheets/sheet2.xml"/></Relationships>"""
+_SST = """<?xml version="1.0" encoding="UTF-8"?>
+<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">
+<si><t>District Name</t></si><si><t>current Status</t></si><si><r><t>अध्ययन</t></r><r><t>रत</t></r></si></sst>"""
+_S1 = """<?xml version="1.0" encoding="UTF-8"?>
+<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
+<row r="1"><c r="A1" t="inlineStr"><is><t>Title</t></is></c></row>
+<row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c></row>
+<row r="3"><c r="A3" t="inlineStr"><is><t>KESRAVGANJ</t></is></c><c r="B3"><v>0987</v></c><c r="C3" t="s"><v>2</v></c>
+<c r="D3" t="inlineStr"><is><t></t></is></c></row>
+</sheetData></worksheet>"""
+_S2 = """<?xml version="1.0" encoding="UTF-8"?>
+<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData/></worksheet>"""
+
+
+def _write_xlsx(path: str) -> None:
+    # A made-up workbook for the test, written part by part.
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("[Content_Types].xml", _CT)
+        z.writestr("xl/workbook.xml", _WB)
+        z.writestr("xl/_rels/workbook.xml.rels", _RELS)
+        z.writestr("xl/sharedStrings.xml", _SST)
+        z.writestr("xl/worksheets/sheet1.xml", _S1)
+        z.writestr("xl/worksheets/sheet2.xml", _S2)
+
+
+def test_read_workbooks_into_grid(spark):
+    d = tempfile.mkdtemp(prefix="books-")
+    _write_xlsx(os.path.join(d, "followup-a.xlsx"))
+    _write_xlsx(os.path.join(d, "followup-b.xlsx"))
+    grid = read_workbooks(spark, d)
+    rows = {(r.workbook, r.tab, r.row_no): r.cells for r in grid.collect()}
+    assert rows[("followup-a", "Known - Studying", 2)] == ["District Name", "", "current Status"]
+    assert rows[("followup-a", "Known - Studying", 3)] == ["KESRAVGANJ", "0987", "अध्ययनरत"]
+    assert len(rows) == 6
+    assert sorted(r.cell_row_id for r in grid.collect()) == list(range(6))
+    recs = {(r.workbook, r.row_no): r for r in WB.workbook_rows(grid).collect()}
+    r = recs[("followup-b", 3)]
+    assert r.district_name == "KESRAVGANJ" and r.current_status == "अध्ययनरत" and r.role == "studying"

@@ -1,0 +1,105 @@
+"""Bulk ingest of a folder of Excel workbooks (.xlsx) into the cell grid.
+
+Each workbook file is read whole by Spark's ``binaryFile`` source and decoded
+inside a task (``mapInPandas``) with the standard library's zip and XML
+readers: shared strings, inline strings and plain values, one output row per
+sheet row with its cells left to right (gaps filled with '', trailing blanks
+dropped). Work is spread across files; one file is decoded by one task. The
+result has the ``tab_cells`` layout, so every sheet job runs on it unchanged.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+import zipfile
+import xml.etree.ElementTree as ET
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tracewell.operators.ordering import add_serial
+
+# Decoding functions travel to the executors with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+_CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
+GRID_SCHEMA = "workbook string, tab string, row_no int, cells array<string>"
+
+
+def _column_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - ord("A") + 1)
+    return n
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def decode_workbook(name: str, content: bytes) -> list[tuple[str, str, int, list[str]]]:
+    """Rows (workbook, tab, row_no, cells) of every sheet of one .xlsx file."""
+    out = []
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in root.findall("m:si", _NS)]
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
+        book = ET.fromstring(z.read("xl/workbook.xml"))
+        for sheet in book.findall("m:sheets/m:sheet", _NS):
+            target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
+            path = target if target.startswith("xl/") else f"xl/{target}"
+            data = ET.fromstring(z.read(path)).find("m:sheetData", _NS)
+            for row in data.findall("m:row", _NS) if data is not None else []:
+                values: dict[int, str] = {}
+                for c in row.findall("m:c", _NS):
+                    m = _CELL_REF.match(c.get("r", ""))
+                    col = _column_index(m.group(1)) if m else len(values) + 1
+                    kind = c.get("t")
+                    v = c.find("m:v", _NS)
+                    if kind == "s" and v is not None:
+                        text = shared[int(v.text)]
+                    elif kind == "inlineStr":
+                        is_node = c.find("m:is", _NS)
+                        text = _text(is_node) if is_node is not None else ""
+                    else:
+                        text = v.text if v is not None and v.text is not None else ""
+                    values[col] = text
+                while values and values[max(values)] == "":
+                    del values[max(values)]
+                width = max(values) if values else 0
+                cells = [values.get(i, "") for i in range(1, width + 1)]
+                out.append((name, sheet.get("name"), int(row.get("r")), cells))
+    return out
+
+
+def _decode_batches(batches):
+    for pdf in batches:
+        rows = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            name = path.rsplit("/", 1)[-1]
+            stem = name[: -len(".xlsx")] if name.lower().endswith(".xlsx") else name
+            rows.extend(decode_workbook(stem, bytes(content)))
+        yield pd.DataFrame(rows, columns=["workbook", "tab", "row_no", "cells"])
+
+
+def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Every sheet row of every workbook in folder, in the cell-grid layout
+    (cell_row_id, workbook, tab, row_no, cells)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
+    grid = files.mapInPandas(_decode_batches, GRID_SCHEMA)
+    return add_serial(grid, ["workbook", "tab", "row_no"], out="cell_row_id", start=0).select(
+        "cell_row_id", "workbook", "tab", "row_no", "cells"
+    )
