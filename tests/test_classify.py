@@ -120,3 +120,18 @@ def test_split_buckets_partition(spark, rules):
     assert subsets == [
         (1, "death"), (1, "not_studying"), (1, "unwilling"), (2, "studying"), (3, "garbage_unclear")
     ]
+
+
+def test_report_summary_with_master_total_and_empty_input(spark):
+    from tracewell.plans.answers import report_summary_from
+
+    rows = [(1, L.STUDYING, None), (2, NS, W), (3, NS, UW), (4, G, None)]
+    df = spark.createDataFrame(rows, "row_id long, status_category string, willingness_category string")
+    got = {r.sort_order: (r.label, r["count"], r.pct) for r in report_summary_from(df, master_total=8).collect()}
+    assert got[1] == (L.STUDYING, 1, 25.0) and got[2] == (NS, 2, 50.0)
+    assert got[3][1:] == (1, None) and got[4][1:] == (1, None)
+    assert got[5][1:] == (1, 25.0) and got[6][1:] == (4, 100.0)
+    assert got[7][1:] == (8, 100.0) and got[8][1:] == (3, 37.5)
+    assert got[9][1:] == (1, 12.5) and got[10][1:] == (2, 25.0)
+    empty = {r.sort_order: r.pct for r in report_summary_from(df.limit(0)).collect()}
+    assert empty[1] == 0.0 and empty[6] == 100.0 and len(empty) == 6
