@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewell.llm import bpe, mixing, quality, secrets, sharding, simhash
+from tracewell.llm import bpe, host_rules, language, mixing, quality, secrets, sharding, simhash
 from tracewell.llm.tables import documents
 from tracewell.sources.tables import read_table
 
@@ -62,3 +62,17 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(secrets.span_list(fixed), 256).alias("base_sha256"),
         secrets.span_list(F.col("spans")).alias("spans"), F.size(F.filter("spans", lambda s: s["live"])).alias("n_live"),
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the documents."""
+    docs = documents(spark, root)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def host_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's measurements and whether it and its host pass the rules."""
+    return host_rules.judge(documents(spark, root))
