@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewell.llm.tables import WORD, stored, text_key
+from tracewell.operators.joins import bounded_broadcast
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -78,7 +79,7 @@ def mix(df: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHAR
 
     # In that bin, take documents in Pareto order while they fit.
     odds = F.col("u") / (1 - F.col("u"))
-    edge = narrow.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    edge = narrow.join(bounded_broadcast(plan.withColumnRenamed("source", "s"), bound=wanted), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     ranked = edge.withColumn("rank", odds / (F.col("part") / (1 - F.col("part"))))
     through = F.sum("size").over(Window.partitionBy("source").orderBy("rank", "key").rowsBetween(Window.unboundedPreceding, 0))
     taken = ranked.where("bin = cut and part > 0").withColumn("through", F.col("before") + through).where("through <= rest")
@@ -88,7 +89,7 @@ def mix(df: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHAR
     done = taken.groupBy(F.col("source").alias("s")).agg(F.max("through").alias("through"))
     open_ = ranked.where("bin >= cut and part > 0").join(taken.select("key"), "key", "left_anti")
     gap = F.col("rest") - F.coalesce("through", "before")
-    fit = open_.join(done, F.col("source").eqNullSafe(F.col("s")), "left").withColumn("gap", gap).withColumn(
+    fit = open_.join(bounded_broadcast(done, bound=wanted), F.col("source").eqNullSafe(F.col("s")), "left").withColumn("gap", gap).withColumn(
         "miss", F.abs(F.col("size") - F.col("gap"))).where("miss < gap")
     last = fit.groupBy("source").agg(F.min(F.struct("miss", "rank", "key", "bin")).alias("x")).select("source", "x.key", "x.bin")
 
@@ -96,7 +97,7 @@ def mix(df: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHAR
     plan = stored(plan.join(last.select(F.col("source").alias("s"), F.col("bin").alias("also")), F.col("source").eqNullSafe(F.col("s")), "left").drop("s"), "mix-plan")
 
     # Only documents of the two special bins need a look at the table of exceptions.
-    decided = docs.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+    decided = docs.join(bounded_broadcast(plan.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s")))
     special = F.col("bin").eqNullSafe(F.col("cut")) | F.col("bin").eqNullSafe(F.col("also"))
     plain = F.when(F.col("bin") < F.col("cut"), F.when(F.col("part") > 0, 1).otherwise(0)).otherwise(0)
     columns = ["row", "size", "source_size", "target"]

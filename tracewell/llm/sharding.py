@@ -25,13 +25,12 @@ BOUND = 1.002
 
 def _ring(shards: int, nodes: int, cells: int) -> Column:
     """The virtual nodes, clockwise: arrays of (cell, shard)."""
-    all_nodes = F.transform(
-        F.sequence(F.lit(0), F.lit(shards * nodes - 1)),
-        lambda i: F.struct(
-            F.pmod(F.xxhash64(F.lit("node"), i), F.lit(cells)).alias("cell"), (i % shards).cast("int").alias("shard")
-        ),
-    )
-    return F.array_sort(all_nodes)
+
+    def node(i: Column) -> Column:
+        shard = F.floor(i / nodes).cast("int")  # its places don't depend on the number of shards
+        return F.struct(F.pmod(F.xxhash64(shard, i % nodes), F.lit(cells)).alias("cell"), shard.alias("shard"))
+
+    return F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(shards * nodes - 1)), node))
 
 
 def assign_cells(cells: DataFrame, shards: int, nodes: int = VIRTUAL_NODES, total: int = CELLS, bound: float = BOUND) -> DataFrame:
