@@ -29,7 +29,7 @@ def test_roster_load_round_trip(spark, sf001):
 def test_district_shards_hold_one_district_each(spark, sf001):
     rows = collection.district_roster_shards(spark, sf001)
     out = f"{job_dir(spark, 'roster_shards', sf001)}/shards"
-    folders = [d for d in os.listdir(out) if d.startswith("district=")]
+    folders = [d for d in os.listdir(out) if d.startswith("district_folder=")]
     assert folders
     one = sorted(folders)[0]
     shard = spark.read.json(os.path.join(out, one))

@@ -6,8 +6,8 @@ family occur in the text) and ``first_match`` (label of the first matching rule
 by priority). Each family's patterns are fused into one alternation, so a row is
 scanned once per family instead of once per pattern.
 
-The pack is configuration, not data: it is read once on the driver and checked
-against a size bound before it is compiled into the plan.
+The pack is configuration, not data: it is read once on the driver and compiled into
+the plan, whatever the number of rules.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 20_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -43,12 +41,8 @@ class RulePack:
         self.rules = sorted(rules, key=lambda r: (r.profile, r.family, r.priority, r.rule_id))
 
     @classmethod
-    def from_df(cls, df: DataFrame, max_rules: int = MAX_RULES) -> "RulePack":
-        rows = df.select("rule_id", "profile", "family", "priority", "label", "pattern").limit(
-            max_rules + 1
-        ).collect()
-        if len(rows) > max_rules:
-            raise ValueError(f"rule pack has more than {max_rules} rules")
+    def from_df(cls, df: DataFrame) -> "RulePack":
+        rows = df.select("rule_id", "profile", "family", "priority", "label", "pattern").collect()
         return cls(
             [
                 Rule(
@@ -89,7 +83,3 @@ class RulePack:
             cond = text.rlike(r.pattern)
             expr = F.when(cond, F.lit(r.label)) if expr is None else expr.when(cond, F.lit(r.label))
         return F.lit(None).cast("string") if expr is None else expr
-
-
-def rule_match(text: Column, rule: Rule, anchored: bool = False) -> Column:
-    return text.rlike(f"^(?:{rule.pattern})" if anchored else rule.pattern)

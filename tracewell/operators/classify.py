@@ -177,23 +177,14 @@ def classify_if_missing(df: DataFrame, rules: RulePack, phrases: DataFrame | Non
 
     Decided per file: a file with any non-null status_category keeps its labels
     (null ones included), with willingness null and death flag ''. Which files
-    carry labels is a per-file aggregate (partial aggregation, one row per file)
-    joined back on the file name."""
-    labelled_files = df.groupBy(file_col).agg(
-        (F.count("status_category") > 0).alias("_file_has_labels")
+    carry labels is a per-file aggregate (one row per file), broadcast after a check
+    of its size; labelled files skip the rules."""
+    files = bounded_broadcast(df.where(F.col("status_category").isNotNull()).select(file_col).distinct())
+    fresh = classify(df.join(files, file_col, "left_anti").drop("status_category"), rules, phrases)
+    kept = df.join(files, file_col, "left_semi").withColumns(
+        {"willingness_category": F.lit(None).cast("string"), "death_flag": F.lit("")}
     )
-    classified = classify(df.withColumnRenamed("status_category", "_given_status"), rules, phrases)
-    out = classified.join(labelled_files, file_col, "left")
-    has = F.coalesce(F.col("_file_has_labels"), F.lit(False))
-    return out.withColumns(
-        {
-            "status_category": F.when(has, F.col("_given_status")).otherwise(F.col("status_category")),
-            "willingness_category": F.when(has, F.lit(None).cast("string")).otherwise(
-                F.col("willingness_category")
-            ),
-            "death_flag": F.when(has, F.lit("")).otherwise(F.col("death_flag")),
-        }
-    ).drop("_given_status", "_file_has_labels")
+    return fresh.unionByName(kept.select(*fresh.columns))
 
 
 def reporting_status(df: DataFrame) -> DataFrame:

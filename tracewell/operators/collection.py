@@ -67,10 +67,24 @@ POST_SCHEMA = T.StructType(
 )
 
 
+# What precedes a bare number: anything but quotes and number characters, or whole
+# strings. Used to quote numbers that a JSON parser would write in another form.
+_BARE_NUMBER = r"""\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
+_REWRITTEN_NUMBER = r":\s*-?[0-9]+[.eE]"
+
+
+def _parsed(body: Column) -> Column:
+    """The post envelope, or null unless the body is exactly one JSON object. Inside an
+    array, text after the object makes the whole value malformed."""
+    exact = F.when(body.rlike(_REWRITTEN_NUMBER), F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')).otherwise(body)
+    listed = F.from_json(F.concat(F.lit("["), exact, F.lit("]")), T.ArrayType(POST_SCHEMA), {"allowSingleQuotes": "false"})
+    return F.when((F.size(listed) == 1) & body.rlike(r"\}\s*$"), listed[0])
+
+
 def parse_posts(posts: DataFrame) -> DataFrame:
     """Parse each post once with the fixed schema: adds ``_post`` (the parsed
     envelope) and ``parse_error`` ('malformed', 'action' or null)."""
-    df = posts.withColumn("_post", F.from_json(F.col("body"), POST_SCHEMA))
+    df = posts.withColumn("_post", _parsed(F.col("body")))
     err = F.when(F.col("_post.payload").isNull(), F.lit("malformed")).when(
         F.coalesce(F.col("_post.action"), F.lit("")) != "submit", F.lit("action")
     )
@@ -199,10 +213,13 @@ def daily_progress(accepted_rows: DataFrame) -> DataFrame:
 
     First collection per PEN is a per-PEN aggregate; the running total is a
     window over the (small) table of days."""
-    day = F.to_date(F.col("updated_at"))
+    def utc_day(time: Column) -> Column:
+        return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+    day = utc_day(F.col("updated_at"))
     subs = accepted_rows.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("submissions"))
     first = accepted_rows.groupBy("pen").agg(F.min("updated_at").alias("_first")).groupBy(
-        F.to_date("_first").alias("day")
+        utc_day(F.col("_first")).alias("day")
     ).agg(F.count(F.lit(1)).alias("new_students"))
     days = subs.join(first, "day", "full").select(
         "day",

@@ -69,19 +69,6 @@ def promoted_expr() -> Column:
     return F.col("_audit_a").rlike(f"{HINDI_STUDYING}(?![\\s\\p{{Z}}]*{HINDI_NOT})")
 
 
-def subset_counts(keyed: DataFrame) -> DataFrame:
-    """Per (workbook, key): D death-tab and U unwilling-tab records."""
-    return keyed.where(F.col("role").isin("death", "unwilling")).groupBy("workbook", *KEY_COLUMNS).agg(
-        F.count_if(F.col("role") == "death").alias("D"),
-        F.count_if(F.col("role") == "unwilling").alias("U"),
-    )
-
-
-# Numbering order of the roles that take part in the overlay; other roles get
-# no number.
-_OVERLAY_ORDER = {"not_studying": 0, "unclear": 1}
-
-
 def overlay_marks(keyed: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every partition-tab record with rn (not-studying and unclear records
     only), D and U.
@@ -113,15 +100,13 @@ def overlay_marks(keyed: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         F.sum("_u").over(per_key).cast("long").alias("U"),
     ).where(F.col("_role_order").isNotNull())
     rows = keyed.where(F.col("role").isin(*PARTITION_ROLES))
-    j = rows.join(marks, group, "left")
-    local = F.row_number().over(Window.partitionBy(*group).orderBy("row_no"))
-    return j.withColumns(
-        {
-            "rn": F.when(F.col("_role_order").isNotNull(), (F.col("_offset") + local).cast("long")),
-            "D": F.coalesce(F.col("D"), F.lit(0)).cast("long"),
-            "U": F.coalesce(F.col("U"), F.lit(0)).cast("long"),
-        }
-    ).drop("_role_order", "_chunk", "_offset")
+    local = F.row_number().over(Window.partitionBy(*group).orderBy("row_no", "tab"))
+    numbered = rows.where(order.isNotNull()).join(marks, group).withColumn("rn", (F.col("_offset") + local).cast("long"))
+    # Other rows need no number, so equal ones are never brought together.
+    plain = rows.where(order.isNull()).withColumns(
+        {"rn": F.lit(None).cast("long"), "D": F.lit(0).cast("long"), "U": F.lit(0).cast("long")}
+    )
+    return numbered.drop("_offset").unionByName(plain).drop("_role_order", "_chunk")
 
 
 def overlay(keyed: DataFrame) -> DataFrame:

@@ -86,7 +86,23 @@ def roster_counts(roster: DataFrame) -> DataFrame:
     level = F.when(F.col("_gid") == 0, F.lit("school")).when(F.col("_gid") == 1, F.lit("district")).otherwise(
         F.lit("all")
     )
-    return g.select(level.alias("level"), "district", "udise", "students")
+    parts = g.select(level.alias("level"), "district", "udise", "students").where("level <> 'all'")
+    none = F.lit(None).cast("string")
+    # The total has a row for an empty roster too.
+    total = r.agg(F.count(F.lit(1)).alias("students")).select(
+        F.lit("all").alias("level"), none.alias("district"), none.alias("udise"), "students"
+    )
+    return total.unionByName(parts)
+
+
+def form_schools(roster: DataFrame) -> DataFrame:
+    """Each district's schools as the collection form offers them: one entry per school
+    code, or per name where there is no code, under the spelling of its first row."""
+    r = trim_all(roster).where(F.col("school") != "")
+    r = r.withColumn("value", F.when(F.col("udise") != "", F.col("udise")).otherwise(F.col("school")))
+    first = F.min(F.struct("row_id", "udise", "school", "block")).alias("first")
+    entries = r.groupBy("district", "value").agg(first).select("district", "value", "first.*")
+    return add_serial_within(entries, ["district"], [F.collate(F.col("school"), "UNICODE"), F.col("row_id")], out="position")
 
 
 def duplicate_pens(roster: DataFrame) -> DataFrame:

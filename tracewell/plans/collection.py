@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracewell.operators import collection as CO
 from tracewell.operators import roster as RO
 from tracewell.sources import tables as T
-from tracewell.workspace import cut_lineage, job_dir, write_replace
+from tracewell.workspace import cut_lineage, job_dir, list_subdirs, write_replace
 
 
 def shape_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,10 @@ def submission_upsert(spark: SparkSession, root: str) -> DataFrame:
     )
     acc = triaged.where(F.col("reject_reason").isNull()).select(*CO.COLLECTION_COLUMNS)
     out = job_dir(spark, "collection", root)
-    write_replace(CO.upsert(None, acc), f"{out}/collection")
+    # Every run writes a snapshot of its own, so readers of an earlier one go on.
+    snapshots = [int(name.partition("=")[2]) for name in list_subdirs(spark, f"{out}/collection")]
+    snapshot = f"{out}/collection/snapshot={max(snapshots, default=0) + 1:06d}"
+    write_replace(CO.upsert(None, acc), snapshot)
     write_replace(CO.update_flags(acc.dropDuplicates(["seq"])), f"{out}/submission_updates")
     write_replace(
         triaged.where(F.col("reject_reason").isNotNull())
@@ -51,7 +54,7 @@ def submission_upsert(spark: SparkSession, root: str) -> DataFrame:
         .dropDuplicates(["post_id"]),
         f"{out}/rejects",
     )
-    return spark.read.parquet(f"{out}/collection").select(*CO.COLLECTION_COLUMNS)
+    return spark.read.parquet(snapshot).select(*CO.COLLECTION_COLUMNS)
 
 
 def rejected_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -81,6 +84,19 @@ def filter_roster(spark: SparkSession, root: str, district: str = "KESRAVGANJ",
     )
 
 
+def filter_roster_school(spark: SparkSession, root: str, district: str = "KESRAVGANJ", school: str = "") -> DataFrame:
+    """One school's students; without a school, the district's one with most students."""
+    if not school:
+        own = RO.trim_all(T.target_students(spark, root)).where((F.col("district") == district) & (F.col("udise") != ""))
+        first = own.groupBy("udise").count().orderBy(F.col("count").desc(), "udise").first()
+        school = first.udise if first else "-"
+    return filter_roster(spark, root, district, school)
+
+
+def form_school_list(spark: SparkSession, root: str) -> DataFrame:
+    return RO.form_schools(T.target_students(spark, root)).select("district", "value", "udise", "school", "block", "position")
+
+
 def page_roster(spark: SparkSession, root: str, offset: int = 0, limit: int = 0) -> DataFrame:
     p = RO.page(T.target_students(spark, root), collection(spark, root), offset, limit)
     return p.select("position", "row_id", "district", "school", "pen", "student_name", *RO.STATUS_FIELDS)
@@ -135,7 +151,9 @@ def district_roster_shards(spark: SparkSession, root: str) -> DataFrame:
     """One JSON-lines folder per trimmed district; returns the rows written."""
     r = RO.trim_all(T.target_students(spark, root))
     out = f"{job_dir(spark, 'roster_shards', root)}/shards"
-    write_replace(_by_district_ranges(r), out, fmt="json", partition_by=["district"])
+    # The folder is named by a copy, so every object keeps its district.
+    rows = _by_district_ranges(r).withColumn("district_folder", F.col("district"))
+    write_replace(rows, out, fmt="json", partition_by=["district_folder"])
     return _read_by_district(spark, out, "json")
 
 

@@ -52,7 +52,8 @@ def classify_exports(spark: SparkSession, root: str) -> DataFrame:
 
 def _write_csv_and_parquet(df: DataFrame, path: str) -> None:
     write_replace(df, f"{path}/parquet")
-    write_replace(df, f"{path}/csv", fmt="csv", header="true", encoding="UTF-8", escape='"')
+    write_replace(df, f"{path}/csv", fmt="csv", header="true", encoding="UTF-8", escape='"',
+                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
 
 
 def bi_fact_export(spark: SparkSession, root: str) -> DataFrame:
@@ -292,8 +293,9 @@ def dashboard_document(spark: SparkSession, root: str, generated_at: datetime |
     rec = reconciled_for_reports(spark, root)
     doc = document_of(rec, _rules(spark, root), T.district_aliases(spark, root), generated_at)
     out = job_dir(spark, "dashboard", root)
-    write_replace(doc.coalesce(1), f"{out}/document", fmt="json")
-    return spark.read.schema(doc.schema).json(f"{out}/document")
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    write_replace(doc.coalesce(1), f"{out}/document", fmt="json", timestampFormat=micros)
+    return spark.read.schema(doc.schema).option("timestampFormat", micros).json(f"{out}/document")
 
 
 # ---- leaderboard download ------------------------------------------------------------------------
@@ -368,21 +370,14 @@ def officer_tabs(rec: DataFrame, rules: RulePack, aliases: DataFrame, master: Da
     }
 
 
-def stored_reconciled(spark: SparkSession, root: str) -> DataFrame:
-    """Reconcile once and store; reports read the stored table."""
-    out = f"{job_dir(spark, 'reconciled', root)}/reconciled"
-    write_replace(SH.reconciled(spark, root), out)
-    return spark.read.parquet(out)
-
-
 def dashboard_sheet_publish(spark: SparkSession, root: str) -> DataFrame:
-    rec = stored_reconciled(spark, root)
+    rec = SH.stored_reconciled(spark, root)
     tabs = dashboard_tabs(rec, _rules(spark, root), T.district_aliases(spark, root))
     return _publish_tabs(spark, f"{job_dir(spark, 'dashboard_sheet', root)}", tabs)
 
 
 def district_reason_sheets(spark: SparkSession, root: str) -> DataFrame:
-    rec = stored_reconciled(spark, root)
+    rec = SH.stored_reconciled(spark, root)
     tabs = officer_tabs(rec, _rules(spark, root), T.district_aliases(spark, root), T.district_master(spark, root))
     return _publish_tabs(spark, f"{job_dir(spark, 'officer_sheets', root)}", tabs)
 
@@ -402,7 +397,7 @@ def nightly_refresh(spark: SparkSession, root: str, generated_at: datetime | Non
     count("classify", "classified", classify_exports(spark, root))
     count("bi_export", "fact", bi_fact_export(spark, root))
     count("template", "feed", template_feed_export(spark, root))
-    rec = stored_reconciled(spark, root)
+    rec = SH.stored_reconciled(spark, root)
     count("reconcile", "reconciled", rec)
     out = job_dir(spark, "nightly", root)
     doc = document_of(rec, rules, aliases, generated_at)

@@ -18,6 +18,7 @@ from tracewell.operators.reasons import reason_for_bucket
 from tracewell.operators.reports import bucket_counts
 from tracewell.sources import tables as T
 from tracewell.sources import workbook as WB
+from tracewell.workspace import cut_lineage, job_dir, write_replace
 
 
 def _rules(spark: SparkSession, root: str) -> RulePack:
@@ -79,8 +80,31 @@ def unmatched_deaths(spark: SparkSession, root: str) -> DataFrame:
     return RC.unmatched_deaths(RC.with_match_key(records(spark, root)))
 
 
+def stored_reconciled(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile once and store the rows with all answer columns, the counts per
+    workbook and the unmatched death entries; reports read the stored table."""
+    out = job_dir(spark, "reconciled", root)
+    recs = cut_lineage(records(spark, root))
+    write_replace(RC.reconcile(recs, _rules(spark, root)), f"{out}/reconciled")
+    rec = spark.read.parquet(f"{out}/reconciled")
+    write_replace(RC.unmatched_deaths(RC.with_match_key(recs)), f"{out}/unmatched_deaths")
+    write_replace(counts_of(recs, rec, spark.read.parquet(f"{out}/unmatched_deaths")), f"{out}/counts")
+    return rec
+
+
 def reconcile_sheet(spark: SparkSession, root: str) -> DataFrame:
-    return reconciled(spark, root).select("workbook", "tab", "row_no", "bucket", "willingness")
+    return stored_reconciled(spark, root).select("workbook", "tab", "row_no", "bucket", "willingness")
+
+
+def reason_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows for which the dashboard's and the officers' reasons disagree. The dashboard
+    merges wrong and switched-off numbers on purpose; that is no disagreement."""
+    rules = _rules(spark, root)
+    both = with_reason(with_reason(reconciled(spark, root), rules, "dashboard", "dashboard_reason"), rules, "detailed", "detailed_reason")
+    dashboard, detailed = F.col("dashboard_reason"), F.col("detailed_reason")
+    merged = (dashboard == "Wrong Number / Switched Off") & detailed.isin("Wrong / Invalid Number", "Switched Off / Not Reachable")
+    agree = dashboard.eqNullSafe(detailed) | F.coalesce(merged, F.lit(False))
+    return both.where(~agree).select("workbook", "tab", "row_no", "bucket", "current_status", "remark", "dashboard_reason", "detailed_reason")
 
 
 def counts_of(recs: DataFrame, rec: DataFrame, unmatched: DataFrame) -> DataFrame:

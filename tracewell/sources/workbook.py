@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracewell.operators.joins import bounded_broadcast
+
 HEADER_MARKER = "District Name"
 MAX_HEADER_ROW = 3
 
@@ -105,22 +107,23 @@ def workbook_rows(cells: DataFrame, with_labels: bool = False) -> DataFrame:
     """One record per data row of a known tab, with the twelve standard answer
     columns (untrimmed; '' where the header or cell is missing).
 
-    The header table has one row per tab; joining it back is planned by AQE as a
-    broadcast when it is small at run time, else as a (skew-split) sort-merge join.
+    Headers are looked for in the first rows of each tab only. That table has one row
+    per tab and is broadcast after a check of its size, so the grid isn't shuffled.
     """
-    headers = detect_header(cells).withColumn("role", role_of(F.col("tab"))).where(F.col("role").isNotNull())
+    known = role_of(F.col("tab")).isNotNull()
+    headers = detect_header(cells.where(known & (F.col("row_no") <= MAX_HEADER_ROW)))
     wanted = dict(ANSWER_HEADERS)
     if with_labels:
         wanted.update(LABEL_HEADERS)
     headers = headers.select(
         "workbook",
         "tab",
-        "role",
         "header_row",
         *[_position(F.col("header"), names).alias(f"_p_{c}") for c, names in wanted.items()],
     )
-    j = cells.select("workbook", "tab", "row_no", "cells").join(headers, ["workbook", "tab"])
-    j = j.where(F.col("row_no") > F.col("header_row"))
+    grid = cells.where(known).select("workbook", "tab", "row_no", "cells", role_of(F.col("tab")).alias("role"))
+    j = grid.join(bounded_broadcast(headers), ["workbook", "tab"], "left")
+    j = j.where(F.col("row_no") > F.coalesce("header_row", F.lit(1)))
     return j.select(
         "workbook", "tab", "row_no", "role", *[_cell(F.col(f"_p_{c}")).alias(c) for c in wanted]
     )

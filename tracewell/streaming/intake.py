@@ -53,8 +53,8 @@ def bucket_of(pen_col: Column) -> Column:
     return F.pmod(F.xxhash64(pen_col), F.lit(BUCKETS)).cast("int")
 
 
-def _complete(spark: SparkSession, base: str, before: int | None = None) -> list[int]:
-    """Batch ids under base with a completed write, newest first."""
+def _batches(spark: SparkSession, base: str, before: int | None = None) -> list[int]:
+    """Batch ids under base, newest first."""
     ids = []
     for name in list_subdirs(spark, base):
         if not name.startswith(BATCH_PREFIX):
@@ -63,12 +63,12 @@ def _complete(spark: SparkSession, base: str, before: int | None = None) -> list
         if before is not None and bid >= before:
             continue
         ids.append(bid)
-    return [b for b in sorted(ids, reverse=True) if path_exists(spark, f"{base}/{_name(b)}/_SUCCESS")]
+    return sorted(ids, reverse=True)
 
 
 def _latest(spark: SparkSession, base: str, before: int | None = None) -> int | None:
-    ids = _complete(spark, base, before)
-    return ids[0] if ids else None
+    """The newest batch with a completed write."""
+    return next((b for b in _batches(spark, base, before) if path_exists(spark, f"{base}/{_name(b)}/_SUCCESS")), None)
 
 
 def read_manifest(spark: SparkSession, out: str, before: int | None = None) -> dict[int, int]:
@@ -84,7 +84,7 @@ def _read_buckets(spark: SparkSession, out: str, versions: dict[int, int]) -> Da
     paths = [f"{out}/collection/{_name(b)}/bucket={k}" for k, b in sorted(versions.items())]
     if not paths:
         return None
-    df = spark.read.option("basePath", f"{out}/collection").parquet(*paths)
+    df = spark.read.schema(CO.collection_schema()).option("basePath", f"{out}/collection").parquet(*paths)
     return df.select(*CO.COLLECTION_COLUMNS)
 
 
@@ -184,7 +184,7 @@ def make_batch_writer(out: str, roster: DataFrame | None = None):
             prev_versions = {k: manifest[k] for k in touched if k in manifest}
             prev = _read_buckets(spark, out, prev_versions)
             merged = CO.upsert(prev, accepted).withColumn("bucket", bucket_of(F.col("pen")))
-            write_replace(merged, f"{out}/collection/{_name(batch_id)}", partition_by=["bucket"])
+            write_replace(merged.repartition("bucket"), f"{out}/collection/{_name(batch_id)}", partition_by=["bucket"])
             new_manifest = dict(manifest)
             new_manifest.update({k: batch_id for k in touched})
             write_replace(
@@ -203,7 +203,9 @@ def _update_progress(spark, out, batch_id, accepted, prev, roster) -> None:
     """Progress figures after this batch = figures before it + deltas of the
     students it changed (old row -1, new row +1)."""
     changed_pens = accepted.select("pen").distinct()
-    new_rows = spark.read.parquet(f"{out}/collection/{_name(batch_id)}").join(changed_pens, "pen", "left_semi")
+    # A batch of rejected posts only leaves no file to take a schema from.
+    stored = spark.read.schema(CO.collection_schema()).parquet(f"{out}/collection/{_name(batch_id)}")
+    new_rows = stored.join(changed_pens, "pen", "left_semi")
     parts = [_contributions(new_rows, +1)]
     if prev is not None:
         parts.append(_contributions(prev.join(changed_pens, "pen", "left_semi"), -1))

@@ -82,6 +82,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """Size and time of a single file; None for a folder."""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    return None if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under path ([] if path does not exist)."""
     fs, p = _fs(spark, path)
