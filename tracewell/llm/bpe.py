@@ -21,19 +21,22 @@ from itertools import chain
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tracewell.llm.tables import steps
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 # Pieces per recursive query, texts' characters per step, and pieces a task remembers.
-QUERY_PIECES = 20_000
-STEP_CHARS = 2_000_000
-KNOWN_PIECES = 600_000
-STEP_TOKENS = 1_000_000
+QUERY_PIECES = 10_000
+STEP_CHARS = 1_000_000
+KNOWN_PIECES = 300_000
+STEP_TOKENS = 250_000
 
 ENCODE_SQL = """
 with recursive state(piece, tokens, step) as (
@@ -72,7 +75,7 @@ class Codec:
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
         self.byte_tokens = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "preserve_insertion_order": False})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "preserve_insertion_order": False})
         pairs = [
             (self.ranks[piece[:i]] << 32 | self.ranks[piece[i:]], rank)
             for piece, rank in self.ranks.items()
@@ -154,13 +157,6 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def _steps(sizes: list[int], most: int) -> list[tuple[int, int]]:
-    """Ranges of rows that hold about ``most`` characters or tokens each."""
-    group = (np.cumsum(sizes) - sizes) // most
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
-    return list(zip(cuts, cuts[1:]))
-
-
 def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
@@ -172,9 +168,8 @@ def encode(text: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        parts = [codec(path).encode(texts[a:b].to_pylist())
-                 for a, b in _steps([len(t.as_buffer() or b"") if t.is_valid else 0 for t in texts], STEP_CHARS)]
-        return pa.concat_arrays(parts)
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+        return pa.concat_arrays([codec(path).encode(texts[a:b].to_pylist()) for a, b in steps(sizes, STEP_CHARS)])
 
     return token_ids.asNondeterministic()(F.coalesce(text, F.lit("")))
 
@@ -186,6 +181,6 @@ def decode(tokens: Column, path: str | None = None) -> Column:
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
         sizes = np.diff(np.asarray(lists.offsets))
-        return pa.array(chain.from_iterable(codec(path).decode(lists[a:b]) for a, b in _steps(sizes, STEP_TOKENS)), pa.binary())
+        return pa.array(chain.from_iterable(codec(path).decode(lists[a:b]) for a, b in steps(sizes, STEP_TOKENS)), pa.binary())
 
     return token_bytes(tokens)

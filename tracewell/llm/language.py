@@ -21,11 +21,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewell.llm.tables import stored
+from tracewell.llm.tables import steps, stored
 
 PIECES_FILE = "piece_bpe_32k.model"
 SAMPLE_PER_LANGUAGE = 1500
@@ -35,7 +36,8 @@ UNKNOWN = "und"
 # Longer words are scored in parts of this length; longer pieces are not used.
 WORD_CHARS = 24
 PIECE_CHARS = 8
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
+STEP_CHARS = 1_000_000
 STEP_WORDS = 20_000
 _LEAST = 1e-9
 _PRIME = np.uint64(1_099_511_628_211)
@@ -188,9 +190,10 @@ def train(docs: DataFrame, path: str | None = None, rounds: int = ROUNDS, per_la
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang, text = (batch.column(i).to_pylist() for i in (0, 1))
-            pairs = [(a, w) for a, t in zip(lang, text) for w in words_of(t or "")]
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)], ["lang", "word"])
+            for lang, text in zip(*(batch.column(i).to_pylist() for i in (0, 1))):
+                words = words_of(text or "")
+                columns = [pa.array([lang] * len(words), pa.string()), pa.array(words, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "word"])
 
     words = stored(texts.mapInArrow(cut, "lang string, word string").groupBy("lang", "word").count(), "language-words")
     languages = [r[0] for r in words.select("lang").distinct().orderBy("lang").collect()]
@@ -230,7 +233,11 @@ def identify(model: Model | None, text: str | Column = "text") -> Column:
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        lang, score = model.predict([t or "" for t in texts.to_pylist()]) if len(texts) else ([], [])
+        lang, score, texts = [], [], pc.fill_null(texts, "")
+        for a, b in steps(pc.binary_length(texts).to_numpy(zero_copy_only=False), STEP_CHARS):
+            found = model.predict(texts[a:b].to_pylist())
+            lang += found[0]
+            score += found[1].tolist()
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
     return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(unknown)

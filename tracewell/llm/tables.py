@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def steps(sizes: Sequence[int], most: int) -> list[tuple[int, int]]:
+    """Ranges of rows that hold about ``most`` characters or tokens each, so that a task
+    needs little memory beside its batch."""
+    group = (np.cumsum(sizes) - sizes) // most
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
+    return list(zip(cuts, cuts[1:]))
+
+
 def text_key(text: str | Column = "text") -> Column:
     """Stands for a whole text in joins: null and empty texts share a key."""
     value = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tracewell.llm.bpe import SPLIT, ranks_path, read_ranks
 
 LEAF = 16
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 250_000
 # The split pattern looks at most this far past a piece's end (an apostrophe suffix).
 CONTEXT = 3
 TREE = "struct<chars:array<int>,tokens:array<int>>"
