@@ -31,6 +31,7 @@ from tracewell.llm.tables import steps, stored
 PIECES_FILE = "piece_bpe_32k.model"
 SAMPLE_PER_LANGUAGE = 1500
 SAMPLE = 20_000
+PARTS = 256
 ROUNDS = 3
 UNKNOWN = "und"
 # Longer words are scored in parts of this length; longer pieces are not used.
@@ -184,7 +185,11 @@ def train(docs: DataFrame, path: str | None = None, rounds: int = ROUNDS, per_la
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     labelled = docs.where("lang is not null and doc_id is not null")
-    chosen = labelled.select("doc_id", "lang", turn.alias("turn")).where(F.col("turn") <= per_language).orderBy("turn", *order).limit(most)
+    # First within parts of a language, so that a common one isn't ranked in one task.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")
+    first = F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))
+    ahead = labelled.select("doc_id", "lang", part).withColumn("first", first).where(F.col("first") <= per_language)
+    chosen = ahead.select("doc_id", "lang", turn.alias("turn")).where(F.col("turn") <= per_language).orderBy("turn", *order).limit(most)
     # At most ``most`` ids.
     texts = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", "text")
 
