@@ -176,17 +176,34 @@ def classify_if_missing(df: DataFrame, rules: RulePack, phrases: DataFrame | Non
     """Keep labels a file already carries; classify only files that carry none.
 
     Decided per file: a file with any non-null status_category keeps its labels
-    (null ones included), with willingness null and death flag ''. Which files
-    carry labels is a per-file aggregate (one row per file), broadcast after a check
-    of its size; labelled files skip the rules."""
+    (null ones included). Where df has no willingness or death column, those files get
+    willingness null and death flag ''. Which files carry labels is a per-file
+    aggregate (one row per file), broadcast after a check of its size; labelled files
+    skip the rules."""
     files = bounded_broadcast(df.where(F.col("status_category").isNotNull()).select(file_col).distinct())
     fresh = classify(df.join(files, file_col, "left_anti").drop("status_category"), rules, phrases)
-    kept = df.join(files, file_col, "left_semi").withColumns(
-        {"willingness_category": F.lit(None).cast("string"), "death_flag": F.lit("")}
+    absent = {"willingness_category": F.lit(None).cast("string"), "death_flag": F.lit("")}
+    kept = df.join(files, file_col, "left_semi").select(
+        "*", *[value.alias(c) for c, value in absent.items() if c not in df.columns]
     )
     return fresh.unionByName(kept.select(*fresh.columns))
 
 
+def prefer_given(classified: DataFrame, given: str = "given_category", file_col: str = "source_file") -> DataFrame:
+    """The labels of classify_if_missing from answers that are all classified already and
+    still have the typed label in ``given``: no rule runs again."""
+    files = bounded_broadcast(classified.where(F.col(given).isNotNull()).select(file_col).distinct())
+    joined = classified.join(files.withColumn("_given", F.lit(True)), file_col, "left")
+    own = F.col("_given").isNull()
+    return joined.withColumns(
+        {
+            "status_category": F.when(own, F.col("status_category")).otherwise(F.col(given)),
+            "willingness_category": F.when(own, F.col("willingness_category")),
+            "death_flag": F.when(own, F.col("death_flag")).otherwise(F.lit("")),
+        }
+    ).drop("_given", given)
+
+
 def reporting_status(df: DataFrame) -> DataFrame:
     """Death flag overrides any category; garbage, unclear and anything else
     merge into Unclear. Adds status_category_full and current_status_simple."""

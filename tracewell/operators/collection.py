@@ -228,3 +228,35 @@ def daily_progress(accepted_rows: DataFrame) -> DataFrame:
     )
     running = F.sum("new_students").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
     return days.withColumn("students_collected", running.cast("long"))
+
+
+ANSWER_FIELDS = ["current_status", "willing", "mode", "reason"]
+
+
+def answer_history(accepted_rows: DataFrame) -> DataFrame:
+    """Per PEN, the periods in which one answer (status, willingness, mode and reason)
+    held, in order of receipt. Submissions that repeat the current answer extend its
+    period; an answer that comes back later starts a new one.
+
+    Posts are dealt by PEN once; removing copies, comparing neighbours and summing up
+    periods all use that layout."""
+    posts = accepted_rows.select("pen", *ANSWER_FIELDS, "collected_by", "updated_at", "seq")
+    posts = posts.repartition("pen").dropDuplicates(["pen", "seq"])
+    in_order = Window.partitionBy("pen").orderBy("updated_at", "seq")
+    answer = F.struct(*ANSWER_FIELDS)
+    starts = (~answer.eqNullSafe(F.lag(answer).over(in_order))).cast("long")
+    periods = posts.withColumn("_starts", starts).withColumn(
+        "version", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    first = F.min_by(F.struct(*ANSWER_FIELDS, "collected_by", "updated_at"), F.struct("updated_at", "seq"))
+    held = periods.groupBy("pen", "version").agg(first.alias("_first"), F.count(F.lit(1)).alias("submissions"))
+    until = F.lead("_first.updated_at").over(Window.partitionBy("pen").orderBy("version"))
+    return held.select(
+        "pen",
+        "version",
+        *[F.col(f"_first.{c}") for c in ANSWER_FIELDS],
+        F.col("_first.updated_at").alias("valid_from"),
+        until.alias("valid_to"),
+        "submissions",
+        "_first.collected_by",
+    )

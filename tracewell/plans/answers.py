@@ -224,8 +224,8 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_from_labelled(df: DataFrame, rules: RulePack, aliases: DataFrame) -> DataFrame:
-    """BI fact rows from answers labelled by classify_if_missing."""
+def fact_from_labelled(df: DataFrame, rules: RulePack, aliases: DataFrame, key: tuple[str, ...] = ("row_id",)) -> DataFrame:
+    """BI fact rows, named by ``key``, from answers labelled by classify_if_missing."""
     df = C.clean_answers(C.reporting_status(df))
     sf = F.col("status_category_full")
     df = df.withColumns(
@@ -238,7 +238,8 @@ def fact_from_labelled(df: DataFrame, rules: RulePack, aliases: DataFrame) -> Da
     df = S.fill_dimensions(df.withColumnRenamed("_display", "district_name"))
     simple = F.col("current_status_simple")
     return df.select(
-        *FACT_COLUMNS[:-5],
+        *key,
+        *FACT_COLUMNS[1:-5],
         simple.isin(L.B_STUDYING, L.B_NOT_STUDYING).cast("int").alias("is_verified"),
         (simple == L.B_STUDYING).cast("int").alias("is_studying"),
         (simple == L.B_NOT_STUDYING).cast("int").alias("is_not_studying"),

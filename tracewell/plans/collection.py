@@ -72,6 +72,11 @@ def collection_daily_progress(spark: SparkSession, root: str) -> DataFrame:
     return CO.daily_progress(CO.accepted(T.form_posts(spark, root)))
 
 
+def answer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every answer a student's field visits recorded, with the time it held."""
+    return CO.answer_history(CO.accepted(T.form_posts(spark, root), distinct=False))
+
+
 def roster_with_status(spark: SparkSession, root: str) -> DataFrame:
     r = RO.with_status(T.target_students(spark, root), collection(spark, root))
     return r.select("row_id", "pen", *RO.STATUS_FIELDS, "badge")

@@ -34,12 +34,12 @@ def _rules(spark: SparkSession, root: str) -> RulePack:
 # ---- classification outputs ----------------------------------------------------------------------
 
 
-def classify_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Label every answer; store the labelled table (all input columns), the
-    five bucket subsets (one write, a folder per subset), the summary and the
-    district pivot."""
+def stored_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Label every answer; store the labelled table (all input columns, a typed label as
+    given_category), the five bucket subsets (one write, a folder per subset), the
+    summary and the district pivot."""
     out = job_dir(spark, "classify_exports", root)
-    survey = T.survey_responses(spark, root)
+    survey = T.survey_responses(spark, root).withColumn("given_category", F.col("status_category"))
     labelled = C.classify(survey, _rules(spark, root), T.confirmed_phrases(spark, root))
     write_replace(labelled, f"{out}/classified")
     stored = spark.read.parquet(f"{out}/classified")
@@ -47,7 +47,11 @@ def classify_exports(spark: SparkSession, root: str) -> DataFrame:
     write_replace(members, f"{out}/subsets", partition_by=["subset"])
     write_replace(A.report_summary_from(stored), f"{out}/report_summary")
     write_replace(A.district_pivot_from(stored), f"{out}/district_pivot")
-    return stored.select("row_id", "source_file", "status_category", "willingness_category", "death_flag")
+    return stored
+
+
+def classify_exports(spark: SparkSession, root: str) -> DataFrame:
+    return stored_labels(spark, root).select("row_id", "source_file", "status_category", "willingness_category", "death_flag")
 
 
 def _write_csv_and_parquet(df: DataFrame, path: str) -> None:
@@ -56,20 +60,47 @@ def _write_csv_and_parquet(df: DataFrame, path: str) -> None:
                   ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
 
 
-def bi_fact_export(spark: SparkSession, root: str) -> DataFrame:
-    """BI fact table and per-district rates, each as CSV (header, UTF-8) and
+def _export_fact(fact: DataFrame, out: str) -> DataFrame:
+    """Write a BI fact table and its per-district rates, each as CSV (header, UTF-8) and
     Parquet. No address, phone, status or remark text is written."""
-    out = job_dir(spark, "bi_fact_export", root)
-    fact = A.build_fact(spark, root)
     _write_csv_and_parquet(fact, f"{out}/fact")
-    stored = spark.read.parquet(f"{out}/fact/parquet")
+    stored = fact.sparkSession.read.parquet(f"{out}/fact/parquet")
     _write_csv_and_parquet(A.rates_from_fact(stored), f"{out}/district_rates")
-    return stored.select(*A.FACT_COLUMNS)
+    return stored.select(*fact.columns)
+
+
+def bi_fact_export(spark: SparkSession, root: str, labelled: DataFrame | None = None) -> DataFrame:
+    """The BI fact table of all answers. ``labelled``: answers that have their labels."""
+    labelled = labelled if labelled is not None else A.labelled_if_missing(spark, root)
+    fact = A.fact_from_labelled(labelled, _rules(spark, root), T.district_aliases(spark, root))
+    return _export_fact(fact, job_dir(spark, "bi_fact_export", root))
+
+
+def report_fact_export(spark: SparkSession, root: str) -> DataFrame:
+    """The BI fact table of re-imported report workbooks. Labels in their sheets stand, with
+    the template's values mapped back; a workbook without any is classified."""
+    sheets = SH.concat_report_sheets(spark, root)
+    key = ("workbook", "tab", "row_no")
+    rows = sheets.select(*key, *[F.nullif(F.col(c), F.lit("")).alias(c) for c in sheets.columns if c not in key])
+    willing = F.col("willingness_category")
+    rows = rows.withColumns(
+        {
+            "death_flag": F.when(F.col("status_category") == L.DEATH_CASE, F.lit(L.DEATH_REPORTED)).otherwise(
+                F.coalesce("death_flag", F.lit(""))
+            ),
+            "willingness_category": F.when(willing == "No", F.lit(L.UNWILLING)).when(willing == "Yes", F.lit(L.WILLING)).otherwise(willing),
+        }
+    )
+    rules = _rules(spark, root)
+    labelled = C.classify_if_missing(rows, rules, T.confirmed_phrases(spark, root), file_col="workbook")
+    fact = A.fact_from_labelled(labelled, rules, T.district_aliases(spark, root), key)
+    return _export_fact(fact, job_dir(spark, "report_fact_export", root))
 
 
-def template_feed_export(spark: SparkSession, root: str) -> DataFrame:
+def template_feed_export(spark: SparkSession, root: str, labelled: DataFrame | None = None) -> DataFrame:
     out = f"{job_dir(spark, 'template_feed', root)}/feed"
-    feed = A.template_feed(A.labelled(spark, root), _rules(spark, root), T.district_aliases(spark, root))
+    labelled = labelled if labelled is not None else A.labelled(spark, root)
+    feed = A.template_feed(labelled, _rules(spark, root), T.district_aliases(spark, root))
     write_replace(feed, out)
     return spark.read.parquet(out).select(*A.TEMPLATE_COLUMNS)
 
@@ -394,9 +425,10 @@ def nightly_refresh(spark: SparkSession, root: str, generated_at: datetime | Non
     def count(step: str, table: str, df: DataFrame) -> None:
         steps.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(step).alias("step"), F.lit(table).alias("table"), "rows"))
 
-    count("classify", "classified", classify_exports(spark, root))
-    count("bi_export", "fact", bi_fact_export(spark, root))
-    count("template", "feed", template_feed_export(spark, root))
+    labelled = stored_labels(spark, root)
+    count("classify", "classified", labelled)
+    count("bi_export", "fact", bi_fact_export(spark, root, C.prefer_given(labelled)))
+    count("template", "feed", template_feed_export(spark, root, labelled))
     rec = SH.stored_reconciled(spark, root)
     count("reconcile", "reconciled", rec)
     out = job_dir(spark, "nightly", root)
