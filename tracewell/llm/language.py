@@ -31,7 +31,7 @@ from tracewell.llm.tables import steps, stored
 PIECES_FILE = "piece_bpe_32k.model"
 SAMPLE_PER_LANGUAGE = 1500
 SAMPLE = 20_000
-PARTS = 256
+PART_BITS = 8
 ROUNDS = 3
 UNKNOWN = "und"
 # Longer words are scored in parts of this length; longer pieces are not used.
@@ -183,13 +183,16 @@ def train(docs: DataFrame, path: str | None = None, rounds: int = ROUNDS, per_la
     """Learn from documents with a lang. None if there are none."""
     path = path or pieces_path()
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     labelled = docs.where("lang is not null and doc_id is not null")
-    # First within parts of a language, so that a common one isn't ranked in one task.
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")
-    first = F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))
-    ahead = labelled.select("doc_id", "lang", part).withColumn("first", first).where(F.col("first") <= per_language)
-    chosen = ahead.select("doc_id", "lang", turn.alias("turn")).where(F.col("turn") <= per_language).orderBy("turn", *order).limit(most)
+    # A language's documents are ranked within ranges of the hash; what earlier ranges hold
+    # is added from a small table, so a common language is never sorted in one task.
+    part = F.shiftright(F.xxhash64("doc_id"), 64 - PART_BITS).alias("part")
+    within = F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))
+    ahead = labelled.select("doc_id", "lang", part).withColumn("within", within).where(F.col("within") <= per_language)
+    earlier = F.sum("n").over(Window.partitionBy("lang").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    before = ahead.groupBy("lang", "part").agg(F.count(F.lit(1)).alias("n")).select("lang", "part", F.coalesce(earlier, F.lit(0)).alias("before"))
+    ranked = ahead.join(before.where(F.col("before") < per_language), ["lang", "part"]).withColumn("turn", F.col("before") + F.col("within"))
+    chosen = ranked.where(F.col("turn") <= per_language).orderBy("turn", *order).limit(most)
     # At most ``most`` ids.
     texts = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", "text")
 
