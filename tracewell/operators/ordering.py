@@ -45,6 +45,13 @@ def add_serial(df: DataFrame, order: list[str | Column], out: str = "sr_no", sta
     )
 
 
+def add_serial_by_key(df: DataFrame, order: list[str], key: list[str], out: str = "sr_no") -> DataFrame:
+    """Like add_serial, for wide or costly rows that ``key`` names uniquely: only the
+    order and key columns are sorted and stored, and the numbers are joined back."""
+    narrow = df.select(*dict.fromkeys([*order, *key]))
+    return df.join(add_serial(narrow, order, out).select(*key, out), key)
+
+
 def add_serial_within(df: DataFrame, key: list[str], order: list[str | Column], out: str = "position") -> DataFrame:
     """Number rows 1, 2, ... within each key in the given order, without a
     window per key: one global serial over (key, order), minus the first serial

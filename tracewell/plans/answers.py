@@ -14,7 +14,7 @@ from tracewell.operators import classify as C
 from tracewell.operators import labels as L
 from tracewell.operators import reasons as R
 from tracewell.operators import standardize as S
-from tracewell.operators.ordering import add_serial
+from tracewell.operators.ordering import add_serial, add_serial_by_key
 from tracewell.operators.reports import bucket_counts, reporting_bucket
 from tracewell.sources import tables as T
 
@@ -305,7 +305,8 @@ def template_feed(df: DataFrame, rules: RulePack, aliases: DataFrame) -> DataFra
         }
     )
     df = S.display_districts(df, aliases, source="district_name", out="_district")
-    df = add_serial(df, ["row_id"])
+    df = add_serial_by_key(df, ["row_id"], ["row_id"])
+
     def raw(c: str):
         return F.coalesce(F.col(c), F.lit(""))
 

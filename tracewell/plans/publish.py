@@ -18,7 +18,7 @@ from tracewell.functions.text import strip_ws
 from tracewell.operators import classify as C
 from tracewell.operators import labels as L
 from tracewell.operators import standardize as S
-from tracewell.operators.ordering import add_serial
+from tracewell.operators.ordering import add_serial_by_key
 from tracewell.operators.reasons import reason_for_bucket
 from tracewell.plans import answers as A
 from tracewell.plans import sheet as SH
@@ -121,7 +121,7 @@ def _label_map(mapping: dict[str, str]):
 
 def master_raw_of(rec: DataFrame, rules: RulePack) -> DataFrame:
     """21-column master raw rows from reconciled rows, numbered in order of
-    workbook, tab role (studying, not studying, unclear) and row_no."""
+    workbook, tab role (studying, not studying, unclear), tab and row_no."""
     t = {c: strip_ws(F.col(c)) for c in ANSWER_COLUMNS}
     cat = S.standard_label(F.col("category"), rules, "category")
     gen = S.standard_label(F.col("gender"), rules, "gender")
@@ -136,6 +136,7 @@ def master_raw_of(rec: DataFrame, rules: RulePack) -> DataFrame:
     df = df.select(
         "workbook",
         "_role_order",
+        "tab",
         "row_no",
         t["district_name"].alias("district"),
         t["block_name"].alias("block"),
@@ -154,7 +155,7 @@ def master_raw_of(rec: DataFrame, rules: RulePack) -> DataFrame:
         willing.alias("willing_to_resume"),
         *[F.lit("").alias(c) for c in A.TEMPLATE_COLUMNS[-5:]],
     )
-    numbered = add_serial(df, ["workbook", "_role_order", "row_no"])
+    numbered = add_serial_by_key(df, ["workbook", "_role_order", "tab", "row_no"], ["workbook", "tab", "row_no"])
     return numbered.select(*A.TEMPLATE_COLUMNS)
 
 
@@ -164,7 +165,7 @@ def master_raw_path(spark: SparkSession, root: str) -> str:
 
 def master_raw_publish(spark: SparkSession, root: str) -> DataFrame:
     out = master_raw_path(spark, root)
-    write_replace(master_raw_of(SH.reconciled(spark, root), _rules(spark, root)), out)
+    write_replace(master_raw_of(cut_lineage(SH.reconciled(spark, root)), _rules(spark, root)), out)
     return spark.read.parquet(out).select(*A.TEMPLATE_COLUMNS)
 
 

@@ -411,8 +411,8 @@ UN_SIDE = "Unclear / Not Reachable"
 
 def reason_analysis_of(rec: DataFrame, rules: RulePack) -> DataFrame:
     spark = rec.sparkSession
-    ns_labels = [r.label for r in rules.family("detailed", "not_studying_reason")]
-    un_labels = [r.label for r in rules.family("detailed", "unclear_reason")]
+    ns_labels = list(dict.fromkeys(r.label for r in rules.family("detailed", "not_studying_reason")))
+    un_labels = list(dict.fromkeys(r.label for r in rules.family("detailed", "unclear_reason")))
     rows_spec = [(lbl, NS_SIDE) for lbl in ns_labels + [L.DEATH_REASON, "Other"]] + [
         (lbl, UN_SIDE) for lbl in un_labels + [L.YET_TO_BE_CONTACTED, "Other"]
     ]

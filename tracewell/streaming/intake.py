@@ -12,7 +12,8 @@ and writes a manifest ``manifest/batch=N`` naming, for every bucket, the batch
 folder holding its current version. A reader takes the newest complete
 manifest, so the collection as of batch N is a new snapshot that never
 overwrites one being read, and a batch costs in proportion to the buckets it
-touches, not to the whole table.
+touches, not to the whole table. The newest two snapshots stay readable; older
+bucket versions that the running stream wrote itself are removed as it goes on.
 
 Progress. The summary, district and reason figures are kept as counts. For the
 students a batch changes, their previous rows (read from the touched buckets)
@@ -36,7 +37,7 @@ from tracewell.functions.rounding import pct_half_up
 from tracewell.functions.text import strip_ws
 from tracewell.operators import collection as CO
 from tracewell.sources.tables import FORM_POSTS_SCHEMA
-from tracewell.workspace import list_subdirs, path_exists, write_replace
+from tracewell.workspace import list_subdirs, path_exists, remove_folder, write_replace
 
 BUCKETS = 64
 BATCH_PREFIX = "batch="
@@ -159,6 +160,7 @@ def _add(prev: DataFrame | None, delta: DataFrame, keys: list[str], counts: list
 def make_batch_writer(out: str, roster: DataFrame | None = None):
     """foreachBatch function: triage, quarantine, merge touched buckets, write
     the manifest, and (with a roster) update the progress figures."""
+    written: set[tuple[int, int]] = set()  # (batch, bucket) versions of this run that still exist
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -193,6 +195,12 @@ def make_batch_writer(out: str, roster: DataFrame | None = None):
             )
             if roster is not None:
                 _update_progress(spark, out, batch_id, accepted, prev, roster)
+            # A replay of this batch, or a reader of the previous one, needs the versions before it.
+            written.update((batch_id, k) for k in touched)
+            current = {(b, k) for versions in (manifest, new_manifest) for k, b in versions.items()}
+            for b, k in written - current:
+                remove_folder(spark, f"{out}/collection/{_name(b)}/bucket={k}")
+            written.intersection_update(current)
         finally:
             triaged.unpersist()
 

@@ -97,6 +97,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def single_file(spark: SparkSession, folder: str, target: str, suffix: str) -> str:
     """Move the one part file a ``coalesce(1)`` write left in folder to target
     (a file path), and remove the folder this run wrote. Returns target."""
