@@ -16,6 +16,7 @@ from tracewell.operators import reconcile as RC
 from tracewell.operators import roster as RO
 from tracewell.plans import collection, publish, streams
 from tracewell.sources.tables import FORM_POSTS_SCHEMA, ROSTER_SCHEMA
+from tracewell.streaming import intake
 
 NOW = datetime(2026, 7, 1, 9, 30, 0, 123456)
 
@@ -117,3 +118,15 @@ def test_equal_studying_rows_are_not_numbered(spark):
     assert {tuple(r) for r in found} == {("studying", None, 0), ("not_studying", 1, 1)}
     numbering = [line for line in marks._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Window [row_number" in line]
     assert len(numbering) == 1
+
+
+def test_a_running_stream_removes_superseded_versions(spark):
+    land, out = tempfile.mkdtemp(prefix="posts-"), tempfile.mkdtemp(prefix="intake-")
+    for i in range(4):
+        # The same made-up student, corrected in every batch.
+        post = spark.createDataFrame([(i, NOW, _body("1", studentName=f"N{i}"))], FORM_POSTS_SCHEMA)
+        post.coalesce(1).write.mode("append").parquet(land)
+    intake.run_intake(spark, land, out, max_files_per_trigger=1)
+    versions = [d for d, _, files in os.walk(f"{out}/collection") if any(f.endswith(".parquet") for f in files)]
+    assert len(versions) == 2
+    assert [r.student_name for r in intake.current_collection(spark, out).collect()] == ["N3"]
