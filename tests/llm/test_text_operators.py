@@ -162,6 +162,18 @@ def test_quality_on_labels_it_has_not_seen(spark, sf001):
     assert np.mean([(r.score >= quality.THRESHOLD) == (r.quality == 1) for r in rows]) > 0.95
 
 
+@pytest.mark.parametrize("n_bad", [1, 2, 5])
+def test_quality_with_few_bad_labels(spark, sf001, n_bad):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    bad = labels.where("quality = 0").orderBy("doc_id")
+    few = labels.where("quality = 1").union(bad.limit(n_bad))
+    # Fewer places than labels, so that a plain sample would miss most bad ones.
+    model = quality.train(docs, few, labelled=400)
+    scores = docs.join(few, "doc_id").select("quality", quality.score(model).alias("score")).collect()
+    assert all(r.score < quality.THRESHOLD for r in scores if r.quality == 0)
+    assert np.mean([r.score >= quality.THRESHOLD for r in scores if r.quality == 1]) > 0.95
+
+
 def test_quality_of_odd_rows_and_without_labels(odd, spark, sf0001):
     docs, labels = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("documents", "labels"))
     scored = odd.select(quality.score(quality.train(docs, labels)).alias("s")).collect()

@@ -6,15 +6,19 @@ is surest of for the other one. Both are then calibrated on labelled documents t
 neither has learned from, and their evidence is added up to score every document.
 
 The classifiers are fitted on bounded samples: LABELLED labelled and UNLABELLED other
-documents, those with the lowest hash of the id. All documents are scored on their
-whole text. Null and empty texts score by metadata and an all-zero content vector;
-null metadata is a value of its own. If the labels hold only one class or none, every
-document scores 1. Repeated rows score alike.
+documents, those with the lowest hash of the id. Each class has half of the labelled
+places, and what a rare class leaves free goes to the other, so a rare class is never
+missed. Scores follow the classes' shares among all labelled documents, not those in
+the sample. All documents are scored on their whole text. Null and empty texts score by
+metadata and an all-zero content vector; null metadata is a value of its own. If the
+labelled documents hold only one class or none, every document scores 1. Repeated rows
+score alike.
 """
 
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracewell.llm.tables import stored
+
 LABELLED = 12_000
 UNLABELLED = 6_000
 ROUNDS = 3
@@ -95,32 +101,49 @@ class Classifier(NamedTuple):
 
 
 class Model(NamedTuple):
-    """Both views' classifiers, their calibrations and the log odds of good quality."""
+    """Both views' classifiers, their calibrations, and the log odds of good quality among
+    all labelled documents and among those that calibrated."""
 
     views: tuple[Classifier, Classifier]
     scales: tuple[Classifier, Classifier]
     prior: float
+    held_prior: float
 
     def score(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
         total = np.full(len(content), self.prior)
         for view, scale, x in zip(self.views, self.scales, (content, metadata)):
-            total += scale.log_odds(view.log_odds(x)[:, None]) - self.prior
+            total += scale.log_odds(view.log_odds(x)[:, None]) - self.held_prior
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> Model | None:
-    """labels: 1, 0, or -1 for unknown. Every fourth labelled document calibrates."""
-    known = np.flatnonzero(labels >= 0)
-    held = known[3::4]
-    learned = np.setdiff1d(known, held)
-    if any(len(np.unique(labels[part])) < 2 for part in (learned, held)):
+def _log_odds(labels: np.ndarray) -> float:
+    return float(np.log(np.sum(labels == 1) / np.sum(labels == 0)))
+
+
+def split(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the documents to learn from and of those that calibrate: every fourth of
+    each class, but at least one. A class's only document does both."""
+    learned, held = [], []
+    for own in (np.flatnonzero(labels == quality) for quality in (0, 1)):
+        held.append(own[3::4] if len(own) > 3 else own[-1:])
+        learned.append(np.setdiff1d(own, held[-1]) if len(own) > 1 else own)
+    return np.sort(np.concatenate(learned)), np.sort(np.concatenate(held))
+
+
+def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS, prior: float | None = None) -> Model | None:
+    """labels: 1, 0, or -1 for unknown. ``prior``: log odds of good quality where the
+    labelled documents come from, if they are not a plain sample of it."""
+    if not {0, 1} <= set(labels.tolist()):
         return None
+    learned, held = split(labels)
+    prior = _log_odds(labels) if prior is None else prior
+    shift = prior - _log_odds(labels[learned])
     sets = [(learned, labels[learned]) for _ in views]
     free = [np.flatnonzero(labels < 0) for _ in views]
     for step in range(rounds + 1):
         fitted = [Classifier.fit(x[rows], y) for x, (rows, y) in zip(views, sets)]
         for teacher, pupil in ((0, 1), (1, 0)) if step < rounds else ():
-            odds = fitted[teacher].log_odds(views[teacher][free[pupil]])
+            odds = fitted[teacher].log_odds(views[teacher][free[pupil]]) + shift
             order, limit = np.argsort(-np.abs(odds), kind="stable"), np.log(SURE / (1 - SURE))
             for sign in (1, -1):
                 sure = order[sign * odds[order] >= limit][:EXCHANGED]
@@ -128,8 +151,7 @@ def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS)
                 sets[pupil] = np.concatenate([rows, free[pupil][sure]]), np.concatenate([y, np.full(len(sure), sign > 0)])
             free[pupil] = np.setdiff1d(free[pupil], sets[pupil][0])
     scales = [Classifier.fit(f.log_odds(x[held])[:, None], labels[held], 1e-3) for f, x in zip(fitted, views)]
-    good = labels[held].mean()
-    return Model(tuple(fitted), tuple(scales), float(np.log(good / (1 - good))))
+    return Model(tuple(fitted), tuple(scales), prior, _log_odds(labels[held]))
 
 
 def _views(text: pa.Array, source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> list[np.ndarray]:
@@ -144,27 +166,30 @@ def _columns() -> list[Column]:
 
 def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED, rounds: int = ROUNDS) -> Model | None:
     """Fit on at most ``labelled`` documents with a quality of 0 or 1 and
-    ``unlabelled`` others. None if the labels don't hold both classes."""
+    ``unlabelled`` others. None if the labelled documents don't hold both classes."""
 
     @F.arrow_udf("struct<content:array<double>,metadata:array<double>>")
     def features(text: pa.Array, source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> pa.Array:
         content, metadata = _views(text, source, lang, n_chars)
         return pa.StructArray.from_arrays([pa.array(list(content), pa.list_(pa.float64())), pa.array(list(metadata), pa.list_(pa.float64()))], ["content", "metadata"])
 
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    with_label = known.orderBy(*order).limit(labelled)
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     ids = docs.select("doc_id").where("doc_id is not null").distinct()
-    without = ids.join(known.select("doc_id"), "doc_id", "left_anti").orderBy(*order).limit(unlabelled)
+    pool = stored(ids.join(known, "doc_id", "left").select("doc_id", F.coalesce("quality", F.lit(-1)).alias("quality")), "quality-labels")
+    sizes = {r[0]: r[1] for r in pool.groupBy("quality").count().collect()}
+    bad, good = sizes.get(0, 0), sizes.get(1, 0)
+    if not bad or not good:
+        return None
+    half = labelled // 2
+    places = {0: max(half, labelled - good), 1: max(labelled - half, labelled - bad), -1: unlabelled}
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     # At most labelled + unlabelled rows of two numbers.
-    sample = F.broadcast(with_label.union(without.withColumn("quality", F.lit(-1))))
+    sample = F.broadcast(reduce(DataFrame.union, [pool.where(F.col("quality") == q).orderBy(*order).limit(n) for q, n in places.items()]))
     chosen = docs.select("doc_id", *[c.alias(n) for c, n in zip(_columns(), ("text", "source", "lang", "n_chars"))]).join(sample, "doc_id")
     rows = chosen.select("doc_id", "quality", features(*_columns()).alias("x")).toArrow().sort_by("doc_id")
-    if not len(rows):
-        return None
     x = rows["x"].combine_chunks()
     views = [np.array(x.field(name).to_pylist()) for name in ("content", "metadata")]
-    return co_train(views, rows["quality"].to_numpy(), rounds)
+    return co_train(views, rows["quality"].to_numpy(), rounds, float(np.log(good / bad)))
 
 
 def score(model: Model | None) -> Column:
