@@ -99,6 +99,20 @@ def test_a_host_of_failures_takes_its_good_document_along(spark):
     assert kept == {*range(200, 260), 300}
 
 
+def test_tiny_hosts_that_do_not_differ_are_not_blocked(spark):
+    rng, sizes = np.random.default_rng(1), [1] * 3000 + [3] * 300
+    hosts = [(f"h{i}",) for i, n in enumerate(sizes) for _ in range(n)]
+    rows = [(host, bool(fails)) for (host,), fails in zip(hosts, rng.random(len(hosts)) < 0.2)]
+    rates = host_rules.host_rates(spark.createDataFrame(rows, "host string, fails boolean"), {"rule": "fails"}).collect()
+    assert len(rates) == len(sizes) and not any(r.blocked for r in rates)
+
+
+def test_small_hosts_that_differ_are_blocked_beside_a_large_one(spark):
+    rows = [("large", i % 10 == 0) for i in range(5000)] + [(f"h{i}", i % 4 == 0) for i in range(200) for _ in range(5)]
+    rates = host_rules.host_rates(spark.createDataFrame(rows, "host string, fails boolean"), {"rule": "fails"}).collect()
+    assert {r.host for r in rates if r.blocked} == {f"h{i}" for i in range(0, 200, 4)}
+
+
 # Patterns without the (?i) flag, so that only A-Z and a-z match.
 _KEY = "|".join("".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in k) for k in ("password", "passwd", "secret", "token", "api_?key"))
 _BASE = [

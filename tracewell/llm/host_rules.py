@@ -2,8 +2,8 @@
 
 Every document is measured on its whole text. Failures of each rule are counted per
 host, and a host's rate is shrunk towards the corpus by a beta prior whose strength
-comes from how much hosts differ, so a host with few documents isn't judged by them
-alone. A host whose shrunk rate for any rule passes BLOCK_RATE is blocked, and its
+comes from how much hosts differ beyond what chance does to hosts of their sizes, so a
+host with few documents isn't judged by them alone. A host whose shrunk rate for any rule passes BLOCK_RATE is blocked, and its
 documents go with it. A document that fails the base rules goes whatever its host.
 
 A null host is a host of its own. Null and empty texts have no words and fail the base
@@ -90,14 +90,18 @@ def host_rates(measured: DataFrame, rules: dict[str, str] = HOST_RULES) -> DataF
         for name in rules
         for m in (
             (F.sum(F.col(name) * F.col("documents")) / F.sum("documents")).alias(f"{name}_mean"),
+            F.avg(name).alias(f"{name}_typical"),
             F.var_pop(name).alias(f"{name}_variance"),
         )
     ]
-    prior = hosts.agg(*moments)  # one row
+    prior = hosts.agg(F.avg(1 / F.col("documents")).alias("chance"), *moments)  # one row
 
     def shrunk(name: str) -> Column:
-        mean, variance = F.col(f"{name}_mean"), F.col(f"{name}_variance")
-        fitted = F.when(variance > 0, mean * (1 - mean) / variance - 1).otherwise(STRONGEST)
+        mean, typical, variance = (F.col(f"{name}_{moment}") for moment in ("mean", "typical", "variance"))
+        # If hosts didn't differ, their rates would still vary by spread * chance.
+        spread = typical * (1 - typical)
+        excess = variance - spread * F.col("chance")
+        fitted = F.when(excess > 1e-12, (spread - variance) / excess).otherwise(STRONGEST)
         strength = F.least(F.greatest(fitted, F.lit(WEAKEST)), F.lit(STRONGEST))
         return ((F.col(name) * F.col("documents") + mean * strength) / (F.col("documents") + strength)).alias(name)
 
