@@ -122,6 +122,12 @@ def test_every_stage_takes_odd_and_empty_tables(spark, odd, sf0001, rows):
     assert corpus_pipeline.encode_tokens(spark, docs, sf0001).count() == docs.count()
 
 
+def test_tokens_come_with_the_digest_of_their_text(spark, odd, sf0001):
+    tokens = corpus_pipeline.encode_tokens(spark, odd, sf0001).select("doc_id", "decoded_sha256").collect()
+    texts = odd.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)).collect()
+    assert sorted(map(repr, map(tuple, tokens))) == sorted(map(repr, map(tuple, texts)))
+
+
 def test_the_pipeline_masks_secrets_and_keeps_one_copy(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     once = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001)
