@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import duck_views, same_rows
+from reference_rows import duck_views, same_rows
 from tracewell.plans import collection, collection_sql
 
 CASES = [
