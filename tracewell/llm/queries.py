@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracewell.llm import bpe, host_rules, language, mixing, quality, secrets, sharding, simhash
+from tracewell.llm import bpe, exact_copies, host_rules, language, mixing, quality, secrets, sharding, simhash
 from tracewell.llm.tables import documents
 from tracewell.sources.tables import read_table
 
@@ -76,3 +76,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def host_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's measurements and whether it and its host pass the rules."""
     return host_rules.judge(documents(spark, root))
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of equal texts and the document of it that stays, the one
+    with the largest id."""
+    return exact_copies.find_copies(documents(spark, root), largest=True)
