@@ -33,6 +33,28 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(table, request, tokenize
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_bpe_of_long_unbroken_words(spark, tokenizer):
+    rng, codec = random.Random(4), bpe.codec(bpe.ranks_path())
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "aé中ab", "a", "=", "sth", " ", "\n"]
+    words = ["".join(rng.choices(rng.choice(alphabets), k=rng.randrange(700))) for _ in range(300)]
+    words += ["".join(rng.choices(alphabets[0], k=100_000)), "ab" * 50_000]
+    assert codec.encode(words).to_pylist() == [tokenizer.encode_ordinary(w) for w in words]
+
+
+def test_bpe_both_ways_at_once(odd):
+    for row in odd.select("text", bpe.encode(F.col("text")).alias("ids"), bpe.encode_and_decode(F.col("text")).alias("x")).collect():
+        assert row.x.ids == row.ids and bytes(row.x.bytes) == (row.text or "").encode()
+
+
+def test_bpe_forgets_rare_pieces_only(monkeypatch, tokenizer):
+    monkeypatch.setattr(bpe, "KNOWN_PIECES", 40)
+    codec = bpe.Codec(bpe.ranks_path())
+    for i in range(30):
+        texts = [f"often zq{i}x zq{i + 1}x", None, "often qqz often"]
+        assert codec.encode(texts).to_pylist() == [tokenizer.encode_ordinary(t or "") for t in texts]
+    assert len(codec.known) <= 40 and " qqz" in codec.known
+
+
 def test_bpe_of_an_empty_table(odd):
     assert odd.where("false").select(bpe.decode(bpe.encode(F.col("text")))).count() == 0
 

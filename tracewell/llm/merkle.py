@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewell.llm.tables import DOCUMENT_COLUMNS, stored
-from tracewell.operators.ordering import add_serial, add_serial_within
+from tracewell.operators.ordering import add_serial
 
 ARITY = 3
 LEVELS = 7
@@ -89,6 +89,17 @@ def _trees(nodes: DataFrame, keys: list[str], above_tops: Callable[[DataFrame],
     return joined.drop("block", "path_above")
 
 
+def _places(leaves: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Adds ``place``, counted from 0 per key. A key's first number is joined to each block
+    of numbers on its own, so that a very frequent key is spread over many tasks."""
+    numbered = add_serial(leaves, [*keys, *order], out="number", start=0)
+    block = F.floor(F.col("number") / ARITY**LEVELS)
+    spans = numbered.groupBy(*keys).agg(F.min("number").alias("first"), F.min(block).alias("low"), F.max(block).alias("high"))
+    firsts = spans.select(*keys, "first", F.explode(F.sequence("low", "high")).alias("block"))
+    placed = numbered.withColumn("block", block).join(firsts, [*keys, "block"])
+    return placed.withColumn("place", F.col("number") - F.col("first")).drop("number", "first", "block")
+
+
 def manifest(docs: DataFrame, **carried: Column) -> DataFrame:
     """One row per document: doc_id, leaf, subroot, root, ``path`` (per level, its siblings'
     digests before and after it) and the ``carried`` columns, computed from the document."""
@@ -96,7 +107,7 @@ def manifest(docs: DataFrame, **carried: Column) -> DataFrame:
     leaves = docs.select(*DOCUMENT_COLUMNS).select(
         "doc_id", F.col("source").isNotNull().alias("has_source"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
         leaf().alias("digest"), *[column.alias(name) for name, column in carried.items()])
-    numbered = add_serial_within(stored(leaves, "merkle-leaves"), source, ["doc_id", "digest"], out="place")
+    placed = _places(stored(leaves, "merkle-leaves"), source, ["doc_id", "digest"])
 
     def root(top: DataFrame) -> DataFrame:
         return top.withColumns({"root": F.col("digest"), "path": F.array().cast(_SIBLINGS)})
@@ -105,5 +116,5 @@ def manifest(docs: DataFrame, **carried: Column) -> DataFrame:
         in_order = add_serial(subroots.select(*source, "digest", F.col("digest").alias("subroot")), source, out="place", start=0)
         return _trees(in_order, [], root).withColumn("place", F.lit(0).cast("long"))
 
-    found = _trees(numbered.withColumn("place", F.col("place") - 1), source, above_subroots)
+    found = _trees(placed, source, above_subroots)
     return found.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", "path", *carried)

@@ -39,13 +39,12 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of every document's tokens and of their decoding."""
-    ids = documents(spark, root).select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    both = ids.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
-    return both.select(
+    coded = documents(spark, root).select("doc_id", bpe.encode_and_decode(F.col("text")).alias("x"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("x.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("x.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("x.bytes", 256).alias("decoded_sha256"),
     )
 
 
