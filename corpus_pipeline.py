@@ -42,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and a digest of the bytes they decode to, which shows
     that they give back the text."""
-    ids = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text")).alias("token_ids"))
-    both = ids.select("*", bpe.decode(F.col("token_ids")).alias("decoded"))
-    return both.select("*", F.size("token_ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")).drop("decoded")
+    coded = docs.select("doc_id", "lang", "source", bpe.encode_and_decode(F.col("text")).alias("x"))
+    return coded.select("doc_id", "lang", "source", F.col("x.ids").alias("token_ids"), F.size("x.ids").alias("n_tokens"),
+                        F.sha2("x.bytes", 256).alias("decoded_sha256"))
 
 
 STAGES = [
