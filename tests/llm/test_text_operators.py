@@ -198,6 +198,27 @@ def test_quality_on_labels_it_has_not_seen(spark, sf001):
     assert np.mean([(r.score >= quality.THRESHOLD) == (r.quality == 1) for r in rows]) > 0.95
 
 
+def test_quality_learns_from_all_other_documents(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    labels = labels.where("doc_id % 3 > 0")
+    model = quality.train(docs, labels)
+    rows = docs.join(labels, "doc_id", "left").orderBy("doc_id").toPandas()
+    views = [np.array([quality.content_features((t or "").encode()) for t in rows.text]),
+             np.array([quality.metadata_features(*m) for m in zip(rows.source, rows.lang, rows.n_chars)])]
+    views = [x.astype(np.float32).astype(float) for x in views]
+    known = rows.quality.isin([0, 1]).to_numpy()
+    rest, seen = [x[~known] for x in views], []
+
+    def others(teachers, pupils, shift):
+        seen.append(sum(np.abs(teachers[0].log_odds(rest[0]) + shift) > 3))
+        return quality.exchange(rest, teachers, pupils, shift)
+
+    expected = quality.co_train([x[known] for x in views], rows.quality[known].to_numpy(int), others)
+    assert min(seen) > 0
+    for found, own in zip(model.views, expected.views):
+        np.testing.assert_allclose(found.weights, own.weights, atol=1e-6)
+
+
 @pytest.mark.parametrize("n_bad", [1, 2, 5])
 def test_quality_with_few_bad_labels(spark, sf001, n_bad):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))

@@ -1,24 +1,26 @@
 """Quality classifier by co-training: two views of a document teach each other.
 
 One classifier sees only the text's content, the other only the page's metadata
-(source, language, length). Over several rounds each labels the unlabelled documents it
-is surest of for the other one. Both are then calibrated on labelled documents that
-neither has learned from, and their evidence is added up to score every document.
-
-The classifiers are fitted on bounded samples: LABELLED labelled and UNLABELLED other
-documents, those with the lowest hash of the id. Each class has half of the labelled
-places, and what a rare class leaves free goes to the other, so a rare class is never
-missed. Scores follow the classes' shares among all labelled documents, not those in
-the sample. All documents are scored on their whole text. Null and empty texts score by
-metadata and an all-zero content vector; null metadata is a value of its own. If the
-labelled documents hold only one class or none, every document scores 1. Repeated rows
-score alike.
+(source, language, length). Both start from labelled documents. In each round, each labels
+all other documents of which it is sure, and the other learns from them too: Spark's tasks
+add up what those documents contribute to a step towards the best weights, so any number of
+documents can take part and only one matrix per view comes back. Both are
+calibrated on labelled documents that neither has learned from, before each round and at
+the end, when their evidence is added up to score every document.
+
+At most LABELLED labelled documents are used, those with the lowest hash of the id. Each
+class has half of the places, and what a rare class leaves free goes to the other, so a
+rare class is never missed. Scores follow the classes' shares among all labelled documents,
+not those in the sample. All documents are scored on their whole text. Null and empty texts
+score by metadata and an all-zero content vector; null metadata is a value of its own. If
+the labelled documents hold only one class or none, every document scores 1. Repeated rows
+score alike. An empty table has nothing to learn from and gives an empty result.
 """
 
 from __future__ import annotations
 
 import zlib
-from functools import reduce
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,10 +31,10 @@ from pyspark.sql import functions as F
 from tracewell.llm.tables import stored
 
 LABELLED = 12_000
-UNLABELLED = 6_000
 ROUNDS = 3
-# Documents each view labels for the other, per class and round, if it is this sure.
-EXCHANGED = 500
+# Steps of each classifier per round; each reads all documents' features.
+STEPS = 2
+# A view labels a document for the other one if it is this sure.
 SURE = 0.95
 # A document is rejected if its chance of good quality is lower than this.
 THRESHOLD = 0.5
@@ -85,34 +87,46 @@ class Classifier(NamedTuple):
     weights: np.ndarray
 
     @staticmethod
-    def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> Classifier:
+    def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 60) -> Classifier:
+        fitted = Classifier(np.zeros(x.shape[1] + 1))
+        for _ in range(steps):
+            fitted = fitted.step(fitted.sums(x, y), penalty)
+        return fitted
+
+    def sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """What rows add to a step: the slope, and behind it a bound of the curvature, with
+        which a step never goes too far, however wrong the current weights are."""
         x = np.column_stack([x, np.ones(len(x))])
-        ridge = np.full(x.shape[1], penalty)
+        odds = np.clip(x @ self.weights, -30, 30)
+        size = np.maximum(np.abs(odds), 1e-3)
+        return np.vstack([x.T @ (1 / (1 + np.exp(-odds)) - y), (x * (np.tanh(size / 2) / (2 * size))[:, None]).T @ x])
+
+    def step(self, sums: np.ndarray, penalty: float = 1.0) -> Classifier:
+        ridge = np.full(len(self.weights), penalty)
         ridge[-1] = 1e-6
-        w = np.zeros(x.shape[1])
-        for _ in range(steps):  # Newton's method
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            slope = x.T @ (p - y) + ridge * w
-            w -= np.linalg.solve((x * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ x + np.diag(ridge), slope)
-        return Classifier(w)
+        return Classifier(self.weights - np.linalg.solve(sums[1:] + np.diag(ridge), sums[0] + ridge * self.weights))
+
+    def calibrate(self, x: np.ndarray, y: np.ndarray) -> Classifier:
+        """The same view of documents, with odds that fit the given ones."""
+        scale, offset = Classifier.fit(self.log_odds(x)[:, None], y, 1e-3).weights
+        return Classifier(self.weights * scale + np.eye(len(self.weights))[-1] * offset)
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
         return np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)
 
 
 class Model(NamedTuple):
-    """Both views' classifiers, their calibrations, and the log odds of good quality among
-    all labelled documents and among those that calibrated."""
+    """Both views' calibrated classifiers, and the log odds of good quality among all
+    labelled documents and among those that calibrated."""
 
     views: tuple[Classifier, Classifier]
-    scales: tuple[Classifier, Classifier]
     prior: float
     held_prior: float
 
     def score(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
         total = np.full(len(content), self.prior)
-        for view, scale, x in zip(self.views, self.scales, (content, metadata)):
-            total += scale.log_odds(view.log_odds(x)[:, None]) - self.held_prior
+        for view, x in zip(self.views, (content, metadata)):
+            total += view.log_odds(x) - self.held_prior
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
@@ -130,28 +144,33 @@ def split(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(np.concatenate(learned)), np.sort(np.concatenate(held))
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS, prior: float | None = None) -> Model | None:
-    """labels: 1, 0, or -1 for unknown. ``prior``: log odds of good quality where the
+def exchange(views: list[np.ndarray], teachers: list[Classifier], pupils: list[Classifier], shift: float) -> list[np.ndarray]:
+    """For each pupil, the sums over the documents that the other view's teacher is sure of."""
+    found = []
+    for own, other in ((0, 1), (1, 0)):
+        odds = teachers[other].log_odds(views[other]) + shift
+        sure = np.abs(odds) >= np.log(SURE / (1 - SURE))
+        found.append(pupils[own].sums(views[own][sure], odds[sure] > 0))
+    return found
+
+
+def co_train(views: list[np.ndarray], labels: np.ndarray, others: Callable[..., list[np.ndarray]], rounds: int = ROUNDS,
+             prior: float | None = None) -> Model | None:
+    """Learn from labelled documents (1 or 0) and from ``others``, which does the work of
+    ``exchange`` over all other documents. ``prior``: log odds of good quality where the
     labelled documents come from, if they are not a plain sample of it."""
     if not {0, 1} <= set(labels.tolist()):
         return None
     learned, held = split(labels)
     prior = _log_odds(labels) if prior is None else prior
-    shift = prior - _log_odds(labels[learned])
-    sets = [(learned, labels[learned]) for _ in views]
-    free = [np.flatnonzero(labels < 0) for _ in views]
-    for step in range(rounds + 1):
-        fitted = [Classifier.fit(x[rows], y) for x, (rows, y) in zip(views, sets)]
-        for teacher, pupil in ((0, 1), (1, 0)) if step < rounds else ():
-            odds = fitted[teacher].log_odds(views[teacher][free[pupil]]) + shift
-            order, limit = np.argsort(-np.abs(odds), kind="stable"), np.log(SURE / (1 - SURE))
-            for sign in (1, -1):
-                sure = order[sign * odds[order] >= limit][:EXCHANGED]
-                rows, y = sets[pupil]
-                sets[pupil] = np.concatenate([rows, free[pupil][sure]]), np.concatenate([y, np.full(len(sure), sign > 0)])
-            free[pupil] = np.setdiff1d(free[pupil], sets[pupil][0])
-    scales = [Classifier.fit(f.log_odds(x[held])[:, None], labels[held], 1e-3) for f, x in zip(fitted, views)]
-    return Model(tuple(fitted), tuple(scales), prior, _log_odds(labels[held]))
+    held_prior = _log_odds(labels[held])
+    fitted = [Classifier.fit(x[learned], labels[learned]) for x in views]
+    for _ in range(rounds):
+        teachers = [f.calibrate(x[held], labels[held]) for f, x in zip(fitted, views)]
+        for _ in range(STEPS):
+            sums = others(teachers, fitted, prior - held_prior)
+            fitted = [f.step(f.sums(x[learned], labels[learned]) + more) for f, x, more in zip(fitted, views, sums)]
+    return Model(tuple(f.calibrate(x[held], labels[held]) for f, x in zip(fitted, views)), prior, held_prior)
 
 
 def _views(text: pa.Array, source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> list[np.ndarray]:
@@ -164,32 +183,49 @@ def _columns() -> list[Column]:
     return [F.col("text").cast("string"), F.col("source").cast("string"), F.col("lang").cast("string"), F.col("n_chars").cast("long")]
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED, rounds: int = ROUNDS) -> Model | None:
-    """Fit on at most ``labelled`` documents with a quality of 0 or 1 and
-    ``unlabelled`` others. None if the labelled documents don't hold both classes."""
+def _matrices(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [batch[name].flatten().to_numpy().reshape(len(batch), -1).astype(float) for name in ("content", "metadata")]
+
+
+def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, rounds: int = ROUNDS) -> Model | None:
+    """Fit on at most ``labelled`` documents with a quality of 0 or 1, and on all others.
+    None if the labelled documents don't hold both classes."""
 
-    @F.arrow_udf("struct<content:array<double>,metadata:array<double>>")
+    @F.arrow_udf("struct<content:array<float>,metadata:array<float>>")
     def features(text: pa.Array, source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> pa.Array:
-        content, metadata = _views(text, source, lang, n_chars)
-        return pa.StructArray.from_arrays([pa.array(list(content), pa.list_(pa.float64())), pa.array(list(metadata), pa.list_(pa.float64()))], ["content", "metadata"])
+        lists = [pa.array(list(x.astype(np.float32)), pa.list_(pa.float32())) for x in _views(text, source, lang, n_chars)]
+        return pa.StructArray.from_arrays(lists, ["content", "metadata"])
 
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    ids = docs.select("doc_id").where("doc_id is not null").distinct()
-    pool = stored(ids.join(known, "doc_id", "left").select("doc_id", F.coalesce("quality", F.lit(-1)).alias("quality")), "quality-labels")
-    sizes = {r[0]: r[1] for r in pool.groupBy("quality").count().collect()}
+    known = stored(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "quality-labels")
+    sizes = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
     bad, good = sizes.get(0, 0), sizes.get(1, 0)
     if not bad or not good:
         return None
     half = labelled // 2
-    places = {0: max(half, labelled - good), 1: max(labelled - half, labelled - bad), -1: unlabelled}
+    places = {0: max(half, labelled - good), 1: max(labelled - half, labelled - bad)}
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    # At most labelled + unlabelled rows of two numbers.
-    sample = F.broadcast(reduce(DataFrame.union, [pool.where(F.col("quality") == q).orderBy(*order).limit(n) for q, n in places.items()]))
-    chosen = docs.select("doc_id", *[c.alias(n) for c, n in zip(_columns(), ("text", "source", "lang", "n_chars"))]).join(sample, "doc_id")
-    rows = chosen.select("doc_id", "quality", features(*_columns()).alias("x")).toArrow().sort_by("doc_id")
-    x = rows["x"].combine_chunks()
-    views = [np.array(x.field(name).to_pylist()) for name in ("content", "metadata")]
-    return co_train(views, rows["quality"].to_numpy(), rounds, float(np.log(good / bad)))
+    first, second = (known.where(F.col("quality") == q).orderBy(*order).limit(n) for q, n in places.items())
+    sample = F.broadcast(first.union(second))  # at most ``labelled`` rows of two numbers
+    rows = stored(docs.select("doc_id", features(*_columns()).alias("x")).select("doc_id", "x.*"), "quality-features")
+    chosen = rows.join(sample, "doc_id").toArrow().sort_by("doc_id")
+    rest = rows.join(sample, "doc_id", "left_anti").select("content", "metadata")
+
+    def others(teachers: list[Classifier], pupils: list[Classifier], shift: float) -> list[np.ndarray]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(sum(len(p.weights) * (len(p.weights) + 1) for p in pupils))
+            for batch in batches:
+                if len(batch):
+                    totals += np.concatenate([s.ravel() for s in exchange(_matrices(batch), teachers, pupils, shift)])
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(totals)), pa.int32()), pa.array(totals)], ["place", "value"])
+
+        sums = rest.mapInArrow(add_up, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+        flat = np.zeros(sum(len(p.weights) * (len(p.weights) + 1) for p in pupils))
+        flat[sums["place"].to_numpy()] = sums["value"].to_numpy()
+        size = len(pupils[0].weights)
+        return [part.reshape(-1, len(p.weights)) for part, p in zip(np.split(flat, [size * (size + 1)]), pupils)]
+
+    return co_train(_matrices(chosen.combine_chunks().to_batches()[0]), chosen["quality"].to_numpy(), others, rounds, float(np.log(good / bad)))
 
 
 def score(model: Model | None) -> Column:
