@@ -12,6 +12,7 @@ the plan, whatever the number of rules.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from dataclasses import dataclass
 
@@ -29,12 +30,19 @@ class Rule:
     pattern: str
 
 
+def lower_pattern(pattern: str) -> str:
+    """The pattern in lower case and NFC, like the texts it is matched against; escaped
+    characters stay."""
+    parts = re.findall(r"\\.|[^\\]+", unicodedata.normalize("NFC", pattern), re.DOTALL)
+    return "".join(p if p.startswith("\\") else p.lower() for p in parts)
+
+
 class RulePack:
     """A rule pack compiled to Spark regular expressions (Java syntax).
 
     Patterns are written in the portable subset (literals, classes, groups,
     alternation, quantifiers, ^ and $), which Java reads the same way. They are
-    NFC-normalised like the text they are matched against.
+    lower-cased and NFC-normalised like the text they are matched against.
     """
 
     def __init__(self, rules: list[Rule]):
@@ -51,7 +59,7 @@ class RulePack:
                     r.family,
                     int(r.priority),
                     r.label or "",
-                    unicodedata.normalize("NFC", r.pattern),
+                    lower_pattern(r.pattern),
                 )
                 for r in rows
             ]

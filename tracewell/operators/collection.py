@@ -83,8 +83,11 @@ def _parsed(body: Column) -> Column:
 
 def parse_posts(posts: DataFrame) -> DataFrame:
     """Parse each post once with the fixed schema: adds ``_post`` (the parsed
-    envelope) and ``parse_error`` ('malformed', 'action' or null)."""
-    df = posts.withColumn("_post", _parsed(F.col("body")))
+    envelope) and ``parse_error`` ('malformed', 'action' or null).
+
+    The envelope is the output of a one-row generator: filters on its fields then stay
+    above it, where otherwise each of them would parse the post again."""
+    df = posts.select("*", F.explode(F.array(_parsed(F.col("body")))).alias("_post"))
     err = F.when(F.col("_post.payload").isNull(), F.lit("malformed")).when(
         F.coalesce(F.col("_post.action"), F.lit("")) != "submit", F.lit("action")
     )

@@ -22,8 +22,8 @@ KEY_FIELDS = ["district", "udise", "school", "pen"]
 
 
 def trim_keys(roster: DataFrame) -> DataFrame:
-    """district, udise, school and pen trimmed; other values kept exactly."""
-    return roster.withColumns({c: strip_ws(F.col(c)) for c in KEY_FIELDS})
+    """district, udise, school and pen trimmed, null as ''; other values kept exactly."""
+    return roster.withColumns({c: strip_ws(F.coalesce(F.col(c), F.lit(""))) for c in KEY_FIELDS})
 
 
 def trim_all(roster: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def badge() -> Column:
 def with_status(roster: DataFrame, collection: DataFrame) -> DataFrame:
     """Every roster row with the status fields of its PEN's collection row
     ('' when none) and the display badge."""
-    r = roster.withColumn("pen", strip_ws(F.col("pen")))
+    r = roster.withColumn("pen", strip_ws(F.coalesce(F.col("pen"), F.lit(""))))
     status = collection.select("pen", *STATUS_FIELDS)
     keyed = r.where(F.col("pen") != "").join(status, "pen", "left")
     blank = r.where(F.col("pen") == "").withColumns({c: F.lit(None).cast("string") for c in STATUS_FIELDS})

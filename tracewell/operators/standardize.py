@@ -8,6 +8,9 @@ Column expressions; category and gender use the ``standardize`` rule profile.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +27,9 @@ ROMAN_CLASSES = {
     "VII": 7, "VIII": 8, "IX": 9, "X": 10, "XI": 11, "XII": 12,
 }
 
-# Devanagari digits, read as the decimal digits they are.
-DEVANAGARI_DIGITS = "०१२३४५६७८९"
+# Every script's decimal digits, and the ASCII digits they stand for.
+SCRIPT_DIGITS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd")
+PLAIN_DIGITS = "".join(str(unicodedata.digit(c)) for c in SCRIPT_DIGITS)
 
 
 def _trim_blank(c: str | Column) -> Column:
@@ -71,7 +75,7 @@ def class_number(c: str | Column, lo: int = 6, hi: int = 12) -> Column:
     """Digits with an optional ST/ND/RD/TH suffix, or a Roman numeral I-XII, as
     an integer in [lo, hi]; anything else is null."""
     s = F.upper(_trim_blank(c))
-    rest = F.translate(F.regexp_replace(s, r"(ST|ND|RD|TH)$", ""), DEVANAGARI_DIGITS, "0123456789")
+    rest = F.translate(F.regexp_replace(s, r"(ST|ND|RD|TH)$", ""), SCRIPT_DIGITS, PLAIN_DIGITS)
     roman = F.create_map(*[x for k, v in ROMAN_CLASSES.items() for x in (F.lit(k), F.lit(v))])
     n = F.when(
         rest.rlike(r"^[0-9]+$"),

@@ -121,7 +121,7 @@ def _label_map(mapping: dict[str, str]):
 
 def master_raw_of(rec: DataFrame, rules: RulePack) -> DataFrame:
     """21-column master raw rows from reconciled rows, numbered in order of
-    workbook, tab role (studying, not studying, unclear), tab and row_no."""
+    workbook, tab role (studying, not studying, unclear), row_no and tab."""
     t = {c: strip_ws(F.col(c)) for c in ANSWER_COLUMNS}
     cat = S.standard_label(F.col("category"), rules, "category")
     gen = S.standard_label(F.col("gender"), rules, "gender")
@@ -155,7 +155,7 @@ def master_raw_of(rec: DataFrame, rules: RulePack) -> DataFrame:
         willing.alias("willing_to_resume"),
         *[F.lit("").alias(c) for c in A.TEMPLATE_COLUMNS[-5:]],
     )
-    numbered = add_serial_by_key(df, ["workbook", "_role_order", "tab", "row_no"], ["workbook", "tab", "row_no"])
+    numbered = add_serial_by_key(df, ["workbook", "_role_order", "row_no", "tab"], ["workbook", "tab", "row_no"])
     return numbered.select(*A.TEMPLATE_COLUMNS)
 
 
