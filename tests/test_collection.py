@@ -151,15 +151,8 @@ def test_stream_equals_batch_across_batches_and_restart(spark, sf001):
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
 
 
-def test_page_and_filter_roster(spark, sf001):
+def test_filter_roster(spark, sf001):
     roster = spark.read.parquet(os.path.join(sf001, "target_students.parquet"))
-    coll = CO.upsert(None, CO.accepted(spark.read.parquet(os.path.join(sf001, "form_posts.parquet"))))
-    total = roster.count()
-    assert RO.page(roster, coll, 0, 0).count() == min(total, 10_000)
-    assert RO.page(roster, coll, -5, 100).agg(F.min("position")).collect()[0][0] == 0
-    last = RO.page(roster, coll, total - 3, 10).collect()
-    assert len(last) == 3 and max(r.position for r in last) == total - 1
-    assert RO.page(roster, coll, total, 10).count() == 0
     kes = RO.filter_roster(roster, "KESRAVGANJ").collect()
     assert sorted(r.position for r in kes) == list(range(1, len(kes) + 1))
     assert all(r.district == "KESRAVGANJ" for r in kes)

@@ -17,6 +17,7 @@ from tracewell.operators import roster as RO
 from tracewell.plans import collection, publish, streams
 from tracewell.sources.tables import FORM_POSTS_SCHEMA, ROSTER_SCHEMA
 from tracewell.streaming import intake
+from tracewell.workspace import current
 
 NOW = datetime(2026, 7, 1, 9, 30, 0, 123456)
 
@@ -85,7 +86,7 @@ def test_every_upsert_writes_a_snapshot_of_its_own(spark, sf0001):
 def test_csv_exports_keep_outer_blanks(spark):
     path = tempfile.mkdtemp(prefix="csv-")
     publish._write_csv_and_parquet(spark.createDataFrame([(" Asha ",)], "name string"), path)
-    assert spark.read.option("header", True).csv(f"{path}/csv").first().name == " Asha "
+    assert spark.read.option("header", True).csv(current(spark, f"{path}/csv")).first().name == " Asha "
 
 
 def test_the_dashboard_keeps_microseconds(spark, sf0001):
@@ -120,13 +121,35 @@ def test_equal_studying_rows_are_not_numbered(spark):
     assert len(numbering) == 1
 
 
-def test_a_running_stream_removes_superseded_versions(spark):
+def test_segments_merge_and_unneeded_ones_go(spark):
     land, out = tempfile.mkdtemp(prefix="posts-"), tempfile.mkdtemp(prefix="intake-")
-    for i in range(4):
-        # The same made-up student, corrected in every batch.
-        post = spark.createDataFrame([(i, NOW, _body("1", studentName=f"N{i}"))], FORM_POSTS_SCHEMA)
+    for i in range(5):
+        # Made-up students: one corrected in every batch, and one new in each.
+        posts = [(2 * i, NOW, _body("1", studentName=f"N{i}")), (2 * i + 1, NOW, _body(f"new{i}"))]
+        spark.createDataFrame(posts, FORM_POSTS_SCHEMA).coalesce(1).write.mode("append").parquet(land)
+    intake.run_intake(spark, land, out, max_files_per_trigger=1, fanout=2)
+    kept = sorted(name.split("=")[1] for name in os.listdir(f"{out}/collection"))
+    assert [tuple(map(int, name.split("-"))) for name in kept] == [(0, 3), (4, 4)]
+    rows = {r.pen: r.student_name for r in intake.current_collection(spark, out).collect()}
+    assert rows == {"1": "N4"} | {f"new{i}": "N" for i in range(5)}
+
+
+def test_a_half_written_merge_is_not_read(spark):
+    land, out = tempfile.mkdtemp(prefix="posts-"), tempfile.mkdtemp(prefix="intake-")
+    for i in range(3):
+        post = spark.createDataFrame([(i, NOW, _body(str(i)))], FORM_POSTS_SCHEMA)
         post.coalesce(1).write.mode("append").parquet(land)
     intake.run_intake(spark, land, out, max_files_per_trigger=1)
-    versions = [d for d, _, files in os.walk(f"{out}/collection") if any(f.endswith(".parquet") for f in files)]
-    assert len(versions) == 2
-    assert [r.student_name for r in intake.current_collection(spark, out).collect()] == ["N3"]
+    os.makedirs(intake._segment(out, 0, 2))
+    assert {r.pen for r in intake.current_collection(spark, out).collect()} == {"0", "1", "2"}
+
+
+def test_progress_over_many_small_batches(spark, sf0001):
+    """Whatever the batches, the figures equal those of all posts at once."""
+    posts = spark.read.parquet(f"{sf0001}/form_posts.parquet")
+    land, out = tempfile.mkdtemp(prefix="posts-"), tempfile.mkdtemp(prefix="intake-")
+    posts.repartition(5).write.mode("append").parquet(land)
+    roster = spark.read.parquet(f"{sf0001}/target_students.parquet")
+    intake.run_intake(spark, land, out, roster=roster, max_files_per_trigger=1, fanout=2)
+    assert intake.current_progress(spark, out).collect() == collection.collection_summary(spark, sf0001).collect()
+    assert sorted(intake.current_progress(spark, out, "districts").collect()) == sorted(collection.collection_by_district(spark, sf0001).collect())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracewell.plans import answers, collection, publish
 from tracewell.sources import tables as T
-from tracewell.workspace import job_dir
+from tracewell.workspace import current, job_dir
 
 
 def test_roster_load_round_trip(spark, sf001):
@@ -28,7 +28,7 @@ def test_roster_load_round_trip(spark, sf001):
 
 def test_district_shards_hold_one_district_each(spark, sf001):
     rows = collection.district_roster_shards(spark, sf001)
-    out = f"{job_dir(spark, 'roster_shards', sf001)}/shards"
+    out = current(spark, f"{job_dir(spark, 'roster_shards', sf001)}/shards")
     folders = [d for d in os.listdir(out) if d.startswith("district_folder=")]
     assert folders
     one = sorted(folders)[0]
@@ -41,7 +41,7 @@ def test_district_shards_hold_one_district_each(spark, sf001):
 def test_bi_fact_csv_matches_parquet(spark, sf001):
     fact = publish.bi_fact_export(spark, sf001)
     out = job_dir(spark, "bi_fact_export", sf001)
-    csv_rows = T.read_csv_export(spark, f"{out}/fact/csv", fact.schema)
+    csv_rows = T.read_csv_export(spark, current(spark, f"{out}/fact/csv"), fact.schema)
     assert csv_rows.exceptAll(fact).count() == 0 and fact.exceptAll(csv_rows).count() == 0
     assert not {"address", "mobile_no", "current_status", "remark"} & set(csv_rows.columns)
     assert fact.count() == T.survey_responses(spark, sf001).count()

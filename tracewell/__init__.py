@@ -8,5 +8,8 @@ form submission per student current from a stream of posts.
 Every job is a chain of ``DataFrame -> DataFrame`` functions over whole tables.
 """
 
+# Stored results are used again only by the version that made them; raise it when results change.
+__version__ = "0.3.0"
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tracewell.functions.rounding import pct_half_up
 from tracewell.functions.text import strip_ws
 from tracewell.operators.ordering import add_serial, add_serial_within
-from tracewell.operators.joins import bounded_broadcast
 from tracewell.sources.tables import ROSTER_COLUMNS
 
 NOT_RECORDED = "Not recorded"
@@ -59,25 +58,9 @@ def filter_roster(roster: DataFrame, district: str, school: str = "") -> DataFra
     return add_serial(r, [F.collate(F.col("student_name"), "UNICODE"), F.col("row_id")], out="position")
 
 
-def page(roster: DataFrame, collection: DataFrame, offset: int = 0, limit: int = 0,
-         default_limit: int = 10_000) -> DataFrame:
-    """Roster rows at positions [offset, offset + limit) in row_id order, with status.
-
-    Only the ids are numbered over the whole roster. They give the page's first and last
-    id, so that the scan for the page itself reads no other rows."""
-    offset = max(int(offset), 0)
-    limit = int(limit) if limit and int(limit) > 0 else default_limit
-    on_page = (F.col("position") >= offset) & (F.col("position") < offset + limit)
-    ids = add_serial(roster.select("row_id"), ["row_id"], out="position", start=0)
-    low, high = ids.where(on_page).agg(F.min("row_id"), F.max("row_id")).first()
-    before = ids.where(F.col("row_id") < low).count() if low is not None else 0
-    near = trim_all(roster.where(F.col("row_id").between(low, high)))
-    window = add_serial(near, ["row_id"], out="position", start=before).where(on_page)
-    # Only the page's PENs are looked up: the collection is narrowed by a
-    # semi-join against them (at most `limit` keys) before the status join.
-    pens = window.select("pen").where(F.col("pen") != "").distinct()
-    wanted = collection.join(bounded_broadcast(pens, bound=window), "pen", "left_semi")
-    return with_status(window, wanted)
+def with_position(roster: DataFrame) -> DataFrame:
+    """Trimmed roster rows with their position, from 0, in row_id order."""
+    return add_serial(trim_all(roster), ["row_id"], out="position", start=0)
 
 
 def school_directory(roster: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracewell.operators import collection as CO
 from tracewell.operators import roster as RO
 from tracewell.sources import tables as T
-from tracewell.workspace import cut_lineage, job_dir, list_subdirs, write_replace
+from tracewell.workspace import current, cut_lineage, input_version, job_dir, path_exists, publish
 
 
 def shape_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -43,12 +43,9 @@ def submission_upsert(spark: SparkSession, root: str) -> DataFrame:
     )
     acc = triaged.where(F.col("reject_reason").isNull()).select(*CO.COLLECTION_COLUMNS)
     out = job_dir(spark, "collection", root)
-    # Every run writes a snapshot of its own, so readers of an earlier one go on.
-    snapshots = [int(name.partition("=")[2]) for name in list_subdirs(spark, f"{out}/collection")]
-    snapshot = f"{out}/collection/snapshot={max(snapshots, default=0) + 1:06d}"
-    write_replace(CO.upsert(None, acc), snapshot)
-    write_replace(CO.update_flags(acc.dropDuplicates(["seq"])), f"{out}/submission_updates")
-    write_replace(
+    snapshot = publish(CO.upsert(None, acc), f"{out}/collection")
+    publish(CO.update_flags(acc.dropDuplicates(["seq"])), f"{out}/submission_updates")
+    publish(
         triaged.where(F.col("reject_reason").isNotNull())
         .select("post_id", "received_at", "reject_reason", "body")
         .dropDuplicates(["post_id"]),
@@ -102,9 +99,41 @@ def form_school_list(spark: SparkSession, root: str) -> DataFrame:
     return RO.form_schools(T.target_students(spark, root)).select("district", "value", "udise", "school", "block", "position")
 
 
+PAGE_ROWS = 10_000
+PAGE_SCHEMA = "position long, row_id long, " + ", ".join(f"{c} string" for c in [*T.ROSTER_COLUMNS, *RO.STATUS_FIELDS])
+
+
+def _stored_pages(spark: SparkSession, root: str) -> str:
+    """The folder with a folder per page of the roster, in row_id order and with collected
+    status. It is written again only when the roster or the posts have changed."""
+    inputs = [T.table_path(root, name) for name in ("target_students", "form_posts")]
+    out = f"{job_dir(spark, 'roster_pages', root)}/input={input_version(spark, *inputs)}"
+    if current(spark, out) is None:
+        numbered = RO.with_position(T.target_students(spark, root))
+        pages = RO.with_status(numbered, collection(spark, root)).withColumn("page", F.floor(F.col("position") / PAGE_ROWS))
+        columns = ["position", "row_id", *T.ROSTER_COLUMNS, *RO.STATUS_FIELDS, "page"]
+        publish(pages.select(*columns).repartition("page").sortWithinPartitions("page", "position"), out, partition_by=["page"])
+    return current(spark, out)
+
+
+def roster_page_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store the roster as pages that clients load one by one; one row per page."""
+    pages = spark.read.schema(f"{PAGE_SCHEMA}, page long").parquet(_stored_pages(spark, root))
+    return pages.groupBy("page").agg(
+        F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"), F.count(F.lit(1)).alias("students"),
+        F.count_if(F.col("current_status") != "").alias("recorded"))
+
+
 def page_roster(spark: SparkSession, root: str, offset: int = 0, limit: int = 0) -> DataFrame:
-    p = RO.page(T.target_students(spark, root), collection(spark, root), offset, limit)
-    return p.select("position", "row_id", "district", "school", "pen", "student_name", *RO.STATUS_FIELDS)
+    """Roster rows at positions offset to offset + limit - 1, read from the stored pages
+    that hold them and no others."""
+    offset, limit = max(int(offset), 0), int(limit) if int(limit) > 0 else PAGE_ROWS
+    stored = _stored_pages(spark, root)
+    folders = [f"{stored}/page={page}" for page in range(offset // PAGE_ROWS, (offset + limit - 1) // PAGE_ROWS + 1)]
+    found = [folder for folder in folders if path_exists(spark, folder)]
+    rows = spark.read.schema(PAGE_SCHEMA).parquet(*found) if found else spark.createDataFrame([], PAGE_SCHEMA)
+    asked = rows.where((F.col("position") >= offset) & (F.col("position") < offset + limit))
+    return asked.select("position", "row_id", "district", "school", "pen", "student_name", *RO.STATUS_FIELDS)
 
 
 def school_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -148,8 +177,7 @@ def roster_load(spark: SparkSession, root: str) -> DataFrame:
     district reads alone), replacing any earlier copy; return what was stored."""
     r = RO.trim_keys(T.target_students(spark, root))
     out = f"{job_dir(spark, 'roster', root)}/roster"
-    write_replace(_by_district_ranges(r), out, partition_by=["district"])
-    return _read_by_district(spark, out, "parquet")
+    return _read_by_district(spark, publish(_by_district_ranges(r), out, partition_by=["district"]), "parquet")
 
 
 def district_roster_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -158,8 +186,7 @@ def district_roster_shards(spark: SparkSession, root: str) -> DataFrame:
     out = f"{job_dir(spark, 'roster_shards', root)}/shards"
     # The folder is named by a copy, so every object keeps its district.
     rows = _by_district_ranges(r).withColumn("district_folder", F.col("district"))
-    write_replace(rows, out, fmt="json", partition_by=["district_folder"])
-    return _read_by_district(spark, out, "json")
+    return _read_by_district(spark, publish(rows, out, fmt="json", partition_by=["district_folder"]), "json")
 
 
 def _by_district_ranges(roster: DataFrame) -> DataFrame:

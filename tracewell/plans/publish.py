@@ -24,7 +24,7 @@ from tracewell.plans import answers as A
 from tracewell.plans import sheet as SH
 from tracewell.sources import tables as T
 from tracewell.sources.workbook import ANSWER_COLUMNS, ROLE_ORDER
-from tracewell.workspace import cut_lineage, job_dir, path_exists, single_file, write_replace
+from tracewell.workspace import current, cut_lineage, job_dir, publish, single_file, write_replace
 
 
 def _rules(spark: SparkSession, root: str) -> RulePack:
@@ -41,12 +41,11 @@ def stored_labels(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "classify_exports", root)
     survey = T.survey_responses(spark, root).withColumn("given_category", F.col("status_category"))
     labelled = C.classify(survey, _rules(spark, root), T.confirmed_phrases(spark, root))
-    write_replace(labelled, f"{out}/classified")
-    stored = spark.read.parquet(f"{out}/classified")
+    stored = spark.read.parquet(publish(labelled, f"{out}/classified"))
     members = C.split_buckets(stored, keep_all=True)
-    write_replace(members, f"{out}/subsets", partition_by=["subset"])
-    write_replace(A.report_summary_from(stored), f"{out}/report_summary")
-    write_replace(A.district_pivot_from(stored), f"{out}/district_pivot")
+    publish(members, f"{out}/subsets", partition_by=["subset"])
+    publish(A.report_summary_from(stored), f"{out}/report_summary")
+    publish(A.district_pivot_from(stored), f"{out}/district_pivot")
     return stored
 
 
@@ -54,17 +53,18 @@ def classify_exports(spark: SparkSession, root: str) -> DataFrame:
     return stored_labels(spark, root).select("row_id", "source_file", "status_category", "willingness_category", "death_flag")
 
 
-def _write_csv_and_parquet(df: DataFrame, path: str) -> None:
-    write_replace(df, f"{path}/parquet")
-    write_replace(df, f"{path}/csv", fmt="csv", header="true", encoding="UTF-8", escape='"',
-                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+def _write_csv_and_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Publish a table in both formats and return it as stored."""
+    stored = df.sparkSession.read.parquet(publish(df, f"{path}/parquet"))
+    publish(stored, f"{path}/csv", fmt="csv", header="true", encoding="UTF-8", escape='"',
+            ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    return stored
 
 
 def _export_fact(fact: DataFrame, out: str) -> DataFrame:
     """Write a BI fact table and its per-district rates, each as CSV (header, UTF-8) and
     Parquet. No address, phone, status or remark text is written."""
-    _write_csv_and_parquet(fact, f"{out}/fact")
-    stored = fact.sparkSession.read.parquet(f"{out}/fact/parquet")
+    stored = _write_csv_and_parquet(fact, f"{out}/fact")
     _write_csv_and_parquet(A.rates_from_fact(stored), f"{out}/district_rates")
     return stored.select(*fact.columns)
 
@@ -101,8 +101,7 @@ def template_feed_export(spark: SparkSession, root: str, labelled: DataFrame | N
     out = f"{job_dir(spark, 'template_feed', root)}/feed"
     labelled = labelled if labelled is not None else A.labelled(spark, root)
     feed = A.template_feed(labelled, _rules(spark, root), T.district_aliases(spark, root))
-    write_replace(feed, out)
-    return spark.read.parquet(out).select(*A.TEMPLATE_COLUMNS)
+    return spark.read.parquet(publish(feed, out)).select(*A.TEMPLATE_COLUMNS)
 
 
 # ---- master raw and tracking layouts -------------------------------------------------------------
@@ -165,8 +164,7 @@ def master_raw_path(spark: SparkSession, root: str) -> str:
 
 def master_raw_publish(spark: SparkSession, root: str) -> DataFrame:
     out = master_raw_path(spark, root)
-    write_replace(master_raw_of(cut_lineage(SH.reconciled(spark, root)), _rules(spark, root)), out)
-    return spark.read.parquet(out).select(*A.TEMPLATE_COLUMNS)
+    return spark.read.parquet(publish(master_raw_of(SH.reconciled(spark, root), _rules(spark, root)), out)).select(*A.TEMPLATE_COLUMNS)
 
 
 TRACKING_COLUMNS = [
@@ -249,11 +247,10 @@ def tracking_template(spark: SparkSession, root: str) -> DataFrame:
     """Recode the stored master raw table (hand edits included) into the
     tracking layout; the master raw table is published first if absent."""
     src = master_raw_path(spark, root)
-    if not path_exists(spark, src):
+    if current(spark, src) is None:
         master_raw_publish(spark, root)
     out = f"{job_dir(spark, 'tracking', root)}/tracking"
-    write_replace(tracking_of(spark.read.parquet(src)), out)
-    return spark.read.parquet(out).select(*TRACKING_COLUMNS)
+    return spark.read.parquet(publish(tracking_of(spark.read.parquet(current(spark, src))), out)).select(*TRACKING_COLUMNS)
 
 
 # ---- dashboard document --------------------------------------------------------------------------
@@ -308,26 +305,15 @@ def document_of(rec: DataFrame, rules: RulePack, aliases: DataFrame, generated_a
     )
 
 
-REPORT_COLUMNS = ["bucket", "willingness", "district_name", "gender", "category", "class_name", "current_status",
-                  "remark"]
-
-
-def reconciled_for_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The reconciled rows narrowed to what the reports read, checkpointed once
-    to the shared folder so the five report parts do not each re-run the
-    reconciliation."""
-    return cut_lineage(SH.reconciled(spark, root).select(*REPORT_COLUMNS))
-
-
 def dashboard_document(spark: SparkSession, root: str, generated_at: datetime | None = None) -> DataFrame:
     """Write the dashboard as one JSON object and return it. Row-level records
     are published separately by redact_records."""
-    rec = reconciled_for_reports(spark, root)
+    rec = SH.reconciled(spark, root)
     doc = document_of(rec, _rules(spark, root), T.district_aliases(spark, root), generated_at)
     out = job_dir(spark, "dashboard", root)
     micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    write_replace(doc.coalesce(1), f"{out}/document", fmt="json", timestampFormat=micros)
-    return spark.read.schema(doc.schema).option("timestampFormat", micros).json(f"{out}/document")
+    written = publish(doc.coalesce(1), f"{out}/document", fmt="json", timestampFormat=micros)
+    return spark.read.schema(doc.schema).option("timestampFormat", micros).json(written)
 
 
 # ---- leaderboard download ------------------------------------------------------------------------
@@ -371,8 +357,7 @@ def _publish_tabs(spark: SparkSession, out: str, tabs: dict[str, DataFrame]) ->
     what was written."""
     manifest = None
     for name, df in tabs.items():
-        write_replace(df, f"{out}/{name}")
-        part = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+        part = spark.read.parquet(publish(df, f"{out}/{name}")).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("tab"), "rows"
         )
         manifest = part if manifest is None else manifest.unionByName(part)
@@ -403,13 +388,13 @@ def officer_tabs(rec: DataFrame, rules: RulePack, aliases: DataFrame, master: Da
 
 
 def dashboard_sheet_publish(spark: SparkSession, root: str) -> DataFrame:
-    rec = SH.stored_reconciled(spark, root)
+    rec = SH.reconciled(spark, root)
     tabs = dashboard_tabs(rec, _rules(spark, root), T.district_aliases(spark, root))
     return _publish_tabs(spark, f"{job_dir(spark, 'dashboard_sheet', root)}", tabs)
 
 
 def district_reason_sheets(spark: SparkSession, root: str) -> DataFrame:
-    rec = SH.stored_reconciled(spark, root)
+    rec = SH.reconciled(spark, root)
     tabs = officer_tabs(rec, _rules(spark, root), T.district_aliases(spark, root), T.district_master(spark, root))
     return _publish_tabs(spark, f"{job_dir(spark, 'officer_sheets', root)}", tabs)
 
@@ -430,23 +415,18 @@ def nightly_refresh(spark: SparkSession, root: str, generated_at: datetime | Non
     count("classify", "classified", labelled)
     count("bi_export", "fact", bi_fact_export(spark, root, C.prefer_given(labelled)))
     count("template", "feed", template_feed_export(spark, root, labelled))
-    rec = SH.stored_reconciled(spark, root)
+    rec = SH.reconciled(spark, root)
     count("reconcile", "reconciled", rec)
     out = job_dir(spark, "nightly", root)
     doc = document_of(rec, rules, aliases, generated_at)
-    write_replace(doc.coalesce(1), f"{out}/dashboard_document", fmt="json")
-    count("dashboard", "document", spark.read.json(f"{out}/dashboard_document"))
-    records_path = f"{out}/records"
-    write_replace(SH.redact(rec), records_path)
-    count("dashboard", "records", spark.read.parquet(records_path))
+    count("dashboard", "document", spark.read.json(publish(doc.coalesce(1), f"{out}/dashboard_document", fmt="json")))
+    count("dashboard", "records", spark.read.parquet(publish(SH.redact(rec), f"{out}/records")))
     dash = _publish_tabs(spark, f"{out}/dashboard_sheet", dashboard_tabs(rec, rules, aliases))
     off = _publish_tabs(spark, f"{out}/officer_sheets", officer_tabs(rec, rules, aliases, T.district_master(spark, root)))
-    mr_path = master_raw_path(spark, root)
-    write_replace(master_raw_of(rec, rules), mr_path)
-    count("master_raw", "master_raw", spark.read.parquet(mr_path))
-    tr_path = f"{job_dir(spark, 'tracking', root)}/tracking"
-    write_replace(tracking_of(spark.read.parquet(mr_path)), tr_path)
-    count("tracking", "tracking", spark.read.parquet(tr_path))
+    master_raw = spark.read.parquet(publish(master_raw_of(rec, rules), master_raw_path(spark, root)))
+    count("master_raw", "master_raw", master_raw)
+    tracking = publish(tracking_of(master_raw), f"{job_dir(spark, 'tracking', root)}/tracking")
+    count("tracking", "tracking", spark.read.parquet(tracking))
     manifest = steps[0]
     for s in steps[1:]:
         manifest = manifest.unionByName(s)

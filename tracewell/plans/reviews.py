@@ -13,7 +13,7 @@ from tracewell.operators import standardize as S
 from tracewell.plans import sheet as SH
 from tracewell.sources import tables as T
 from tracewell.sources.workbook import PARTITION_ROLES
-from tracewell.workspace import cut_lineage, job_dir, write_replace
+from tracewell.workspace import cut_lineage, job_dir, publish
 
 # Label column -> its name in the report.
 LABELS = {"status_category": "status", "willingness_category": "willingness", "death_flag": "death"}
@@ -33,7 +33,7 @@ def rule_change_report(spark: SparkSession, root: str, rules: DataFrame, phrases
     counts = both.select(F.inline(status)).groupBy("status_category").agg(
         *[F.count_if(F.col("side") == side).alias(side) for side in ("before", "after")]
     )
-    write_replace(counts, f"{job_dir(spark, 'rule_change_report', root)}/status_counts")
+    publish(counts, f"{job_dir(spark, 'rule_change_report', root)}/status_counts")
     same = [F.col(f"{name}_before").eqNullSafe(F.col(f"{name}_after")) for name in LABELS.values()]
     return both.where(~(same[0] & same[1] & same[2]))
 
@@ -46,7 +46,7 @@ def classifier_agreement(spark: SparkSession, root: str) -> DataFrame:
     both = cut_lineage(
         labelled.select("row_id", "reviewer_label", F.col("status_category").alias("classifier_label"), "current_status", "remark")
     )
-    write_replace(both.where("reviewer_label != classifier_label"), f"{job_dir(spark, 'classifier_agreement', root)}/differences")
+    publish(both.where("reviewer_label != classifier_label"), f"{job_dir(spark, 'classifier_agreement', root)}/differences")
     pairs = both.groupBy("reviewer_label", "classifier_label").agg(F.count(F.lit(1)).alias("answers"))
     of_label = F.sum("answers").over(Window.partitionBy("reviewer_label"))
     return pairs.withColumn("share", F.col("answers") / of_label)

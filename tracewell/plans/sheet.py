@@ -18,7 +18,7 @@ from tracewell.operators.reasons import reason_for_bucket
 from tracewell.operators.reports import bucket_counts
 from tracewell.sources import tables as T
 from tracewell.sources import workbook as WB
-from tracewell.workspace import cut_lineage, job_dir, write_replace
+from tracewell.workspace import current, cut_lineage, input_version, job_dir, publish
 
 
 def _rules(spark: SparkSession, root: str) -> RulePack:
@@ -30,7 +30,17 @@ def records(spark: SparkSession, root: str, with_labels: bool = False) -> DataFr
 
 
 def reconciled(spark: SparkSession, root: str) -> DataFrame:
-    return RC.reconcile(records(spark, root), _rules(spark, root))
+    """One row per answer with all answer columns. The sheet is reconciled once and stored
+    with the counts per workbook and the unmatched death entries; as long as the sheet and
+    the rules stay the same, every report reads the stored table."""
+    inputs = [T.table_path(root, name) for name in ("tab_cells", "rule_patterns")]
+    out = f"{job_dir(spark, 'reconciled', root)}/input={input_version(spark, *inputs)}"
+    if current(spark, f"{out}/counts") is None:  # written last
+        recs = cut_lineage(records(spark, root))
+        rec = spark.read.parquet(publish(RC.reconcile(recs, _rules(spark, root)), f"{out}/reconciled"))
+        unmatched = publish(RC.unmatched_deaths(RC.with_match_key(recs)), f"{out}/unmatched_deaths")
+        publish(counts_of(recs, rec, spark.read.parquet(unmatched)), f"{out}/counts")
+    return spark.read.parquet(current(spark, f"{out}/reconciled"))
 
 
 # ---- grid and overlay ----------------------------------------------------------------------------
@@ -80,20 +90,8 @@ def unmatched_deaths(spark: SparkSession, root: str) -> DataFrame:
     return RC.unmatched_deaths(RC.with_match_key(records(spark, root)))
 
 
-def stored_reconciled(spark: SparkSession, root: str) -> DataFrame:
-    """Reconcile once and store the rows with all answer columns, the counts per
-    workbook and the unmatched death entries; reports read the stored table."""
-    out = job_dir(spark, "reconciled", root)
-    recs = cut_lineage(records(spark, root))
-    write_replace(RC.reconcile(recs, _rules(spark, root)), f"{out}/reconciled")
-    rec = spark.read.parquet(f"{out}/reconciled")
-    write_replace(RC.unmatched_deaths(RC.with_match_key(recs)), f"{out}/unmatched_deaths")
-    write_replace(counts_of(recs, rec, spark.read.parquet(f"{out}/unmatched_deaths")), f"{out}/counts")
-    return rec
-
-
 def reconcile_sheet(spark: SparkSession, root: str) -> DataFrame:
-    return stored_reconciled(spark, root).select("workbook", "tab", "row_no", "bucket", "willingness")
+    return reconciled(spark, root).select("workbook", "tab", "row_no", "bucket", "willingness")
 
 
 def reason_mismatch_report(spark: SparkSession, root: str) -> DataFrame:

@@ -6,24 +6,22 @@ parsed with a fixed schema and triaged; rejected posts go to a quarantine
 folder for that batch; accepted ones are merged into the collection with the
 same latest-per-PEN rule as the batch job.
 
-Storage. The collection is split into BUCKETS buckets by a hash of the PEN.
-Batch N rewrites only the buckets its posts touch, into ``collection/batch=N``,
-and writes a manifest ``manifest/batch=N`` naming, for every bucket, the batch
-folder holding its current version. A reader takes the newest complete
-manifest, so the collection as of batch N is a new snapshot that never
-overwrites one being read, and a batch costs in proportion to the buckets it
-touches, not to the whole table. The newest two snapshots stay readable; older
-bucket versions that the running stream wrote itself are removed as it goes on.
-
-Progress. The summary, district and reason figures are kept as counts. For the
-students a batch changes, their previous rows (read from the touched buckets)
-count -1 and their new rows +1, so a resubmission moves a student out of the
-old bucket; the new figures are the previous ones plus these deltas.
+Storage. Batch N writes one segment, ``collection/segment=N-N``: the newest accepted row of
+each PEN in that batch, so it writes in proportion to its own posts. Readers merge the
+segments that together cover all batches. Whenever FANOUT, FANOUT ** 2, ... batches are
+complete, their segments are merged into one that covers the same batches; readers go on
+using the parts until it is complete, so every reader sees one consistent state. A row is
+rewritten once per power of FANOUT, and few segments are left to merge on reading. The
+newest two snapshots stay readable; segments of the running stream that neither of them
+needs are removed as it goes on.
+
+Progress. The summary, district and reason figures are kept as counts. For the students a
+batch changes, their previous rows count -1 and their new rows +1, so a resubmission moves a
+student out of the old bucket; the new figures are the previous ones plus these deltas.
 
 Restarts and replays. The stream checkpoint records which files each batch
 read, so a restart neither loses nor repeats posts. A batch that runs again
-after a crash rewrites only its own folders (keyed by batch id) from the
-previous batch's manifest, and the merge is a max over (updated_at, seq), so
+after a crash rewrites only its own folders (keyed by batch id), and the merge is a max over (updated_at, seq), so
 duplicate deliveries, client retries and late posts give the same rows whatever
 the batch boundaries. State is kept for every PEN and never expires.
 """
@@ -39,7 +37,8 @@ from tracewell.operators import collection as CO
 from tracewell.sources.tables import FORM_POSTS_SCHEMA
 from tracewell.workspace import list_subdirs, path_exists, remove_folder, write_replace
 
-BUCKETS = 64
+FANOUT = 8
+SEGMENT_PREFIX = "segment="
 BATCH_PREFIX = "batch="
 
 SUMMARY_COUNTS = ["collected", "studying", "not_studying", "deceased", "willing", "unwilling", "mode_regular",
@@ -50,10 +49,6 @@ def _name(batch_id: int) -> str:
     return f"{BATCH_PREFIX}{batch_id:012d}"
 
 
-def bucket_of(pen_col: Column) -> Column:
-    return F.pmod(F.xxhash64(pen_col), F.lit(BUCKETS)).cast("int")
-
-
 def _batches(spark: SparkSession, base: str, before: int | None = None) -> list[int]:
     """Batch ids under base, newest first."""
     ids = []
@@ -72,21 +67,36 @@ def _latest(spark: SparkSession, base: str, before: int | None = None) -> int |
     return next((b for b in _batches(spark, base, before) if path_exists(spark, f"{base}/{_name(b)}/_SUCCESS")), None)
 
 
-def read_manifest(spark: SparkSession, out: str, before: int | None = None) -> dict[int, int]:
-    """bucket -> batch id of its current version (at most BUCKETS entries)."""
-    bid = _latest(spark, f"{out}/manifest", before)
-    if bid is None:
-        return {}
-    rows = spark.read.parquet(f"{out}/manifest/{_name(bid)}").collect()
-    return {int(r.bucket): int(r.batch_id) for r in rows}
+def _segment(out: str, first: int, last: int) -> str:
+    return f"{out}/collection/{SEGMENT_PREFIX}{first:012d}-{last:012d}"
 
 
-def _read_buckets(spark: SparkSession, out: str, versions: dict[int, int]) -> DataFrame | None:
-    paths = [f"{out}/collection/{_name(b)}/bucket={k}" for k, b in sorted(versions.items())]
-    if not paths:
-        return None
-    df = spark.read.schema(CO.collection_schema()).option("basePath", f"{out}/collection").parquet(*paths)
-    return df.select(*CO.COLLECTION_COLUMNS)
+def segments_up_to(spark: SparkSession, out: str, last: int, first: int = 0) -> list[tuple[int, int]]:
+    """The fewest complete segments, newest first, that together hold batches first to last."""
+    names = [n[len(SEGMENT_PREFIX):] for n in list_subdirs(spark, f"{out}/collection") if n.startswith(SEGMENT_PREFIX)]
+    found, chosen = [tuple(map(int, n.split("-"))) for n in names], []
+    while last >= first:
+        ending = sorted(s for s in found if s[1] == last and s[0] >= first)
+        whole = next((s for s in ending if path_exists(spark, f"{_segment(out, *s)}/_SUCCESS")), None)
+        if whole is None:
+            raise RuntimeError(f"no complete segment in {out}/collection ends with batch {last}")
+        chosen.append(whole)
+        last = whole[0] - 1
+    return chosen
+
+
+def newest_batch(spark: SparkSession, out: str) -> int:
+    """The newest batch whose rows are stored; -1 if there is none."""
+    names = [n for n in list_subdirs(spark, f"{out}/collection") if n.startswith(SEGMENT_PREFIX)]
+    ends = {int(n.split("-")[1]): n for n in names if path_exists(spark, f"{out}/collection/{n}/_SUCCESS")}
+    return max(ends, default=-1)
+
+
+def _read_segments(spark: SparkSession, out: str, segments: list[tuple[int, int]]) -> DataFrame:
+    """The segments' rows, not merged yet."""
+    if not segments:
+        return spark.createDataFrame([], CO.collection_schema())
+    return spark.read.schema(CO.collection_schema()).parquet(*[_segment(out, *s) for s in segments])
 
 
 def read_posts_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
@@ -157,10 +167,10 @@ def _add(prev: DataFrame | None, delta: DataFrame, keys: list[str], counts: list
     return delta.groupBy(*keys).agg(*sums) if keys else delta.agg(*sums)
 
 
-def make_batch_writer(out: str, roster: DataFrame | None = None):
-    """foreachBatch function: triage, quarantine, merge touched buckets, write
-    the manifest, and (with a roster) update the progress figures."""
-    written: set[tuple[int, int]] = set()  # (batch, bucket) versions of this run that still exist
+def make_batch_writer(out: str, roster: DataFrame | None = None, fanout: int = FANOUT):
+    """foreachBatch function: triage, quarantine, store the batch's segment, update the
+    progress figures (with a roster), and merge segments that are due."""
+    written: set[tuple[int, int]] = set()  # segments of this run that still exist
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -175,49 +185,36 @@ def make_batch_writer(out: str, roster: DataFrame | None = None):
                 .dropDuplicates(["post_id"]),
                 f"{out}/rejects/{_name(batch_id)}",
             )
-            accepted = (
-                triaged.where(F.col("reject_reason").isNull())
-                .select(*CO.COLLECTION_COLUMNS)
-                .withColumn("bucket", bucket_of(F.col("pen")))
-            )
-            # Which buckets this batch touches: at most BUCKETS small ints.
-            touched = sorted(int(r.bucket) for r in accepted.select("bucket").distinct().collect())
-            manifest = read_manifest(spark, out, before=batch_id)
-            prev_versions = {k: manifest[k] for k in touched if k in manifest}
-            prev = _read_buckets(spark, out, prev_versions)
-            merged = CO.upsert(prev, accepted).withColumn("bucket", bucket_of(F.col("pen")))
-            write_replace(merged.repartition("bucket"), f"{out}/collection/{_name(batch_id)}", partition_by=["bucket"])
-            new_manifest = dict(manifest)
-            new_manifest.update({k: batch_id for k in touched})
-            write_replace(
-                spark.createDataFrame(sorted(new_manifest.items()), "bucket int, batch_id long").coalesce(1),
-                f"{out}/manifest/{_name(batch_id)}",
-            )
-            if roster is not None:
-                _update_progress(spark, out, batch_id, accepted, prev, roster)
-            # A replay of this batch, or a reader of the previous one, needs the versions before it.
-            written.update((batch_id, k) for k in touched)
-            current = {(b, k) for versions in (manifest, new_manifest) for k, b in versions.items()}
-            for b, k in written - current:
-                remove_folder(spark, f"{out}/collection/{_name(b)}/bucket={k}")
-            written.intersection_update(current)
+            accepted = CO.latest_per_pen(triaged.where(F.col("reject_reason").isNull()))
+            write_replace(accepted, _segment(out, batch_id, batch_id))
         finally:
             triaged.unpersist()
+        before = segments_up_to(spark, out, batch_id - 1)
+        if roster is not None:
+            _update_progress(spark, out, batch_id, before, roster)
+        width = 1
+        while (batch_id + 1) % (width * fanout) == 0:
+            width *= fanout
+        first = batch_id + 1 - width
+        if width > 1:
+            parts = _read_segments(spark, out, segments_up_to(spark, out, batch_id, first))
+            write_replace(CO.latest_per_pen(parts), _segment(out, first, batch_id))
+        # A replay of this batch, or a reader of the one before, needs the segments before it.
+        written.update({(batch_id, batch_id), (first, batch_id)})
+        needed = {*before, *segments_up_to(spark, out, batch_id)}
+        for segment in written - needed:
+            remove_folder(spark, _segment(out, *segment))
+        written.intersection_update(needed)
 
     return write_batch
 
 
-def _update_progress(spark, out, batch_id, accepted, prev, roster) -> None:
+def _update_progress(spark: SparkSession, out: str, batch_id: int, before: list[tuple[int, int]], roster: DataFrame) -> None:
     """Progress figures after this batch = figures before it + deltas of the
     students it changed (old row -1, new row +1)."""
-    changed_pens = accepted.select("pen").distinct()
-    # A batch of rejected posts only leaves no file to take a schema from.
-    stored = spark.read.schema(CO.collection_schema()).parquet(f"{out}/collection/{_name(batch_id)}")
-    new_rows = stored.join(changed_pens, "pen", "left_semi")
-    parts = [_contributions(new_rows, +1)]
-    if prev is not None:
-        parts.append(_contributions(prev.join(changed_pens, "pen", "left_semi"), -1))
-    c = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    changed = _read_segments(spark, out, [(batch_id, batch_id)])
+    old = CO.latest_per_pen(_read_segments(spark, out, before).join(changed.select("pen"), "pen", "left_semi"))
+    c = _contributions(CO.upsert(old, changed), +1).unionByName(_contributions(old, -1))
     base = _latest(spark, f"{out}/progress/summary", before=batch_id)
 
     def prev_table(name):
@@ -245,12 +242,12 @@ def _update_progress(spark, out, batch_id, accepted, prev, roster) -> None:
 
 def run_intake(spark: SparkSession, source_dir: str, out: str, glob: str = "*.parquet",
                roster: DataFrame | None = None, max_files_per_trigger: int | None = None,
-               available_now: bool = True, processing_time: str | None = None):
+               available_now: bool = True, processing_time: str | None = None, fanout: int = FANOUT):
     """Start (or resume, from out/_checkpoint) the intake stream. With
     available_now the call returns once every file present has been read;
     otherwise the running query is returned."""
     stream = read_posts_stream(spark, source_dir, glob, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(make_batch_writer(out, roster)).option(
+    writer = stream.writeStream.foreachBatch(make_batch_writer(out, roster, fanout)).option(
         "checkpointLocation", f"{out}/_checkpoint"
     )
     if available_now:
@@ -262,10 +259,8 @@ def run_intake(spark: SparkSession, source_dir: str, out: str, glob: str = "*.pa
 
 def current_collection(spark: SparkSession, out: str) -> DataFrame:
     """The collection as of the newest complete batch."""
-    df = _read_buckets(spark, out, read_manifest(spark, out))
-    if df is None:
-        return spark.createDataFrame([], CO.collection_schema())
-    return df
+    segments = segments_up_to(spark, out, newest_batch(spark, out))
+    return CO.latest_per_pen(_read_segments(spark, out, segments))
 
 
 def current_rejects(spark: SparkSession, out: str) -> DataFrame:

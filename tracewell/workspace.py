@@ -12,6 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracewell import __version__
+
 OUTPUT_DIR_KEY = "spark.tracewell.output.dir"
 
 
@@ -60,9 +62,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+VERSION_PREFIX = "version="
+
+
+def publish(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None, **options) -> str:
+    """Write a table as a new version under path and return the version's folder.
+
+    A version counts once its ``_SUCCESS`` file is there, which Spark writes last. Readers
+    of ``current`` therefore see the earlier table as a whole while a rerun writes, and
+    after one that failed. Earlier versions stay, for readers that still use them, until
+    whoever runs the jobs removes them."""
+    taken = [int(name[len(VERSION_PREFIX):]) for name in list_subdirs(df.sparkSession, path) if name.startswith(VERSION_PREFIX)]
+    folder = f"{path}/{VERSION_PREFIX}{max(taken, default=0) + 1:06d}"
+    writer = df.write.format(fmt).options(**options)
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(folder)
+    return folder
+
+
+def current(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version under path."""
+    versions = [name for name in list_subdirs(spark, path) if name.startswith(VERSION_PREFIX)]
+    return next((f"{path}/{v}" for v in reversed(versions) if path_exists(spark, f"{path}/{v}/_SUCCESS")), None)
+
+
 def write_replace(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                   **options) -> None:
-    """Write a table, replacing whatever an earlier run left at path."""
+    """Write a folder that belongs to one step alone, such as one batch of a stream;
+    the step may run again after a crash."""
     w = df.write.mode("overwrite").format(fmt)
     for k, v in options.items():
         w = w.option(k, v)
@@ -82,6 +108,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Digest of the names, sizes and times of all files of the tables at paths, and of
+    this library's version. It changes whenever one of them does."""
+    found = [__version__]
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def file_version(spark: SparkSession, path: str) -> str | None:
     """Size and time of a single file; None for a folder."""
     fs, p = _fs(spark, path)
