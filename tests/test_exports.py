@@ -26,7 +26,7 @@ def test_read_exports_with_header_variants(spark, sf001):
     with open(os.path.join(b, "south.csv"), "w", encoding="utf-8") as f:
         f.write("District Name,Student Name,Current Status (Study/Not Study),Remarks,Last Class,Social Category\n")
         f.write("SEVLAR DEHAT,Gita,not interested,,10th,OBC\n")
-    df = read_survey_csv(spark, [a, b])
+    df = read_survey_csv(spark, d)
     rows = {r.student_name: r for r in df.collect()}
     assert set(df.columns) >= {"row_id", "source_file", "current_status", "remark", "class_name", "category"}
     assert rows["राम कुमार"].mobile_no == "0987654321"
@@ -34,7 +34,7 @@ def test_read_exports_with_header_variants(spark, sf001):
     assert rows["राम कुमार"].class_name == "IX"
     assert rows["Sita"].remark == 'said "no"'
     assert rows["Gita"].current_status == "not interested" and rows["Gita"].category == "OBC"
-    assert rows["Gita"].class_name == "10th" and rows["Gita"].mobile_no is None
+    assert rows["Gita"].class_name == "10th" and rows["Gita"].mobile_no == ""
     assert sorted(r.row_id for r in rows.values()) == [0, 1, 2]
     rules = RulePack.from_df(T.rule_patterns(spark, sf001))
     labelled = {r.student_name: r.status_category for r in C.classify(df, rules, None).collect()}

@@ -68,4 +68,5 @@ def test_pages_hold_the_roster_once_in_order(spark, sf0001, monkeypatch):
         assert [(r.position, r.row_id, r.student_name) for r in rows] == [(start + i, r.row_id, r.student_name.strip()) for i, r in enumerate(expected)]
         assert [(r.current_status, r.willing) for r in rows] == [(status[r.row_id].current_status, status[r.row_id].willing) for r in expected]
         folders = {os.path.dirname(f) for f in found.inputFiles()}
-        assert len(folders) <= (limit or 100) // 100 + 1
+        asked = range(start // 100, (start + (limit or 100) - 1) // 100 + 1)
+        assert len(folders) == len([page for page in asked if page < len(pages)])

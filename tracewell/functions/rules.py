@@ -85,9 +85,22 @@ class RulePack:
         return text.rlike(self.regex(pats, anchored))
 
     def first_match(self, text: Column, profile: str, family: str) -> Column:
-        """Label of the first rule, by ascending priority, found in text; else null."""
-        expr = None
+        """Label of the first rule, by ascending priority, found in text; else null.
+
+        Rules are searched by halves: one fused scan tells whether any rule of the first
+        half occurs. A text that no rule fits is scanned once, and any other one a number
+        of times that grows with the logarithm of the rules."""
+        runs: list[tuple[str, list[str]]] = []  # neighbouring rules with the same label
         for r in self.family(profile, family):
-            cond = text.rlike(r.pattern)
-            expr = F.when(cond, F.lit(r.label)) if expr is None else expr.when(cond, F.lit(r.label))
-        return F.lit(None).cast("string") if expr is None else expr
+            if not runs or runs[-1][0] != r.label:
+                runs.append((r.label, []))
+            runs[-1][1].append(r.pattern)
+
+        def found(some: list[tuple[str, list[str]]]) -> Column:
+            return text.rlike(self.regex([p for _, patterns in some for p in patterns]))
+
+        def pick(some: list[tuple[str, list[str]]]) -> Column:
+            half = len(some) // 2
+            return F.when(found(some[:half]), pick(some[:half])).otherwise(pick(some[half:])) if half else F.lit(some[0][0])
+
+        return F.when(found(runs), pick(runs)) if runs else F.lit(None).cast("string")

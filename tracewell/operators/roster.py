@@ -105,6 +105,25 @@ def duplicate_pens(roster: DataFrame) -> DataFrame:
     return g.where(F.col("rows") > 1)
 
 
+def roster_changes(old: DataFrame, new: DataFrame, collected: DataFrame) -> DataFrame:
+    """PENs that a new list adds, drops or changes, the columns in which they differ, and
+    whether the student has a field answer. A PEN's rows are compared as sets of trimmed
+    values, so order and repeats don't matter; blank PENs are left out."""
+    columns = sorted(c for c in ROSTER_COLUMNS if c != "pen")
+
+    def values(roster: DataFrame, side: str) -> DataFrame:
+        rows = trim_all(roster).where(F.col("pen") != "")
+        return rows.groupBy("pen").agg(F.struct(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).alias(side))
+
+    both = values(old, "old").join(values(new, "new"), "pen", "full")
+    differ = F.array_compact(F.array(*[F.when(F.col(f"old.{c}") != F.col(f"new.{c}"), F.lit(c)) for c in columns]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "dropped").when(F.size("changed_columns") > 0, "changed")
+    found = both.select("pen", "old", "new", differ.alias("changed_columns")).select("pen", change.alias("change"), "changed_columns")
+    answered = collected.select("pen", F.lit(True).alias("answered"))
+    return found.where("change is not null").join(answered, "pen", "left").select(
+        "pen", "change", "changed_columns", F.coalesce("answered", F.lit(False)).alias("field_answer"))
+
+
 def school_progress(roster_status: DataFrame) -> DataFrame:
     b = F.col("badge")
     g = roster_status.groupBy("district", "udise").agg(

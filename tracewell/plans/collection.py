@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tracewell.operators import collection as CO
 from tracewell.operators import roster as RO
 from tracewell.sources import tables as T
+from tracewell.sources.exports import read_roster_csv
 from tracewell.workspace import current, cut_lineage, input_version, job_dir, path_exists, publish
 
 
@@ -172,10 +173,23 @@ def duplicate_pen_report(spark: SparkSession, root: str) -> DataFrame:
     return RO.duplicate_pens(T.target_students(spark, root)).select("pen", "rows", "row_ids", "districts")
 
 
+def roster_update(spark: SparkSession, root: str, new_list: str) -> DataFrame:
+    """Replace the stored roster by a newly sent CSV list, and return which students it
+    adds, drops or changes compared with the target students."""
+    store_roster(spark, root, read_roster_csv(spark, new_list))
+    stored = _read_by_district(spark, current(spark, f"{job_dir(spark, 'roster', root)}/roster"), "parquet")
+    return RO.roster_changes(T.target_students(spark, root), stored, collection(spark, root))
+
+
 def roster_load(spark: SparkSession, root: str) -> DataFrame:
-    """Store the roster by trimmed district (one folder per district, so one
-    district reads alone), replacing any earlier copy; return what was stored."""
-    r = RO.trim_keys(T.target_students(spark, root))
+    """Store the target students; return what was stored."""
+    return store_roster(spark, root, T.target_students(spark, root))
+
+
+def store_roster(spark: SparkSession, root: str, roster: DataFrame) -> DataFrame:
+    """Store a roster by trimmed district (one folder per district, so one district reads
+    alone) in place of any earlier one; return what was stored."""
+    r = RO.trim_keys(roster)
     out = f"{job_dir(spark, 'roster', root)}/roster"
     return _read_by_district(spark, publish(_by_district_ranges(r), out, partition_by=["district"]), "parquet")
 

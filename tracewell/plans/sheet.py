@@ -95,10 +95,13 @@ def reconcile_sheet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reason_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    return reason_mismatches(reconciled(spark, root), _rules(spark, root))
+
+
+def reason_mismatches(rec: DataFrame, rules: RulePack) -> DataFrame:
     """Rows for which the dashboard's and the officers' reasons disagree. The dashboard
     merges wrong and switched-off numbers on purpose; that is no disagreement."""
-    rules = _rules(spark, root)
-    both = with_reason(with_reason(reconciled(spark, root), rules, "dashboard", "dashboard_reason"), rules, "detailed", "detailed_reason")
+    both = with_reason(with_reason(rec, rules, "dashboard", "dashboard_reason"), rules, "detailed", "detailed_reason")
     dashboard, detailed = F.col("dashboard_reason"), F.col("detailed_reason")
     merged = (dashboard == "Wrong Number / Switched Off") & detailed.isin("Wrong / Invalid Number", "Switched Off / Not Reachable")
     agree = dashboard.eqNullSafe(detailed) | F.coalesce(merged, F.lit(False))
