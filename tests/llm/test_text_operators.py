@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -166,6 +167,26 @@ def test_widely_copied_tokens_are_examples(spark):
     assert {r.doc_id for r in found.where(F.size("spans") > 0).select("row.doc_id").collect()} == {9, 10}
 
 
+def test_examples_in_many_repositories_of_one_owner(spark):
+    # credentials made up for the test
+    rows = [(i, "see ghp_Z1y2X3w4V5u6T7s8R9q0 here", "owner") for i in range(6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert secrets.scan_secrets(df, max_repositories=5).where(F.size("spans") > 0).count() == 0
+    spans = [r.spans for r in secrets.scan_secrets(df, max_repositories=6).collect()]
+    assert [(len(s), s[0].owners, s[0].repositories, s[0].live) for s in spans] == [(1, 1, 6, True)] * 6
+
+
+def test_a_text_with_very_many_secrets(spark):
+    # credentials made up for the test
+    text = "é ".join(f"token=abc{i:06d} deadbeefdeadbeefdeadbeef{i:06x}\n" for i in range(12_000))
+    start = time.monotonic()
+    row = secrets.scan_secrets(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")).select(
+        F.size("spans").alias("n"), F.try_element_at("spans", F.lit(-1)).alias("last"), secrets.redact(F.col("row.text"), F.col("spans")).alias("masked")).first()
+    assert time.monotonic() - start < 60
+    assert row.n == 24_000 and text[row.last.start : row.last.end] == f"deadbeefdeadbeefdeadbeef{11_999:06x}"
+    assert row.masked == "é ".join(["token=<secret> <secret>\n"] * 12_000)
+
+
 def test_language_on_held_out_documents(documents, spark):
     held = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     model = language.train(documents.where(~held))

@@ -3,16 +3,20 @@
 Three fixed patterns find assignments, access keys and hex keys. Beside them, long
 mixed tokens are candidates only: a real credential stays with its owner, while an
 example from a manual is copied widely. So every candidate's hash is counted over
-distinct repositories and distinct owners, and a mixed token is reported only if at
-most ``max_owners`` owners have it. Spans found by the fixed patterns always stay;
-their ``live`` flag carries the same verdict.
-
-Offsets are code points, end exclusive. Null and empty texts have no spans; a null
-owner counts as one owner. Equal texts get equal spans. Everything runs in the JVM.
+distinct repositories and distinct owners, and a mixed token is reported only if it is live:
+at most ``max_owners`` owners and ``max_repositories`` repositories have it. Spans found by
+the fixed patterns always stay; their ``live`` flag carries the same verdict.
+
+The patterns read each text once, and what they find is stored before it is judged. Offsets
+are code points, end exclusive; they are summed up in blocks, so a text with very many
+secrets costs little more than its length. Null and empty texts have no spans; a null owner
+counts as one owner. Equal texts get equal spans. An empty table gives an empty result.
+Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -35,78 +39,106 @@ PATTERNS = [
 MIXED = ("mixed", r"[A-Za-z0-9_-]{20,}", 0, 20)
 KINDS = [kind for kind, *_ in PATTERNS] + [MIXED[0]]
 MASK = "<secret>"
-_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+BLOCK = 100
+_FOUND = "array<struct<gap:int,size:int,value:string>>"
 
 
-def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Leftmost non-overlapping matches. The pieces between matches give the offsets."""
-    hits, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
-    zipped = F.arrays_zip(hits.alias("hit"), values.alias("value"), F.slice(F.split(text, pattern, -1), 1, F.size(hits)).alias("gap"))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body(value), with the value computed once."""
+    return F.transform(F.array(value), body)[0]
+
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["2"])
-        end = start + F.length(x["0"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), x["1"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+def _before(values: Column, fold: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array of int, all earlier values folded into one, from 0 on."""
+    def running(some: Column, start: Column) -> Column:
+        first = F.struct(start.alias("at"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(some, first, lambda s, x: F.struct(fold(s["at"], x).alias("at"), F.array_append(s["out"], s["at"]).alias("out")), lambda s: s["out"])
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    named = F.transform(zipped, lambda x: x.cast("struct<`0`:string,`1`:string,`2`:string>"))
-    spans = F.aggregate(named, first, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.length(s["value"]) >= least)).otherwise(
-        F.array().cast(_SPANS)
-    )
+    def in_blocks(v: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda i: F.slice(v, i, BLOCK))
+        return _let(blocks, lambda bs: F.flatten(F.zip_with(
+            bs, running(F.transform(bs, lambda b: F.aggregate(b, F.lit(0), lambda a, x: fold(a, x))), F.lit(0)), running)))
 
+    return _let(values, in_blocks)
 
-def find_spans(text: Column) -> Column:
-    """Spans of the fixed patterns, by start, then kind."""
-    return F.array_sort(F.concat(*[_matches(text, *p) for p in PATTERNS]))
+
+def _found(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
+    """Leftmost non-overlapping matches: the characters since the one before, those of the
+    match, and the secret in it."""
+    hits, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
+    sizes = F.zip_with(F.split(text, pattern, -1), hits, lambda gap, hit: F.when(hit.isNotNull(), F.struct(F.length(gap).alias("gap"), F.length(hit).alias("size"))))
+    found = F.zip_with(F.array_compact(sizes), values, lambda m, value: F.struct(m["gap"].alias("gap"), m["size"].alias("size"), value.alias("value")))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_FOUND))
 
 
-def _mixed_spans(text: Column) -> Column:
-    """Long tokens with a digit, a lower-case and an upper-case letter."""
+def _spans(found: Column, kind: str, least: int) -> Column:
+    """The matches with a secret of ``least`` characters or more, by their offsets."""
+    ends = _before(F.transform(found, lambda m: m["gap"] + m["size"]), lambda a, b: a + b)
+    spans = F.zip_with(found, ends, lambda m, before: F.struct(
+        (before + m["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (before + m["gap"] + m["size"]).alias("end"), m["value"].alias("value")))
+    return F.filter(spans, lambda s: F.length(s["value"]) >= least)
+
+
+def _apart(mixed: Column, fixed: Column) -> Column:
+    """Mixed tokens that are long enough to hold a digit, a lower-case and an upper-case
+    letter, and overlap no fixed span."""
     parts = ("[0-9]", "[a-z]", "[A-Z]")
-    return F.filter(_matches(text, *MIXED), lambda s: reduce(and_, (s["value"].rlike(p) for p in parts)))
+    varied = F.filter(mixed, lambda s: reduce(and_, (s["value"].rlike(p) for p in parts)))
+    return F.when(F.size(varied) == 0, varied).otherwise(F.filter(
+        varied, lambda m: ~F.exists(fixed, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))))
 
 
-def scan_secrets(df: DataFrame, max_owners: int = 2, text_col: str = "text", repository_col: str = "doc_id",
-                 owner_col: str = "source") -> DataFrame:
+def scan_secrets(df: DataFrame, max_owners: int = 2, max_repositories: int = 1000, text_col: str = "text",
+                 repository_col: str = "doc_id", owner_col: str = "source") -> DataFrame:
     """Input rows as the struct ``row`` with ``spans``: start, end, kind (a position in
-    KINDS), value and live (few owners have the value)."""
+    KINDS), value, how many owners and repositories have the value, and live."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = df.select(F.struct("*").alias("row"), text_key(text_col).alias("key"), F.col(repository_col).alias("repository"),
-                      F.col(owner_col).alias("owner"), find_spans(text).alias("fixed"), _mixed_spans(text).alias("mixed"))
-    found = found.withColumn("mixed", F.when(F.size("mixed") == 0, F.col("mixed")).otherwise(F.filter(
-        "mixed", lambda m: ~F.exists("fixed", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))))
-    some = F.size("fixed") + F.size("mixed") > 0
-    hits = found.where(some).select("key", "repository", "owner", F.explode(F.concat("fixed", "mixed")).alias("s")).select(
-        "key", F.coalesce(F.col("repository").cast("string"), F.lit("")).alias("repository"),
-        F.coalesce(F.col("owner").cast("string"), F.lit("")).alias("owner"), F.sha2("s.value", 256).alias("digest"))
+    read = stored(df.select(F.struct("*").alias("row"), text_key(text_col).alias("key"), F.col(repository_col).cast("string").alias("repository"),
+                            F.col(owner_col).cast("string").alias("owner"), *[_found(text, *p).alias(p[0]) for p in [*PATTERNS, MIXED]]), "secret-matches")
+    some = reduce(lambda a, b: a | b, [F.size(kind) > 0 for kind in KINDS])
+    fixed = F.array_sort(F.concat(*[_spans(F.col(kind), kind, least) for kind, _, _, least in PATTERNS]))
+    spans = read.where(some).select("row", "key", "repository", "owner", fixed.alias("fixed"), _spans(F.col(MIXED[0]), MIXED[0], MIXED[3]).alias("mixed"))
+    spans = spans.withColumn("spans", F.concat("fixed", _apart(F.col("mixed"), F.col("fixed"))))
+    hits = spans.select("key", F.coalesce("repository", F.lit("")).alias("repository"), F.coalesce("owner", F.lit("")).alias("owner"),
+                        F.posexplode("spans.value").alias("place", "value")).withColumn("digest", F.sha2("value", 256)).drop("value")
     hits = stored(hits.distinct(), "secret-candidates")
     spread = hits.groupBy("digest").agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
-    owned = spread.where(F.col("owners") <= max_owners)
-    live = hits.select("key", "digest").distinct().join(owned, "digest").groupBy("key").agg(F.collect_set("digest").alias("live"))
-    judged = found.where(some).join(live, "key", "left").withColumn("live", F.coalesce("live", F.array().cast("array<string>")))
+    # Equal texts have equal spans, so each distinct text gets its counts once, in order of the spans.
+    counts = hits.select("key", "place", "digest").distinct().join(spread, "digest").groupBy("key").agg(
+        F.array_sort(F.collect_list(F.struct("place", "owners", "repositories"))).alias("counts"))
 
-    def verdict(s: Column) -> Column:
-        return F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value"),
-                        F.array_contains("live", F.sha2(s["value"], 256)).alias("live"))
+    def judged(s: Column, n: Column) -> Column:
+        live = (n["owners"] <= max_owners) & (n["repositories"] <= max_repositories)
+        return F.struct(*[s[f].alias(f) for f in ("start", "kind", "end", "value")], n["owners"].alias("owners"), n["repositories"].alias("repositories"), live.alias("live"))
 
-    spans = F.array_sort(F.concat(F.transform("fixed", verdict), F.filter(F.transform("mixed", verdict), lambda s: s["live"])))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string,live:boolean>>")
-    return found.where(~some).select("row", none.alias("spans")).union(judged.select("row", spans.alias("spans")))
+    kept = F.filter(F.zip_with("spans", "counts", judged), lambda s: s["live"] | (s["kind"] < len(PATTERNS)))
+    with_spans = spans.join(counts, "key", "left").select("row", F.array_sort(kept).alias("spans"))
+    none = F.array().cast(with_spans.schema["spans"].dataType)
+    return read.where(~some).select("row", none.alias("spans")).union(with_spans)
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with the secret part of every span replaced by MASK."""
-
-    def step(state: Column, s: Column) -> Column:
-        start = F.greatest(s["end"] - F.length(s["value"]), state["at"])
-        piece = F.concat(state["out"], F.substring(text, state["at"] + 1, start - state["at"]), F.lit(MASK))
-        return F.when(s["end"] <= state["at"], state).otherwise(F.struct(s["end"].alias("at"), piece.alias("out")))
-
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(spans, first, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) == 0, text).otherwise(masked)
+    """The text with the secret part of every span replaced by MASK. Pieces are cut out of
+    blocks, as finding a place in a text takes time in proportion to its offset."""
+    def keep(spans: Column) -> Column:
+        covered = _before(F.transform(spans, lambda s: s["end"]), F.greatest)
+        pieces = F.zip_with(spans, covered, lambda s, at: F.when(s["end"] > at, F.struct(
+            at.alias("from"), F.greatest(s["end"] - F.length(s["value"]), at).alias("to"))))
+        return F.array_compact(pieces)
+
+    def block(pieces: Column) -> Column:
+        start = pieces[0]["from"]
+        part = F.substring(text, start + 1, F.element_at(pieces, -1)["to"] - start)
+        return _let(part, lambda own: F.array_join(F.transform(
+            pieces, lambda p: F.concat(F.substring(own, p["from"] - start + 1, p["to"] - p["from"]), F.lit(MASK))), ""))
+
+    def masked(pieces: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK))
+        return F.array_join(F.transform(starts, lambda i: _let(F.slice(pieces, i, BLOCK), block)), "")
+
+    end = F.array_max(F.transform(spans, lambda s: s["end"]))
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(_let(_let(spans, keep), masked), F.substring(text, end + 1, F.length(text))))
 
 
 def span_list(spans: Column) -> Column:
