@@ -270,6 +270,19 @@ def test_sketches_recover_exactly_what_differs():
         assert set(digest[(pair == i) & (side == -1)]) == set(b) - set(a)
 
 
+def test_stored_fingerprints_subtract(spark):
+    text = "\n".join(f"line number {i}" for i in range(500))
+    rows = spark.createDataFrame([(text, text + "\none more"), (text, text), (text, "all\n" * 60), (None, None)], "a string, b string")
+    prints = rows.select(paragraph_sketch.compare(F.col("a"), F.col("b")).fingerprints.alias("p"))
+    found = [r[0] for r in prints.select(paragraph_sketch.fingerprint_difference(F.col("p")[0], F.col("p")[1])).collect()]
+    assert [(d.digest, d.side) for d in found[0]] == [(f"{int(paragraph_sketch.digests(b'one more')[0]):016x}", -1)]
+    assert found[1:] == [[], None, []]
+
+
+def test_fingerprints_of_an_empty_table(odd):
+    assert odd.where("false").select(paragraph_sketch.compare(F.col("text"), F.col("text"))).count() == 0
+
+
 def test_fingerprints_of_rows(odd):
     rows = odd.select("text", paragraph_sketch.compare(F.col("text"), F.concat("text", F.lit("\nnew line")), F.lit("other")).alias("x")).collect()
     prints = {}

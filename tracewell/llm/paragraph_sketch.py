@@ -7,8 +7,13 @@ that holds a single digest gives it away; taking that digest out of its other ce
 frees further ones, until all paragraphs that differ are known. If cells remain, both
 sketches were too small and larger ones are tried, so the difference is always exact.
 
+A fingerprint is the smallest sketch, written out whole, so two stored fingerprints can be
+subtracted without their texts (``fingerprint_difference``).
+
 White space between words doesn't matter. A repeated paragraph counts as often as it
-occurs. Null and empty texts have an empty sketch; two empty ones are alike (1.0).
+occurs. Null and empty texts have an empty sketch; two empty ones are alike (1.0). Texts of
+any length are read whole, in steps of about STEP_BYTES bytes, or of one longer text. An
+empty table gives an empty result, and repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -17,14 +22,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tracewell.llm.tables import steps
+
 PART_WORDS = 4
 SMALLEST = 12  # cells of the first sketch, which is the fingerprint
 GROWTH = 4
-STEP_DOCUMENTS = 1000
+STEP_BYTES = 4_000_000
 
 
 def _mix(x: np.ndarray, salt: int) -> np.ndarray:
@@ -45,6 +53,10 @@ def digests(text: bytes) -> np.ndarray:
     return found ^ _mix((np.arange(len(found)) - first).astype(np.uint64), 1) if len(found) else found
 
 
+# A cell of a stored fingerprint.
+_CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("check", "<u8")])
+
+
 class Sketches:
     """Sketches of equal size of many documents, as rows of cells."""
 
@@ -113,10 +125,35 @@ def likeness(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 def fingerprints(texts: list[np.ndarray]) -> list[str]:
     """The smallest sketch of each text, in hexadecimal digits."""
     s = sketch(texts)
-    cells = np.rec.fromarrays([s.count.astype("<i4"), s.digest.astype("<u8")]).view(np.uint8).reshape(len(texts), -1)
+    cells = np.empty((len(texts), s.cells), _CELL)
+    for name in _CELL.names:
+        cells[name] = getattr(s, name).reshape(cells.shape)
     return [row.tobytes().hex() for row in cells]
 
 
+def subtract(left: str, right: str) -> tuple[np.ndarray, np.ndarray] | None:
+    """Digests and sides (1: left text only, -1: right one only) of all paragraphs in which
+    two fingerprinted texts differ; None if there are more than the fingerprints can tell."""
+    a, b = (np.frombuffer(bytes.fromhex(x), _CELL) for x in (left, right))
+    rest = Sketches(1, len(a))
+    rest.count, rest.digest, rest.check = a["count"].astype(np.int64) - b["count"], a["digest"] ^ b["digest"], a["check"] ^ b["check"]
+    _, digest, side, failed = rest.peel()
+    return None if failed[0] else (digest, side)
+
+
+def fingerprint_difference(left: Column, right: Column) -> Column:
+    """What ``subtract`` recovers from two fingerprints, as an array of digest (16
+    hexadecimal digits) and side."""
+
+    @F.arrow_udf("array<struct<digest:string,side:int>>")
+    def run(a: pa.Array, b: pa.Array) -> pa.Array:
+        found = [None if None in ab else subtract(*ab) for ab in zip(a.to_pylist(), b.to_pylist())]
+        rows = [x and [{"digest": f"{d:016x}", "side": s} for d, s in zip(*(v.tolist() for v in x))] for x in found]
+        return pa.array(rows, pa.list_(pa.struct([("digest", pa.string()), ("side", pa.int32())])))
+
+    return run(left, right)
+
+
 def compare(text: Column, *others: Column) -> Column:
     """Struct of the fingerprints of all texts (array) and the first text's likeness to
     each of the others (array)."""
@@ -124,8 +161,9 @@ def compare(text: Column, *others: Column) -> Column:
     @F.arrow_udf("struct<fingerprints:array<string>,likeness:array<double>>")
     def run(*columns: pa.Array) -> pa.Array:
         prints, alike = [], []
-        for k in range(0, len(columns[0]), STEP_DOCUMENTS):
-            part = [[digests(t.as_py() or b"") for t in c[k : k + STEP_DOCUMENTS].cast(pa.binary())] for c in columns]
+        sizes = sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False) for c in columns)
+        for a, b in steps(sizes, STEP_BYTES) if len(sizes) else []:
+            part = [[digests(t.as_py() or b"") for t in c[a:b].cast(pa.binary())] for c in columns]
             prints += zip(*map(fingerprints, part))
             alike += zip(*[likeness(part[0], other) for other in part[1:]])
         return pa.StructArray.from_arrays(
