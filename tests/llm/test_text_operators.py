@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import time
 from collections import Counter
+from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pytest
@@ -198,18 +201,54 @@ def test_language_on_held_out_documents(documents, spark):
     assert language.train(documents.where("false")) is None
 
 
-def test_forward_sums_all_segmentations():
-    grid = language.lattice(language.pieces_path())
-    chances = np.vstack([np.random.default_rng(3).random((grid.size, 2)), np.zeros(2)])
-    word = "▁thing"
-    found = grid.find([word], len(word))
+def _summed(word, grid, chances):
+    """All segmentations, by exact fractions: no scaling and no parts."""
+    numbers = {}
+    for n in range(1, len(grid.by_length) + 1):
+        for start in range(len(word) - n + 1):
+            numbers[start, n] = int(grid.find([word[start : start + n]], n)[-1, -n, 0])
 
-    def brute(start):
-        if start == len(word):
-            return np.ones(2)
-        return sum(chances[found[n - 1][0, start]] * brute(start + n) for n in range(1, len(word) - start + 1))
+    @cache
+    def onward(start):
+        ways = [(n, numbers[start, n]) for n in range(1, len(grid.by_length) + 1) if (start, n) in numbers]
+        return Fraction(1) if start == len(word) else sum(Fraction(chances[i]) * onward(start + n) for n, i in ways if i >= 0)
+
+    for start in range(len(word), -1, -1):
+        onward(start)
+    return onward(0)
+
+
+def test_scores_sum_all_segmentations():
+    grid, rng = language.lattice(language.pieces_path()), np.random.default_rng(3)
+    assert len(grid.by_length) == 16
+    chances = np.vstack([rng.random((grid.size, 2)) ** 9 + 1e-9, np.zeros(2)])
+    words = ["▁thing", "▁", "é中", "▁internationalization", "▁" + "straightforwardresponsibilities" * 2, "-" * 33, "representation" * 40, "x" * 64]
+    model = language.Model(language.pieces_path(), ["a", "b"], chances[:-1])
+    model.learn(words)
+    for word, found in zip(words, model.odds):
+        for column in (0, 1):
+            exact = _summed(word, grid, chances[:, column])
+            assert found[column] == pytest.approx(math.log(exact.numerator) - math.log(exact.denominator), rel=1e-9)
 
-    assert np.allclose(language.forward(found, chances)[-1][0], brute(0))
+
+def test_pieces_are_counted_by_the_chance_of_their_segmentations():
+    grid, word = language.lattice(language.pieces_path()), "▁thing"
+    chances = np.append(np.random.default_rng(5).random(grid.size), 0)
+    expected, total = np.zeros(len(chances)), 0
+
+    def walk(start, chance, used):
+        nonlocal total
+        if start == len(word):
+            total += chance
+            np.add.at(expected, used, chance)
+        for n in range(1, len(word) - start + 1):
+            piece = int(grid.find([word[start : start + n]], n)[-1, -n, 0])
+            if piece >= 0:
+                walk(start + n, chance * chances[piece], [*used, piece])
+
+    walk(0, 1.0, [])
+    found = language.expected_counts(grid.find([word], len(word)), chances[:, None], np.array([3]))
+    assert np.allclose(found, 3 * expected / total)
 
 
 def test_quality_on_labels_it_has_not_seen(spark, sf001):

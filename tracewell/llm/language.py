@@ -2,10 +2,12 @@
 
 Each language has a probability for every piece of a fixed public vocabulary. A word
 can be cut into pieces in many ways; a forward pass adds up the probability of all of
-them. A text's evidence is the sum over its words, so long texts are scored whole.
+them. A text's evidence is the sum over its words, so long texts are scored whole. Words
+of any length are too: the sums at the end of one part of a long word start the next part.
 The piece probabilities are learned by expectation-maximisation from the words of a
 bounded sample of labelled documents: SAMPLE_PER_LANGUAGE of each language, SAMPLE in
-all. The expectation step runs in Spark's tasks; only one number per piece and language
+all. There, and only there, words of over PART_CHARS characters are cut into words of that
+length. The expectation step runs in Spark's tasks; only one number per piece and language
 comes back.
 
 Null texts and texts without a letter are ``und`` with score 0, as is every text if
@@ -34,14 +36,13 @@ SAMPLE = 20_000
 PART_BITS = 8
 ROUNDS = 3
 UNKNOWN = "und"
-# Longer words are scored in parts of this length; longer pieces are not used.
-WORD_CHARS = 24
-PIECE_CHARS = 8
-KNOWN_WORDS = 250_000
+# Places of a word that are summed before the sums are scaled, so that they stay above zero.
+PART_CHARS = 32
+KNOWN_CHARS = 2_500_000
 STEP_CHARS = 1_000_000
-STEP_WORDS = 20_000
+STEP_WORDS = 4_000
 _LEAST = 1e-9
-_PRIME = np.uint64(1_099_511_628_211)
+_START, _PRIME = np.uint64(14_695_981_039_346_656_037), np.uint64(1_099_511_628_211)
 
 
 def pieces_path(folder: str | None = None) -> str:
@@ -54,37 +55,33 @@ class Lattice:
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size()) if not model.is_control(i)}
-        self.by_length = []  # hashes of the pieces of each length, sorted, and their numbers
+        self.by_length = []  # hashes of the pieces of each length, sorted, and their first number
         self.size = 1  # number 0 stands for a character that is no piece
-        for length in range(1, PIECE_CHARS + 1):
-            own = sorted(p for p in pieces if len(p) == length)
-            hashes = np.sort(self._hashes(self._codes(own, length), length)[:, 0]) if own else np.empty(0, np.uint64)
-            self.by_length.append((hashes, self.size))
-            self.size += len(hashes)
+        for length in range(1, max(map(len, pieces)) + 1):
+            own = [p for p in pieces if len(p) == length]
+            hashes = np.full(len(own), _START)
+            for codes in self._codes(own, length):
+                hashes = (hashes ^ codes) * _PRIME
+            self.by_length.append((np.sort(hashes), self.size))
+            self.size += len(own)
 
     @staticmethod
     def _codes(words: list[str], width: int) -> np.ndarray:
+        """(place, word): the characters."""
         padded = "".join(w.ljust(width, "\0") for w in words).encode("utf-32-le", "surrogatepass")
-        return np.frombuffer(padded, "<u4").reshape(len(words), width)
-
-    @staticmethod
-    def _hashes(codes: np.ndarray, length: int) -> np.ndarray:
-        """Of every run of ``length`` characters."""
-        places = codes.shape[1] - length + 1
-        out = np.full((len(codes), places), 14_695_981_039_346_656_037, np.uint64)
-        for i in range(length):
-            out = (out ^ codes[:, i : i + places]) * _PRIME
-        return out
-
-    def find(self, words: list[str], width: int) -> list[np.ndarray]:
-        """For each piece length, the number of the piece that starts at each place of
-        each word, or -1."""
-        codes, found = self._codes(words, width), []
+        return np.frombuffer(padded, "<u4").reshape(len(words), width).T.astype(np.uint64)
+
+    def find(self, words: list[str], width: int) -> np.ndarray:
+        """(place, length, word): the number of the piece that ends at a place, or -1. The
+        longest pieces come first, so the last n are those of up to n characters."""
+        codes = self._codes(words, width)
+        found = np.full((width, len(self.by_length), len(words)), -1, np.int32)
+        hashes = np.full((width + 1, len(words)), _START)
         for length, (known, first) in enumerate(self.by_length[:width], 1):
-            hashes = self._hashes(codes, length)
+            hashes = (hashes[:-1] ^ codes[length - 1 :]) * _PRIME  # of every run of this length
             at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
             hit = known[at] == hashes if len(known) else np.zeros(hashes.shape, bool)
-            found.append(np.where(hit, at + first, 0 if length == 1 else -1))
+            found[length - 1 :, -length] = np.where(hit, at + first, 0 if length == 1 else -1)
         return found
 
 
@@ -93,38 +90,57 @@ def lattice(path: str) -> Lattice:
     return Lattice(path)
 
 
-def forward(found: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
+def forward(found: np.ndarray, chances: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
     """(place, word, language): the summed probability of all ways to reach a place.
-    ``chances`` has a row per piece and a last row of zeros for "no piece"."""
-    words, width = found[0].shape
-    sums = np.zeros((width + 1, words, chances.shape[1]))
-    sums[0] = 1
-    for end in range(1, width + 1):
-        for length in range(1, min(len(found), end) + 1):
-            sums[end] += sums[end - length] * chances[found[length - 1][:, end - length]]
+    ``chances`` has a row per piece and a last row of zeros for "no piece". ``before`` holds
+    the sums of the first places, if they are known; else words start at the first place."""
+    width, longest, words = found.shape
+    sums = np.empty((width + 1, words, chances.shape[1]))
+    known = 1 if before is None else len(before)
+    sums[:known] = 1 if before is None else before
+    for end in range(known, width + 1):
+        most = min(longest, end)
+        np.einsum("lwk,lwk->wk", sums[end - most : end], chances[found[end - 1, -most:]], out=sums[end])
     return sums
 
 
-def expected_counts(found: list[np.ndarray], chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def log_chances(words: list[str], grid: Lattice, chances: np.ndarray) -> np.ndarray:
+    """(word, language): the logarithm of the summed probability of all segmentations."""
+    sizes, every = np.fromiter(map(len, words), np.int64, len(words)), np.arange(len(words))
+    width, longest = int(sizes.max()), len(grid.by_length)
+    total, before = np.zeros((len(words), chances.shape[1])), None
+    for done in range(0, width, PART_CHARS):
+        start = done - (0 if before is None else len(before) - 1)
+        end = min(done + PART_CHARS, width)
+        sums = forward(grid.find([w[start:end] for w in words], end - start), chances, before)
+        last = sums[np.minimum(sizes, end) - start, every]
+        total += np.log(last)
+        before = sums[-longest:] / last
+    return total
+
+
+def expected_counts(found: np.ndarray, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """How often each piece occurs, weighing each word's segmentations by probability."""
     before = forward(found, chances)[:, :, 0]
-    width, words = before.shape[0] - 1, before.shape[1]
+    width, longest, words = found.shape
     after = np.zeros((width + 1, words))
     after[width] = 1
     counts = np.zeros(len(chances))
-    for start in range(width - 1, -1, -1):
-        for length in range(1, min(len(found), width - start) + 1):
-            piece = found[length - 1][:, start]
-            onward = chances[piece, 0] * after[start + length]
-            after[start] += onward
-            share = before[start] * onward / np.maximum(before[width], 1e-300)
-            counts += np.bincount(piece % len(chances), share * weights, len(chances))
+    for end in range(width, 0, -1):
+        most = min(longest, end)
+        piece = found[end - 1, -most:]
+        onward = chances[piece, 0] * after[end]
+        after[end - most : end] += onward
+        share = before[end - most : end] * onward / before[width]
+        counts += np.bincount((piece % len(chances)).ravel(), (share * weights).ravel(), len(chances))
     return counts
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
-    """Places of the words of each length, in steps."""
+    """Places of the words of each length, in steps. Lengths of more than one part are
+    rounded up to whole parts."""
     sizes = np.fromiter(map(len, words), np.int64)
+    sizes = np.where(sizes > PART_CHARS, -(-sizes // PART_CHARS) * PART_CHARS, sizes)
     for width in np.unique(sizes):
         rows = np.flatnonzero(sizes == width)
         for k in range(0, len(rows), STEP_WORDS):
@@ -132,11 +148,8 @@ def _by_length(words: list[str]) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words with the vocabulary's mark for a word's start, in parts if long."""
-    words = ["▁" + w for w in text.lower().split()]
-    if max(map(len, words), default=0) > WORD_CHARS:
-        words = [w[i : i + WORD_CHARS] for w in words for i in range(0, len(w), WORD_CHARS)]
-    return words
+    """Lower-case words with the vocabulary's mark for a word's start."""
+    return ["▁" + w for w in text.lower().split()]
 
 
 class Model:
@@ -149,13 +162,14 @@ class Model:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.letters = 0
         self.odds = np.empty((0, len(self.languages)))
 
     def learn(self, words: list[str]) -> None:
         odds = np.empty((len(words), len(self.languages)))
-        for width, rows in _by_length(words):
-            found = lattice(self.path).find([words[r] for r in rows], width)
-            odds[rows] = np.log(np.maximum(forward(found, self.chances)[-1], 1e-300))
+        for _, rows in _by_length(words):
+            odds[rows] = log_chances([words[r] for r in rows], lattice(self.path), self.chances)
+        self.letters += sum(map(len, words))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.odds = np.concatenate([self.odds, odds])
 
@@ -164,7 +178,7 @@ class Model:
         cut = [words_of(t) for t in texts]
         distinct = set(chain.from_iterable(cut))
         fresh = distinct - self.known.keys()
-        if len(self.known) + len(fresh) > KNOWN_WORDS:
+        if self.letters + sum(map(len, fresh)) > KNOWN_CHARS:
             self.forget()
             fresh = distinct
         if fresh:
@@ -199,7 +213,7 @@ def train(docs: DataFrame, path: str | None = None, rounds: int = ROUNDS, per_la
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, text in zip(*(batch.column(i).to_pylist() for i in (0, 1))):
-                words = words_of(text or "")
+                words = [w[i : i + PART_CHARS] for w in words_of(text or "") for i in range(0, len(w), PART_CHARS)]
                 columns = [pa.array([lang] * len(words), pa.string()), pa.array(words, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "word"])
 
