@@ -60,6 +60,25 @@ def test_mix_meets_its_targets(documents):
         assert abs((part["size"] * part["copies"]).sum() - expected[source]) <= part["size"].max() / 2
 
 
+def test_long_documents_are_preferred(documents):
+    rows = mixing.mix(documents).select("row.source", "size", "source_size", "target", "copies").toPandas()
+    rows = rows[rows["target"] < 1.5 * rows["source_size"]]
+    long = rows["size"] >= mixing.LONG_WORDS
+    assert rows[long]["copies"].mean() > 1.15 * rows[~long]["copies"].mean()
+
+
+def test_repeated_rows_share_their_copies(spark):
+    # made up for the test: one row 2,700 times beside single ones
+    same = spark.range(2700).select(F.lit(1).alias("doc_id"), F.lit("ten words " * 5).alias("text"), F.lit("b").alias("source"))
+    words = F.array_join(F.array_repeat(F.lit("w"), (F.col("id") % 150).cast("int")), " ")
+    rest = spark.range(10, 910).select("id", words, F.when(F.col("id") % 3 > 0, "b").otherwise("a"))
+    rows = mixing.mix(same.union(rest)).select("row.doc_id", "row.source", "size", "target", "copies").toPandas()
+    assert len(rows) == 3600 and rows["copies"].between(0, 2).all()
+    for _, part in rows.groupby("source"):
+        assert abs((part["size"] * part["copies"]).sum() - part["target"].iloc[0]) <= part["size"].max() / 2
+    assert rows[rows["doc_id"] == 1]["copies"].nunique() == 2
+
+
 def test_mix_of_odd_and_empty_tables(odd):
     rows = mixing.mix(odd)
     assert rows.count() == odd.count()
