@@ -162,6 +162,15 @@ def test_fixed_secret_patterns(table, request):
         assert (row.masked == row.text) == (row.n == 0)
 
 
+def test_texts_whose_matches_are_too_short(spark):
+    # credentials made up for the test
+    texts = ["token: abc", "see AKIAAKIA", "plain_words_but_long_enough", "token: abc secret=abcdef12"]
+    found = secrets.scan_secrets(spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string"))
+    rows = found.select("row.*", secrets.span_list(F.col("spans")).alias("spans"), secrets.redact(F.col("row.text"), F.col("spans")).alias("masked")).orderBy("doc_id").collect()
+    assert [r.spans for r in rows] == ["", "", "", "assign:11:26"]
+    assert [r.masked for r in rows] == [*texts[:3], "token: abc secret=<secret>"]
+
+
 def test_widely_copied_tokens_are_examples(spark):
     # credentials made up for the test
     own, copied = "ghp_a1B2c3D4e5F6g7H8i9J0", "ghp_Z1y2X3w4V5u6T7s8R9q0"

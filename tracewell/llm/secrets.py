@@ -112,7 +112,9 @@ def scan_secrets(df: DataFrame, max_owners: int = 2, max_repositories: int = 100
         live = (n["owners"] <= max_owners) & (n["repositories"] <= max_repositories)
         return F.struct(*[s[f].alias(f) for f in ("start", "kind", "end", "value")], n["owners"].alias("owners"), n["repositories"].alias("repositories"), live.alias("live"))
 
-    kept = F.filter(F.zip_with("spans", "counts", judged), lambda s: s["live"] | (s["kind"] < len(PATTERNS)))
+    # A text whose matches all lack a secret has no spans, and so no counts.
+    known = F.coalesce("counts", F.array().cast(counts.schema["counts"].dataType))
+    kept = F.filter(F.zip_with("spans", known, judged), lambda s: s["live"] | (s["kind"] < len(PATTERNS)))
     with_spans = spans.join(counts, "key", "left").select("row", F.array_sort(kept).alias("spans"))
     none = F.array().cast(with_spans.schema["spans"].dataType)
     return read.where(~some).select("row", none.alias("spans")).union(with_spans)
