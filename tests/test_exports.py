@@ -8,7 +8,7 @@ import tempfile
 from tracewell.operators import classify as C
 from tracewell.functions.rules import RulePack
 from tracewell.sources import tables as T
-from tracewell.sources.exports import read_survey_csv
+from tracewell.sources.exports import HEADER_VARIANTS, read_by_header, read_survey_csv
 
 
 def test_read_exports_with_header_variants(spark, sf001):
@@ -39,3 +39,12 @@ def test_read_exports_with_header_variants(spark, sf001):
     rules = RulePack.from_df(T.rule_patterns(spark, sf001))
     labelled = {r.student_name: r.status_category for r in C.classify(df, rules, None).collect()}
     assert labelled["Sita"] == "Known - Not Studying / Dropout"
+
+
+def test_a_large_file_is_not_sorted_to_find_its_header(spark):
+    folder = tempfile.mkdtemp(prefix="exports-")
+    with open(os.path.join(folder, "one.csv"), "w", encoding="utf-8") as f:
+        f.write("Student Name,Class\n" + "".join(f"student {i},IX\n" for i in range(100)))
+    rows = read_by_header(spark, folder, HEADER_VARIANTS)
+    assert "Sort" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert {(r.student_name, r.class_name) for r in rows.collect()} == {(f"student {i}", "IX") for i in range(100)}

@@ -14,7 +14,7 @@ from tracewell.operators import collection as CO
 from tracewell.operators import labels as L
 from tracewell.plans import answers, collection, publish, reviews, sheet
 from tracewell.sources import tables as T
-from tracewell.workspace import job_dir
+from tracewell.workspace import current, job_dir
 
 LABELS = ["status_category", "willingness_category", "death_flag"]
 
@@ -62,7 +62,7 @@ def test_rule_changes(spark, sf0001):
     dead = {r.row_id for r in answers.flag_deaths(spark, sf0001).where(F.col("death_flag") != "").collect()}
     assert dead and dead <= {r.row_id for r in changed}
     assert all((r.death_before, r.death_after) == (L.DEATH_REPORTED, "") for r in changed)
-    counts = spark.read.parquet(f"{job_dir(spark, 'rule_change_report', sf0001)}/status_counts").agg(F.sum("before"), F.sum("after")).first()
+    counts = spark.read.parquet(current(spark, f"{job_dir(spark, 'rule_change_report', sf0001)}/status_counts")).agg(F.sum("before"), F.sum("after")).first()
     assert set(counts) == {T.survey_responses(spark, sf0001).count()}
 
 
@@ -73,7 +73,7 @@ def test_agreement_counts_every_typed_label(spark, sf0001):
     assert {(r.reviewer_label, r.classifier_label): r.answers for r in pairs} == Counter(typed)
     of_label = Counter(a for a, _ in typed)
     assert all(r.share == r.answers / of_label[r.reviewer_label] for r in pairs)
-    written = spark.read.parquet(f"{job_dir(spark, 'classifier_agreement', sf0001)}/differences")
+    written = spark.read.parquet(current(spark, f"{job_dir(spark, 'classifier_agreement', sf0001)}/differences"))
     assert written.count() == sum(a != b for a, b in typed)
 
 
@@ -124,7 +124,7 @@ def test_nightly_run_writes_what_the_single_jobs_give(spark, sf0001):
     assert manifest["classify", "classified"] == manifest["bi_export", "fact"] == manifest["template", "feed"] == survey
     assert manifest["reconcile", "reconciled"] == manifest["master_raw", "master_raw"] == manifest["tracking", "tracking"] == rows
     assert manifest["dashboard", "document"] == 1
-    fact, alone = spark.read.parquet(f"{job_dir(spark, 'bi_fact_export', sf0001)}/fact/parquet"), answers.build_fact(spark, sf0001)
+    fact, alone = spark.read.parquet(current(spark, f"{job_dir(spark, 'bi_fact_export', sf0001)}/fact/parquet")), answers.build_fact(spark, sf0001)
     assert fact.exceptAll(alone).count() == 0 and fact.count() == alone.count()
     tabs = {r.tab: r.rows for r in publish.dashboard_sheet_publish(spark, sf0001).collect()}
     assert tabs == {table: n for (step, table), n in manifest.items() if step == "dashboard_sheet"} and tabs["kpi"] == 1

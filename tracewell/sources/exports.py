@@ -65,7 +65,9 @@ def read_by_header(spark: SparkSession, folder: str, variants: dict[str, list[st
     )
     cells = F.array(*[F.coalesce(c, F.lit("")) for c in raw.columns])
     rows = cut_lineage(raw.select(_relative(qualified(spark, folder)).alias("source_file"), F.monotonically_increasing_id().alias("record"), cells.alias("cells")))
-    first = rows.groupBy("source_file").agg(F.min_by("cells", "record").alias("header"), F.min("record").alias("header_record"))
+    # Finding the places first keeps the cells out of the grouping, which would sort them all.
+    starts = rows.groupBy("source_file").agg(F.min("record").alias("record"))
+    first = rows.join(bounded_broadcast(starts), ["source_file", "record"]).select("source_file", F.col("record").alias("header_record"), F.col("cells").alias("header"))
     header = F.transform("header", lambda h: strip_ws(F.replace(h, F.lit("\ufeff"), F.lit(""))))
     # Places from 0; -1 for a spelling that the file does not use.
     places = [(F.array_position(F.col("header"), name) - 1).cast("int").alias(f"{column}_{i}") for column, names in variants.items() for i, name in enumerate(names)]
