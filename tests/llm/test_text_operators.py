@@ -12,6 +12,7 @@ from fractions import Fraction
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -162,6 +163,19 @@ def test_fixed_secret_patterns(table, request):
         assert (row.masked == row.text) == (row.n == 0)
 
 
+def test_workers_close_the_tokenizer_database(spark):
+    path = bpe.ranks_path()
+
+    @F.arrow_udf("boolean")
+    def is_open(ids: pa.Array) -> pa.Array:
+        return pa.array(["db" in vars(bpe.codec(path))] * len(ids))
+
+    df = spark.createDataFrame([("some unusualwords here",)] * 2, "text string").coalesce(1)
+    coded = df.select(bpe.encode_and_decode(F.col("text")).alias("x"))
+    assert [bytes(r.x.bytes) for r in coded.collect()] == [b"some unusualwords here"] * 2
+    assert [r.open for r in coded.select(is_open("x.ids").alias("open")).collect()] == [False] * 2
+
+
 def test_texts_whose_matches_are_too_short(spark):
     # credentials made up for the test
     texts = ["token: abc", "see AKIAAKIA", "plain_words_but_long_enough", "token: abc secret=abcdef12"]

@@ -1,6 +1,6 @@
 """Byte-level BPE: texts to token ids and back, by recursive SQL inside each task.
 
-The split pattern cuts a text into pieces that merge on their own. Each task keeps its
+The split pattern cuts a text into pieces that merge on their own. Each worker keeps its
 distinct pieces and encodes new ones with a recursive DuckDB query: a piece is a list
 of tokens, its neighbouring tokens are rows that join the table of merges, the
 leftmost pair of the lowest rank is contracted, and the query ends when no piece has a
@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import cache
+from contextlib import closing
+from functools import cache, cached_property
 from itertools import chain
 
 import duckdb
@@ -82,13 +83,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Codec:
-    """One task's database with the merges and the vocabulary, and the pieces it knows."""
+    """The merges, the vocabulary and the pieces that a worker knows. The database opens when
+    it is needed. ``close`` it after each batch of texts: workers live on after a task, and an
+    open database would keep its memory from what they and their executor do next."""
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
         self.bytes = {token: piece for piece, token in self.ranks.items()}
         self.byte_tokens = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "preserve_insertion_order": False})
         pairs = [
             (self.ranks[piece[:i]] << 32 | self.ranks[piece[i:]], rank)
             for piece, rank in self.ranks.items()
@@ -96,16 +98,26 @@ class Codec:
             if piece[:i] in self.ranks and piece[i:] in self.ranks
         ]
         pair, token = zip(*pairs) if pairs else ((), ())
-        self._load("merges", pa.table({"pair": pa.array(pair, pa.int64()), "token": pa.array(token, pa.int32())}))
         # Bytes travel through SQL as the characters of the same numbers.
-        self._load("vocabulary", pa.table({
-            "token": pa.array(self.ranks.values(), pa.int32()), "bytes": [b.decode("latin-1") for b in self.ranks]}))
+        self.tables = {
+            "merges": pa.table({"pair": pa.array(pair, pa.int64()), "token": pa.array(token, pa.int32())}),
+            "vocabulary": pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "bytes": [b.decode("latin-1") for b in self.ranks]}),
+        }
         self.forget()
 
-    def _load(self, name: str, table: pa.Table) -> None:
-        self.db.register("incoming", table)
-        self.db.execute(f"create table {name} as select * from incoming")
-        self.db.unregister("incoming")
+    @cached_property
+    def db(self) -> duckdb.DuckDBPyConnection:
+        db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "preserve_insertion_order": False})
+        for name, table in self.tables.items():
+            db.register("incoming", table)
+            db.execute(f"create table {name} as select * from incoming")
+            db.unregister("incoming")
+        return db
+
+    def close(self) -> None:
+        if "db" in vars(self):
+            self.db.close()
+            del self.db
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
@@ -225,14 +237,14 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
-def _token_ids(path: str, texts: pa.Array) -> pa.Array:
+def _token_ids(codec: Codec, texts: pa.Array) -> pa.Array:
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-    return pa.concat_arrays([codec(path).encode(texts[a:b].to_pylist()) for a, b in steps(sizes, STEP_CHARS)])
+    return pa.concat_arrays([codec.encode(texts[a:b].to_pylist()) for a, b in steps(sizes, STEP_CHARS)])
 
 
-def _token_bytes(path: str, lists: pa.Array) -> pa.Array:
+def _token_bytes(codec: Codec, lists: pa.Array) -> pa.Array:
     sizes = np.diff(np.asarray(lists.offsets))
-    return pa.array(chain.from_iterable(codec(path).decode(lists[a:b]) for a, b in steps(sizes, STEP_TOKENS)), pa.binary())
+    return pa.array(chain.from_iterable(codec.decode(lists[a:b]) for a, b in steps(sizes, STEP_TOKENS)), pa.binary())
 
 
 def encode(text: Column, path: str | None = None) -> Column:
@@ -242,7 +254,8 @@ def encode(text: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return _token_ids(path, texts)
+        with closing(codec(path)) as known:
+            return _token_ids(known, texts)
 
     return token_ids.asNondeterministic()(F.coalesce(text, F.lit("")))
 
@@ -253,7 +266,8 @@ def decode(tokens: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
-        return _token_bytes(path, lists)
+        with closing(codec(path)) as known:
+            return _token_bytes(known, lists)
 
     return token_bytes(tokens)
 
@@ -265,7 +279,8 @@ def encode_and_decode(text: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("struct<ids:array<int>,bytes:binary>")
     def both_ways(texts: pa.Array) -> pa.Array:
-        ids = _token_ids(path, texts)
-        return pa.StructArray.from_arrays([ids, _token_bytes(path, ids)], ["ids", "bytes"])
+        with closing(codec(path)) as known:
+            ids = _token_ids(known, texts)
+            return pa.StructArray.from_arrays([ids, _token_bytes(known, ids)], ["ids", "bytes"])
 
     return both_ways.asNondeterministic()(F.coalesce(text, F.lit("")))
