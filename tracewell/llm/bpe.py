@@ -118,6 +118,7 @@ class Codec:
         if "db" in vars(self):
             self.db.close()
             del self.db
+        pa.default_memory_pool().release_unused()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
